@@ -1,0 +1,170 @@
+"""Count tables that can be merged into safely, batch after batch.
+
+A ``CountStore`` keeps a ``key -> count`` table as immutable Parquet versions
+plus a commit log, all under one folder:
+
+    <root>/data/<version>-<token>/     one folder of Parquet files per version
+    <root>/_commits/<version>-<token>/ one JSON record per committed version
+
+A writer computes the new version from the current one with a set-based merge
+(a union and one hash aggregate: no per-key statements, no values in query
+text), writes it to a fresh folder, and only then writes the commit record,
+which names the version's folder together with the writer and batch id that
+produced it.  Readers follow the highest committed version, so a job that dies
+half-way leaves an unreferenced folder and no visible change, and a lost
+executor only makes Spark retry tasks.  Nothing is ever overwritten or
+deleted.
+
+Replays are harmless: a writer records ``(writer, batch_id)`` with each
+commit, and a batch id at or below the writer's last committed one is skipped.
+Tie the writer id to the stream's checkpoint (a new checkpoint restarts batch
+ids at 0).
+
+The store assumes one writer at a time per table.  Each commit rewrites the
+whole table, so very large tables fed by very short triggers are better served
+by fewer, larger batches.
+"""
+
+from __future__ import annotations
+
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_COMMIT_SCHEMA = "version BIGINT, writer STRING, batch_id BIGINT, data STRING, op STRING"
+
+
+@dataclass(frozen=True)
+class Commit:
+    version: int
+    writer: str
+    batch_id: int
+    data: str
+    op: str
+
+
+class CountStore:
+    """A versioned ``(key, count)`` table with add, replace and overwrite commits."""
+
+    def __init__(self, spark: SparkSession, root: str, key: str, count: str = "count"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self.count = count
+
+    # -- reading -----------------------------------------------------------
+
+    @property
+    def schema(self) -> str:
+        return f"`{self.key}` STRING, `{self.count}` BIGINT"
+
+    def commits(self) -> DataFrame:
+        """The commit log, one row per committed version."""
+        return (
+            self.spark.read.schema(_COMMIT_SCHEMA)
+            .option("recursiveFileLookup", "true")
+            .json(f"{self.root}/_commits")
+        )
+
+    def state(self, writer: str | None = None) -> tuple[Commit | None, int | None]:
+        """The highest committed version and the writer's last batch id, from one read of the log."""
+        top = F.max_by(F.struct("version", "writer", "batch_id", "data", "op"), F.struct("version", "data"))
+        mine = F.max(F.when(F.col("writer") == F.lit(writer), F.col("batch_id")))
+        try:
+            row = self.commits().agg(top.alias("top"), mine.alias("mine")).first()
+        except Exception as exc:  # nothing was ever committed: the log folder does not exist
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None, None
+            raise
+        if row is None or row["top"] is None:
+            return None, None
+        t = row["top"]
+        return Commit(t["version"], t["writer"], t["batch_id"], t["data"], t["op"]), row["mine"]
+
+    def last_commit(self) -> Commit | None:
+        """The highest committed version, or None for a store never written."""
+        return self.state()[0]
+
+    def _table(self, commit: Commit | None) -> DataFrame:
+        if commit is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(commit.data)
+
+    def read(self) -> DataFrame:
+        """The current table (empty when nothing was committed)."""
+        return self._table(self.last_commit())
+
+    # -- writing -----------------------------------------------------------
+
+    def _commit(
+        self, last: Commit | None, table: DataFrame | None, writer: str, batch_id: int, op: str, data: str | None = None
+    ) -> Commit:
+        version = 0 if last is None else last.version + 1
+        token = uuid.uuid4().hex[:12]
+        if data is None:
+            data = f"{self.root}/data/{version:012d}-{token}"
+            table.select(self.key, self.count).write.mode("errorifexists").parquet(data)
+        record = Commit(version, writer, int(batch_id), data, op)
+        (
+            self.spark.createDataFrame([record.__dict__], _COMMIT_SCHEMA)
+            .coalesce(1)
+            .write.mode("errorifexists")
+            .json(f"{self.root}/_commits/{version:012d}-{token}")
+        )
+        return record
+
+    def seed(self, path: str, writer: str = "seed", batch_id: int = 0) -> Commit:
+        """Start the store from an existing Parquet table in place, without copying it."""
+        last = self.last_commit()
+        if last is not None:
+            raise ValueError(f"store {self.root} already has commits")
+        return self._commit(None, None, writer, batch_id, "seed", data=path)
+
+    def _apply(self, how: str, incoming: DataFrame, writer: str, batch_id: int) -> bool:
+        last, done = self.state(writer)
+        if done is not None and batch_id <= done:
+            return False
+        if how == "add":
+            table = merge_add(self._table(last), incoming, self.key, self.count)
+        elif how == "replace":
+            table = merge_replace(self._table(last), incoming, self.key, self.count)
+        else:
+            table = incoming
+        self._commit(last, table, writer, batch_id, how)
+        return True
+
+    def add(self, delta: DataFrame, writer: str, batch_id: int) -> bool:
+        """Add ``delta`` counts: known keys grow, new keys are inserted, others stay.
+
+        Returns False, changing nothing, when this writer already committed
+        ``batch_id`` or a later one.
+        """
+        return self._apply("add", delta, writer, batch_id)
+
+    def replace(self, totals: DataFrame, writer: str, batch_id: int) -> bool:
+        """Overwrite known keys with ``totals``, insert new keys, keep the others."""
+        return self._apply("replace", totals, writer, batch_id)
+
+    def overwrite(self, table: DataFrame, writer: str, batch_id: int) -> bool:
+        """Make ``table`` the whole new content."""
+        return self._apply("overwrite", table, writer, batch_id)
+
+
+def merge_add(old: DataFrame, delta: DataFrame, key: str, count: str = "count") -> DataFrame:
+    """``old + delta`` per key, as one union and one hash aggregate."""
+    both = old.select(key, count).unionByName(delta.select(key, F.col(count).cast("bigint").alias(count)))
+    return both.groupBy(key).agg(F.sum(count).cast("bigint").alias(count))
+
+
+def merge_replace(old: DataFrame, totals: DataFrame, key: str, count: str = "count") -> DataFrame:
+    """Per key, the new total where there is one, else the old count.
+
+    Each side is tagged and one aggregate keeps the value of the highest tag,
+    so no join is needed.
+    """
+    tagged = old.select(key, count, F.lit(0).alias("_side")).unionByName(
+        totals.select(key, F.col(count).cast("bigint").alias(count), F.lit(1).alias("_side"))
+    )
+    return tagged.groupBy(key).agg(F.max_by(count, "_side").cast("bigint").alias(count))
