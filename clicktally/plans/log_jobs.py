@@ -21,16 +21,16 @@ from clicktally.sources.files import read_table
 
 # DuckDB: the fields of a line (trailing commas removed, split at every comma)
 # and the set of valid lines with their six fields.
-_FIELDS = "string_split(rtrim(value, ','), ',')"
-_VALID = f"""
+LINE_FIELDS_EXPR = "string_split(rtrim(value, ','), ',')"
+VALID_LOG_CTE = f"""
 WITH valid AS (
-  SELECT line_id, {_FIELDS} AS f FROM log_lines WHERE len({_FIELDS}) = 6
+  SELECT line_id, {LINE_FIELDS_EXPR} AS f FROM log_lines WHERE len({LINE_FIELDS_EXPR}) = 6
 ), log AS (
   SELECT line_id, f[1] AS logtime, f[2] AS uid, f[3] AS keywords, f[4] AS resultno,
          f[5] AS clickno, f[6] AS url
   FROM valid
 )"""
-_CLEAN = "replace(replace(keywords, '[', ''), ']', '')"
+CLEAN_TOPIC_EXPR = "replace(replace(keywords, '[', ''), ']', '')"
 
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- parsing ------------------------------------------------------------------
 
-PARSE_LOG_STRICT_SQL = _VALID + " SELECT * FROM log"
+PARSE_LOG_STRICT_SQL = VALID_LOG_CTE + " SELECT * FROM log"
 
 
 def parse_log_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def parse_log_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 PARSE_LOG_FIRST_SIX_SQL = f"""
 SELECT line_id, f[1] AS logtime, f[2] AS uid, f[3] AS keywords, f[4] AS resultno,
        f[5] AS clickno, f[6] AS url
-FROM (SELECT line_id, {_FIELDS} AS f FROM log_lines) WHERE len(f) >= 6"""
+FROM (SELECT line_id, {LINE_FIELDS_EXPR} AS f FROM log_lines) WHERE len(f) >= 6"""
 
 
 def parse_log_first_six(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ CONFIGURED_LOG_COLUMNS = "logtime,uid,keywords,resultno,clickno,url"
 
 PARSE_DELIMITED_CONFIGURED_SQL = f"""
 SELECT line_id, map_from_entries(list_zip(['logtime','uid','keywords','resultno','clickno','url'], f)) AS fields
-FROM (SELECT line_id, {_FIELDS} AS f FROM log_lines) WHERE len(f) = 6"""
+FROM (SELECT line_id, {LINE_FIELDS_EXPR} AS f FROM log_lines) WHERE len(f) = 6"""
 
 
 def parse_delimited_configured(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def parse_delimited_configured(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_ops.parse_delimited(log_lines(spark, data_dir), CONFIGURED_LOG_COLUMNS, keep=["line_id"])
 
 
-SPLIT_LOG_FIELDS_SQL = f"SELECT line_id, {_FIELDS} AS fields FROM log_lines"
+SPLIT_LOG_FIELDS_SQL = f"SELECT line_id, {LINE_FIELDS_EXPR} AS fields FROM log_lines"
 
 
 def split_log_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def split_log_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_ops.split_log_fields(log_lines(spark, data_dir), keep=["line_id"])
 
 
-CLEAN_TOPICS_SQL = _VALID + f" SELECT line_id, keywords, {_CLEAN} AS name FROM log"
+CLEAN_TOPICS_SQL = VALID_LOG_CTE + f" SELECT line_id, keywords, {CLEAN_TOPIC_EXPR} AS name FROM log"
 
 
 def clean_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def clean_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_ops.clean_topics(parsed_log(spark, data_dir))
 
 
-EVENT_ROW_KEYS_SQL = _VALID + " SELECT line_id, uid || ',' || logtime || ',' || CAST(line_id AS VARCHAR) AS row_key FROM log"
+EVENT_ROW_KEYS_SQL = VALID_LOG_CTE + " SELECT line_id, uid || ',' || logtime || ',' || CAST(line_id AS VARCHAR) AS row_key FROM log"
 
 
 def event_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def event_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- counts -------------------------------------------------------------------
 
-TOPIC_COUNTS_SQL = _VALID + f" SELECT {_CLEAN} AS name, count(*) AS count FROM log GROUP BY 1"
+TOPIC_COUNTS_SQL = VALID_LOG_CTE + f" SELECT {CLEAN_TOPIC_EXPR} AS name, count(*) AS count FROM log GROUP BY 1"
 
 
 def topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def entry_top_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_ops.top_topics(count_ops.topic_counts(parsed_log(spark, data_dir)), 10)
 
 
-TOPIC_COUNTS_RAW_SQL = _VALID + " SELECT keywords AS name, count(*) AS count FROM log GROUP BY 1"
+TOPIC_COUNTS_RAW_SQL = VALID_LOG_CTE + " SELECT keywords AS name, count(*) AS count FROM log GROUP BY 1"
 
 
 def topic_counts_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +129,7 @@ def topic_counts_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_ops.topic_counts(parsed_log(spark, data_dir), clean=False)
 
 
-PERIOD_COUNTS_SQL = _VALID + " SELECT logtime, count(*) AS count FROM log GROUP BY 1"
+PERIOD_COUNTS_SQL = VALID_LOG_CTE + " SELECT logtime, count(*) AS count FROM log GROUP BY 1"
 
 
 def period_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,8 +138,8 @@ def period_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOPIC_AND_PERIOD_COUNTS_SQL = (
-    _VALID
-    + f""" SELECT 'topic' AS kind, {_CLEAN} AS key, count(*) AS count FROM log GROUP BY 2
+    VALID_LOG_CTE
+    + f""" SELECT 'topic' AS kind, {CLEAN_TOPIC_EXPR} AS key, count(*) AS count FROM log GROUP BY 2
 UNION ALL SELECT 'period' AS kind, logtime AS key, count(*) AS count FROM log GROUP BY 2"""
 )
 
@@ -152,8 +152,8 @@ def topic_and_period_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- input quality ------------------------------------------------------------
 
 INVALID_LINE_QUARANTINE_SQL = f"""
-SELECT line_id, file_name, line_no, value, CAST(len({_FIELDS}) AS INTEGER) AS field_count
-FROM log_lines WHERE len({_FIELDS}) <> 6"""
+SELECT line_id, file_name, line_no, value, CAST(len({LINE_FIELDS_EXPR}) AS INTEGER) AS field_count
+FROM log_lines WHERE len({LINE_FIELDS_EXPR}) <> 6"""
 
 
 def invalid_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +162,7 @@ def invalid_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FIELD_COUNT_HISTOGRAM_SQL = f"""
-SELECT CAST(len({_FIELDS}) AS INTEGER) AS field_count, count(*) AS lines FROM log_lines GROUP BY 1"""
+SELECT CAST(len({LINE_FIELDS_EXPR}) AS INTEGER) AS field_count, count(*) AS lines FROM log_lines GROUP BY 1"""
 
 
 def field_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,14 +180,14 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COUNT_CONSISTENCY_CHECK_SQL = (
-    _VALID
+    VALID_LOG_CTE
     + f"""
 SELECT (SELECT count(*) FROM log_lines) AS lines,
        (SELECT count(*) FROM log) AS valid_lines,
        (SELECT count(*) FROM log) AS topic_total,
        (SELECT count(*) FROM log) AS period_total,
        (SELECT 6 * count(*) FROM log) AS cells,
-       (SELECT count(DISTINCT {_CLEAN}) FROM log) AS topics,
+       (SELECT count(DISTINCT {CLEAN_TOPIC_EXPR}) FROM log) AS topics,
        (SELECT count(DISTINCT logtime) FROM log) AS periods"""
 )
 
