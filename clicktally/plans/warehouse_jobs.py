@@ -8,8 +8,6 @@ from clicktally.functions.fields import format_pair
 from clicktally.operators.parse import sql_over_view
 from clicktally.sources.files import PEOPLE_SCHEMA, register_table, scan_json, scan_table
 
-TEENAGER_NAMES_SQL = "SELECT name FROM people WHERE age BETWEEN 13 AND 19"
-
 
 def teenager_names(people: DataFrame, lo: int = 13, hi: int = 19) -> DataFrame:
     """Names of people aged ``lo`` to ``hi`` inclusive, through a named view in SQL."""

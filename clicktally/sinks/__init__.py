@@ -9,9 +9,10 @@ from clicktally.sinks.files import (
     write_pair_text,
     write_tab_text,
 )
-from clicktally.sinks.store import Commit, CountStore, merge_add, merge_replace
+from clicktally.sinks.store import AppendTable, Commit, CountStore, merge_add, merge_replace
 
 __all__ = [
+    "AppendTable",
     "Commit",
     "CountStore",
     "merge_add",

@@ -20,6 +20,9 @@ commit, and a batch id at or below the writer's last committed one is skipped.
 Tie the writer id to the stream's checkpoint (a new checkpoint restarts batch
 ids at 0).
 
+``AppendTable`` uses the same log for outputs that grow by one slice per
+batch, such as per-micro-batch word counts.
+
 The store assumes one writer at a time per table.  Each commit rewrites the
 whole table, so very large tables fed by very short triggers are better served
 by fewer, larger batches.
@@ -99,13 +102,20 @@ class CountStore:
     # -- writing -----------------------------------------------------------
 
     def _commit(
-        self, last: Commit | None, table: DataFrame | None, writer: str, batch_id: int, op: str, data: str | None = None
+        self,
+        last: Commit | None,
+        table: DataFrame | None,
+        writer: str,
+        batch_id: int,
+        op: str,
+        data: str | None = None,
+        columns: list[str] | None = None,
     ) -> Commit:
         version = 0 if last is None else last.version + 1
         token = uuid.uuid4().hex[:12]
         if data is None:
             data = f"{self.root}/data/{version:012d}-{token}"
-            table.select(self.key, self.count).write.mode("errorifexists").parquet(data)
+            table.select(*(columns or [self.key, self.count])).write.mode("errorifexists").parquet(data)
         record = Commit(version, writer, int(batch_id), data, op)
         (
             self.spark.createDataFrame([record.__dict__], _COMMIT_SCHEMA)
@@ -168,3 +178,43 @@ def merge_replace(old: DataFrame, totals: DataFrame, key: str, count: str = "cou
         totals.select(key, F.col(count).cast("bigint").alias(count), F.lit(1).alias("_side"))
     )
     return tagged.groupBy(key).agg(F.max_by(count, "_side").cast("bigint").alias(count))
+
+
+class AppendTable:
+    """A table that grows by one committed slice per ``(writer, batch_id)``.
+
+    Slices live in their own folders and are listed by the same kind of commit
+    log as ``CountStore``; a replayed batch id is skipped.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self._log = CountStore(spark, root, "unused")
+
+    def append(self, rows: DataFrame, writer: str, batch_id: int) -> bool:
+        last, done = self._log.state(writer)
+        if done is not None and batch_id <= done:
+            return False
+        self._log._commit(last, rows, writer, batch_id, "append", data=None, columns=rows.columns)
+        return True
+
+    def read(self) -> DataFrame:
+        """Every committed slice; each ``(writer, batch_id)`` counts once."""
+        try:
+            rows = (
+                self._log.commits()
+                .groupBy("writer", "batch_id")
+                .agg(F.min_by("data", "version").alias("data"))
+                .select("data")
+                .collect()
+            )
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                rows = []
+            else:
+                raise
+        if not rows:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[r["data"] for r in rows])
