@@ -6,6 +6,8 @@ The folder holding the ``sf0.001``, ``sf0.01`` and ``sf0.1`` table folders
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 import tempfile
 from collections import Counter
@@ -89,3 +91,11 @@ def assert_same_rows(got: list[tuple], want: list[tuple]):
     missing = list((w - g).items())[:5]
     extra = list((g - w).items())[:5]
     assert not missing and not extra, f"missing={missing} extra={extra} (got {len(got)}, want {len(want)})"
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The physical plan as ``explain`` prints it."""
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode=mode)
+    return buf.getvalue()

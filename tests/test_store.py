@@ -1,0 +1,87 @@
+"""Count-table merges: adding, replacing, replays and failed writes."""
+
+from __future__ import annotations
+
+import pytest
+from conftest import spark_rows
+
+from clicktally.session import run_folder
+from clicktally.sinks.store import AppendTable, CountStore
+
+
+def table(spark, rows):
+    return spark.createDataFrame(rows, "name STRING, count BIGINT")
+
+
+def as_dict(store):
+    return dict(spark_rows(store.read()))
+
+
+@pytest.fixture
+def store(spark):
+    s = CountStore(spark, run_folder(spark, "store-test"), "name")
+    s.overwrite(table(spark, [("rain", 5), ("snow", 3), ("Rain", -2), ("", 0)]), "seed", 0)
+    return s
+
+
+def test_add_grows_known_keys_inserts_new_keeps_others(spark, store):
+    assert store.add(table(spark, [("rain", 2), ("it's new", 1), ("", 4)]), "load", 1)
+    assert as_dict(store) == {"rain": 7, "snow": 3, "Rain": -2, "": 4, "it's new": 1}
+
+
+def test_replace_overwrites_known_keys(spark, store):
+    assert store.replace(table(spark, [("rain", 2), ("it's new", 1)]), "load", 1)
+    assert as_dict(store) == {"rain": 2, "snow": 3, "Rain": -2, "": 0, "it's new": 1}
+
+
+def test_same_batch_id_changes_nothing_new_id_adds_again(spark, store):
+    delta = table(spark, [("rain", 2)])
+    assert store.add(delta, "load", 1)
+    assert not store.add(delta, "load", 1)
+    assert as_dict(store)["rain"] == 7
+    assert store.add(delta, "load", 2)
+    assert as_dict(store)["rain"] == 9
+    assert store.add(delta, "other-writer", 1)
+    assert as_dict(store)["rain"] == 11
+
+
+def test_totals_above_32_bits_are_kept(spark, store):
+    store.add(table(spark, [("rain", 2**31 - 1)]), "load", 1)
+    assert as_dict(store)["rain"] == 2**31 + 4
+
+
+def test_failed_write_leaves_table_unchanged(spark, store):
+    from pyspark.sql import functions as F
+
+    before = as_dict(store)
+    poison = table(spark, [("rain", 1)]).select(
+        "name", F.raise_error(F.lit("writer lost")).cast("bigint").alias("count")
+    )
+    with pytest.raises(Exception, match="writer lost"):
+        store.add(poison, "load", 1)
+    assert as_dict(store) == before
+    assert store.add(table(spark, [("rain", 1)]), "load", 1)
+    assert as_dict(store)["rain"] == 6
+
+
+def test_seed_reads_a_table_in_place(spark, sf_small):
+    s = CountStore(spark, run_folder(spark, "seed-test"), "name")
+    s.seed(f"{sf_small}/newscount.parquet")
+    stored = spark.read.parquet(f"{sf_small}/newscount.parquet")
+    assert sorted(spark_rows(s.read())) == sorted(spark_rows(stored))
+    with pytest.raises(ValueError):
+        s.seed(f"{sf_small}/newscount.parquet")
+
+
+def test_empty_store_reads_empty(spark):
+    s = CountStore(spark, run_folder(spark, "empty-test"), "logtime")
+    assert s.read().count() == 0 and s.last_commit() is None
+
+
+def test_append_table_skips_replayed_batches(spark):
+    t = AppendTable(spark, run_folder(spark, "append-test"), "batch_id BIGINT, word STRING, count BIGINT")
+    rows = spark.createDataFrame([(0, "a", 2)], "batch_id BIGINT, word STRING, count BIGINT")
+    assert t.append(rows, "w", 0)
+    assert not t.append(rows, "w", 0)
+    assert t.append(rows.selectExpr("1 AS batch_id", "word", "count"), "w", 1)
+    assert sorted(spark_rows(t.read())) == [(0, "a", 2), (1, "a", 2)]
