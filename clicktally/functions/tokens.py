@@ -23,19 +23,24 @@ from clicktally.functions.util import col_of, empty_string_array
 
 # Whitespace for split_whitespace: space, tab, LF, VT, FF, CR.
 WHITESPACE_CLASS = r"[ \t\n\x0B\f\r]"
+# One character that is not whitespace for split_whitespace.
+NON_WHITESPACE = r"[^ \t\n\x0B\f\r]"
 # Separators for split_nonempty: space, tab, LF, CR, FF (not VT).
 NONEMPTY_TOKEN = r"[^ \t\n\r\f]+"
-# A line break inside a document: CRLF, CR or LF.
-LINE_BREAK = r"\r\n|\r|\n"
 
 
 def split_whitespace(line) -> Column:
+    """Runs of non-whitespace, plus one empty first token after leading whitespace.
+
+    Written as one extraction and an anchored check so that no regular
+    expression runs twice over a line.
+    """
     v = col_of(line)
-    body = F.regexp_replace(v, WHITESPACE_CLASS + r"+\z", "")
-    return (
-        F.when(v == "", F.array(F.lit("")))
-        .when(body == "", empty_string_array())
-        .otherwise(F.split(body, WHITESPACE_CLASS + "+", -1))
+    leading = F.when(v.rlike(r"\A" + WHITESPACE_CLASS + "+" + NON_WHITESPACE), F.array(F.lit(""))).otherwise(
+        empty_string_array()
+    )
+    return F.when(v == "", F.array(F.lit(""))).otherwise(
+        F.concat(leading, F.regexp_extract_all(v, F.lit(NON_WHITESPACE + "+"), 0))
     )
 
 
@@ -57,14 +62,17 @@ def split_lines(text) -> Column:
     """Lines of a document cut at LF, CRLF or CR.
 
     A final line break starts no further line; NULL and empty text give no
-    line; a text of a single line break is one empty line.
+    line; a text of a single line break is one empty line.  CR and CRLF are
+    first turned into LF so the split itself needs no alternation, and a
+    trailing break is dropped by position, not by another pattern.
     """
     t = col_of(text)
-    body = F.regexp_replace(t, "(?:" + LINE_BREAK + r")\z", "")
+    lines = F.split(F.regexp_replace(t, "\r\n?", "\n"), "\n", -1)
+    ends_with_break = t.endswith("\n") | t.endswith("\r")
     return (
         F.when(t.isNull() | (t == ""), empty_string_array())
-        .when(body == "", F.array(F.lit("")))
-        .otherwise(F.split(body, LINE_BREAK, -1))
+        .when(ends_with_break, F.slice(lines, 1, F.size(lines) - 1))
+        .otherwise(lines)
     )
 
 

@@ -142,7 +142,22 @@ def test_split_lines_of_documents(spark):
     assert got == [["a", "b"], ["a", "b", "c"], ["a"], ["a", ""], [""], [], [], ["a", ""]]
 
 
-def test_functions_stay_in_generated_code(spark):
-    df = spark.createDataFrame([("a b",)], "value STRING")
+def test_functions_stay_in_generated_code(spark, sf_small):
+    df = spark.read.parquet(f"{sf_small}/text_lines.parquet")
     plan = plan_text(df.select(split_whitespace("value"), split_fields("value"), F.size(split_space("value"))))
-    assert "Python" not in plan and "WholeStageCodegen" in plan
+    assert "Python" not in plan and "codegen id" in plan
+
+
+def model_lines(text):
+    if not text:
+        return []
+    parts = re.split(r"\r\n|\r|\n", text)
+    if text.endswith(("\n", "\r")):
+        parts.pop()
+    return parts
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.text(st.sampled_from(["a", "\r", "\n", " "]), max_size=8), min_size=1, max_size=30))
+def test_split_lines_matches_model(spark, texts):
+    assert evaluate(spark, texts, split_lines) == [model_lines(t) for t in texts]
