@@ -156,7 +156,7 @@ def document_lines(documents: DataFrame, text: str = "text") -> DataFrame:
 
 def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whitespace word counts over every line of every document."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = word_ops.spread(read_table(spark, data_dir, "documents").select("text"))
     return word_ops.word_count(document_lines(docs), "whitespace")
 
 

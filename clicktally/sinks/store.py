@@ -56,6 +56,10 @@ class CountStore:
         self.root = root.rstrip("/")
         self.key = key
         self.count = count
+        # What this object last read from or wrote to the log: the highest
+        # commit and each writer's last batch id.  The log is read once per
+        # object; as the only writer, the object then keeps it current.
+        self._known: tuple[Commit | None, dict[str, int]] | None = None
 
     # -- reading -----------------------------------------------------------
 
@@ -71,20 +75,30 @@ class CountStore:
             .json(f"{self.root}/_commits")
         )
 
-    def state(self, writer: str | None = None) -> tuple[Commit | None, int | None]:
-        """The highest committed version and the writer's last batch id, from one read of the log."""
+    def _read_log(self) -> tuple[Commit | None, dict[str, int]]:
         top = F.max_by(F.struct("version", "writer", "batch_id", "data", "op"), F.struct("version", "data"))
-        mine = F.max(F.when(F.col("writer") == F.lit(writer), F.col("batch_id")))
         try:
-            row = self.commits().agg(top.alias("top"), mine.alias("mine")).first()
+            rows = self.commits().groupBy("writer").agg(top.alias("top"), F.max("batch_id").alias("done")).collect()
         except Exception as exc:  # nothing was ever committed: the log folder does not exist
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None, None
+                return None, {}
             raise
-        if row is None or row["top"] is None:
-            return None, None
-        t = row["top"]
-        return Commit(t["version"], t["writer"], t["batch_id"], t["data"], t["op"]), row["mine"]
+        if not rows:
+            return None, {}
+        t = max((r["top"] for r in rows), key=lambda c: (c["version"], c["data"]))
+        commit = Commit(t["version"], t["writer"], t["batch_id"], t["data"], t["op"])
+        return commit, {r["writer"]: r["done"] for r in rows}
+
+    def refresh(self) -> None:
+        """Forget what is known about the log, so the next call reads it again."""
+        self._known = None
+
+    def state(self, writer: str | None = None) -> tuple[Commit | None, int | None]:
+        """The highest committed version and the writer's last batch id."""
+        if self._known is None:
+            self._known = self._read_log()
+        last, done = self._known
+        return last, done.get(writer)
 
     def last_commit(self) -> Commit | None:
         """The highest committed version, or None for a store never written."""
@@ -123,6 +137,9 @@ class CountStore:
             .write.mode("errorifexists")
             .json(f"{self.root}/_commits/{version:012d}-{token}")
         )
+        done = dict(self._known[1]) if self._known is not None else {}
+        done[writer] = max(int(batch_id), done.get(writer, int(batch_id)))
+        self._known = (record, done)
         return record
 
     def seed(self, path: str, writer: str = "seed", batch_id: int = 0) -> Commit:
