@@ -31,6 +31,23 @@ def to_cells(records: DataFrame, columns: Sequence[str], family: str = "log", ke
     )
 
 
+def cell_array(fields, columns: Sequence[str]):
+    """The cells of one event as an array of ``(qualifier, value)`` structs."""
+    return F.array(*[F.struct(F.lit(c).alias("qualifier"), F.get(fields, i).alias("value")) for i, c in enumerate(columns)])
+
+
+def event_fields(lines: DataFrame, columns: Sequence[str], value: str = "value", id_col: str = "line_id") -> DataFrame:
+    """``(row_key, f)`` of every line whose field count equals the configured column count.
+
+    The row key is built from the second and first fields (uid, logtime) and
+    the line's id.
+    """
+    f = F.split(trimmed_line(value), ",", -1)
+    return lines.where(field_count(value) == len(columns)).select(
+        row_key(F.get(f, 1), F.get(f, 0), id_col).alias("row_key"), f.alias("f")
+    )
+
+
 def event_cells(
     lines: DataFrame,
     columns: str | Sequence[str] = LOG_COLUMNS,
@@ -38,18 +55,11 @@ def event_cells(
     value: str = "value",
     id_col: str = "line_id",
 ) -> DataFrame:
-    """Cells of every line whose field count equals the configured column count.
-
-    The row key is built from the second and first fields (uid, logtime) and
-    the line's id.
-    """
+    """Cells of every line whose field count equals the configured column count."""
     cols = configured_columns(columns)
-    f = F.split(trimmed_line(value), ",", -1)
-    records = lines.where(field_count(value) == len(cols)).select(
-        row_key(F.get(f, 1), F.get(f, 0), id_col).alias("row_key"),
-        *[F.get(f, i).alias(c) for i, c in enumerate(cols)],
+    return event_fields(lines, cols, value, id_col).select(
+        "row_key", F.lit(family).alias("family"), F.inline(cell_array(F.col("f"), cols))
     )
-    return to_cells(records, cols, family)
 
 
 def cells_to_records(cells: DataFrame, columns: Sequence[str] = LOG_COLUMNS) -> DataFrame:

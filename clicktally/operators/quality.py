@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktally.functions.encoding import decode_utf8, is_valid_utf8
-from clicktally.functions.fields import LOG_COLUMNS, field_count
-from clicktally.operators.cells import event_cells
-from clicktally.operators.counts import topic_and_period_counts
-from clicktally.operators.parse import parse_log
+from clicktally.functions.fields import LOG_COLUMNS, field_count, strip_brackets, trimmed_line
+from clicktally.operators.cells import cell_array
 
 
 def quarantine(lines: DataFrame, value: str = "value", keep=("line_id", "file_name", "line_no")) -> DataFrame:
@@ -51,30 +49,59 @@ def invalid_messages(records: DataFrame) -> DataFrame:
     return records.select("partition", "offset", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def consistency_report(lines: DataFrame, value: str = "value", id_col: str = "line_id") -> DataFrame:
+def consistency_report(lines: DataFrame, value: str = "value") -> DataFrame:
     """One-row reconciliation of a click log, failing when a law does not hold.
 
     ``lines`` all rows, ``valid_lines`` six-field rows, ``topic_total`` and
-    ``period_total`` the sums of the two counts, ``cells`` the archive cells,
-    ``topics`` and ``periods`` the distinct keys.  Laws: both totals equal
-    ``valid_lines``, ``cells`` is six times it, and ``lines >= valid_lines``.
-    The parts are one-row aggregates merged by a union and a final aggregate.
+    ``period_total`` the sums of the two counts, ``cells`` the cells the
+    archive would write, ``topics`` and ``periods`` the distinct keys.  Laws:
+    both totals equal ``valid_lines``, ``cells`` is six times it, and
+    ``lines >= valid_lines``.
+
+    Everything comes from one scan and one shuffle: each line yields a
+    ``line`` row carrying its validity and cell count, and each valid line a
+    ``topic`` and a ``period`` row; one aggregate per ``(kind, key)`` then one
+    global aggregate finish it.  The ``line`` group is a single key, but the
+    partial aggregate reduces it to one row per task before the shuffle.
     """
-    n = field_count(value)
-    base = lines.agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(n == len(LOG_COLUMNS)).alias("valid_lines"),
+    f = F.split(trimmed_line(value), ",", -1)
+    valid = field_count(value) == len(LOG_COLUMNS)
+    cells = F.when(valid, F.size(cell_array(f, LOG_COLUMNS))).otherwise(0)
+    def entry(kind: str, key, is_valid, n_cells):
+        return F.struct(
+            F.lit(kind).alias("kind"),
+            key.cast("string").alias("key"),
+            is_valid.cast("int").alias("valid"),
+            n_cells.cast("int").alias("cells"),
+        )
+
+    zero = F.lit(0)
+    rows = lines.select(
+        F.inline(
+            F.array(
+                entry("line", F.lit(None), F.coalesce(valid, F.lit(False)), F.coalesce(cells, zero)),
+                entry("topic", F.when(valid, strip_brackets(F.get(f, 2))), zero, zero),
+                entry("period", F.when(valid, F.get(f, 0)), zero, zero),
+            )
+        )
+    ).where((F.col("kind") == "line") | F.col("key").isNotNull())
+    grouped = rows.groupBy("kind", "key").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("valid").alias("v"), F.sum("cells").alias("c")
     )
-    keyed = topic_and_period_counts(parse_log(lines, value, keep=[])).agg(
-        F.sum(F.when(F.col("kind") == "topic", F.col("count"))).alias("topic_total"),
-        F.sum(F.when(F.col("kind") == "period", F.col("count"))).alias("period_total"),
+
+    def total(kind: str, col: str):
+        return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col(col))), F.lit(0)).cast("bigint")
+
+    row = grouped.agg(
+        total("line", "n").alias("lines"),
+        total("line", "v").alias("valid_lines"),
+        total("topic", "n").alias("topic_total"),
+        total("period", "n").alias("period_total"),
+        total("line", "c").alias("cells"),
         F.count_if(F.col("kind") == "topic").alias("topics"),
         F.count_if(F.col("kind") == "period").alias("periods"),
     )
-    cells = event_cells(lines, LOG_COLUMNS, value=value, id_col=id_col).agg(F.count(F.lit(1)).alias("cells"))
-    parts = base.unionByName(keyed, allowMissingColumns=True).unionByName(cells, allowMissingColumns=True)
     names = ["lines", "valid_lines", "topic_total", "period_total", "cells", "topics", "periods"]
-    row = parts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in names])
     laws = (
         (F.col("topic_total") == F.col("valid_lines"))
         & (F.col("period_total") == F.col("valid_lines"))

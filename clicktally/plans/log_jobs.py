@@ -16,6 +16,7 @@ from clicktally.functions.fields import LOG_COLUMNS, field_count
 from clicktally.operators import counts as count_ops
 from clicktally.operators import parse as parse_ops
 from clicktally.operators import quality, sketches
+from clicktally.session import run_folder
 from clicktally.sinks.files import preview
 from clicktally.sources.files import read_table
 
@@ -157,8 +158,13 @@ FROM log_lines WHERE len({LINE_FIELDS_EXPR}) <> 6"""
 
 
 def invalid_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line without exactly six fields, kept with its field count."""
-    return quality.quarantine(log_lines(spark, data_dir))
+    """Set every line without exactly six fields aside in its own folder, with its field count.
+
+    Returns the quarantined lines as written.
+    """
+    path = f"{run_folder(spark, 'quarantine')}/lines"
+    quality.quarantine(log_lines(spark, data_dir)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 FIELD_COUNT_HISTOGRAM_SQL = f"""

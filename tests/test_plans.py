@@ -42,3 +42,8 @@ def test_heavy_hitters_broadcast_only_the_bounded_candidates(spark, sf_mid):
     plan = plan_text(log_jobs.approx_top_topics(spark, sf_mid), "simple")
     assert "BroadcastExchange" in plan
     assert "approx_top_k" in plan
+
+
+def test_reconciliation_reads_the_log_once(spark, sf_mid):
+    plan = plan_text(log_jobs.count_consistency_check(spark, sf_mid), "simple")
+    assert plan.count("FileScan parquet") == 1 and "Exchange hashpartitioning" in plan
