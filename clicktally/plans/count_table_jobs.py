@@ -69,7 +69,8 @@ def _both(topics: CountStore, periods: CountStore) -> DataFrame:
     return count_ops.read_counts(topics.read(), periods.read())
 
 
-BATCH_LOG_TO_COUNT_TABLES_SQL = (
+# The tables after one load of the lines of log_lines (as files or as the table).
+BATCH_LOG_TO_COUNT_TABLES_SQL = TABLE_LOG_TO_COUNT_TABLES_SQL = (
     VALID_LOG_CTE
     + f""", inc_t AS (SELECT {CLEAN_TOPIC_EXPR} AS name, count(*) AS c FROM log GROUP BY 1),
 inc_p AS (SELECT logtime, count(*) AS c FROM log GROUP BY 1)
@@ -83,12 +84,32 @@ FROM periodcount s FULL OUTER JOIN inc_p i ON s.logtime = i.logtime"""
 )
 
 
-def batch_log_to_count_tables(spark: SparkSession, data_dir: str, batch_id: int = 1) -> DataFrame:
-    """The batch job: count the click log and add it into both stored tables.
+def read_log_files(spark: SparkSession, path: str) -> DataFrame:
+    """Rolled click-log text files as one ``value`` row per line.
 
-    Returns both tables after the load as ``(target, key, count)``.  Running
-    the load again with the same batch id changes nothing.
+    Lines end at LF only: a CR before it stays in the line, exactly as the
+    collector wrote it, so that a file and its table hold the same lines.
     """
+    return spark.read.option("lineSep", "\n").text(path)
+
+
+def batch_log_files_to_count_tables(spark: SparkSession, log_path: str, data_dir: str, batch_id: int = 1) -> DataFrame:
+    """The batch job: read click-log text files, count them, add the counts into both stored tables.
+
+    The stored ``newscount`` and ``periodcount`` of ``data_dir`` seed the
+    tables of this run.  Returns both tables after the load as
+    ``(target, key, count)``; loading the same batch id again changes nothing.
+    """
+    run = run_folder(spark, "batch-load")
+    topics = seeded_store(spark, run, data_dir, "newscount", TOPIC_KEY)
+    periods = seeded_store(spark, run, data_dir, "periodcount", PERIOD_KEY)
+    log = parse_log(read_log_files(spark, log_path), keep=[])
+    load_log_counts(log, topics, periods, "batch-load", batch_id, f"{run}/stage-{batch_id}")
+    return _both(topics, periods)
+
+
+def table_log_to_count_tables(spark: SparkSession, data_dir: str, batch_id: int = 1) -> DataFrame:
+    """The batch job over the ``log_lines`` table instead of text files."""
     run = run_folder(spark, "batch-load")
     topics = seeded_store(spark, run, data_dir, "newscount", TOPIC_KEY)
     periods = seeded_store(spark, run, data_dir, "periodcount", PERIOD_KEY)

@@ -116,3 +116,15 @@ def test_batch_load_twice_with_same_id_adds_once(spark, sf_small):
     first = sorted(spark_rows(topics.read()))
     assert not count_table_jobs.load_log_counts(log, topics, periods, "load", 7, f"{run}/s2", show=False)
     assert sorted(spark_rows(topics.read())) == first
+
+
+def test_batch_load_reads_text_files(spark, sf_mid):
+    from conftest import duck_rows
+
+    lines = spark.read.parquet(f"{sf_mid}/log_lines.parquet")
+    path = f"{run_folder(spark, 'log-files-test')}/logs"
+    lines.repartition("file_name").sortWithinPartitions("line_no").select("file_name", "value").write.partitionBy(
+        "file_name"
+    ).option("lineSep", "\n").text(path)
+    got = spark_rows(count_table_jobs.batch_log_files_to_count_tables(spark, path, sf_mid))
+    assert_same_rows(got, duck_rows(sf_mid, count_table_jobs.BATCH_LOG_TO_COUNT_TABLES_SQL))

@@ -27,7 +27,7 @@ JOBS = [
     (log_jobs, "field_count_histogram"),
     (log_jobs, "repeated_lines"),
     (log_jobs, "count_consistency_check"),
-    (count_table_jobs, "batch_log_to_count_tables"),
+    (count_table_jobs, "table_log_to_count_tables"),
     (count_table_jobs, "read_count_tables"),
     (count_table_jobs, "exposure_total"),
     (count_table_jobs, "top_topics"),
