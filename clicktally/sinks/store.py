@@ -6,9 +6,12 @@ plus a commit log, all under one folder:
     <root>/data/<version>-<token>/     one folder of Parquet files per version
     <root>/_commits/<version>-<token>/ one JSON record per committed version
 
-A writer computes the new version from the current one with a set-based merge
-(a union and one hash aggregate: no per-key statements, no values in query
-text), writes it to a fresh folder, and only then writes the commit record,
+Versions are written bucketed by key (one file per bucket, sorted) and read
+back as catalog tables over their folders, so a merge is a full outer join in
+which only the incoming counts are shuffled: the stored side is already
+partitioned by key and is read in place.  The merge is set-based -- no
+per-key statements, no values in query text.  A writer computes the new
+version, writes it to a fresh folder, and only then writes the commit record,
 which names the version's folder together with the writer and batch id that
 produced it.  Readers follow the highest committed version, so a job that dies
 half-way leaves an unreferenced folder and no visible change, and a lost
@@ -36,7 +39,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_COMMIT_SCHEMA = "version BIGINT, writer STRING, batch_id BIGINT, data STRING, op STRING"
+_COMMIT_SCHEMA = "version BIGINT, writer STRING, batch_id BIGINT, data STRING, op STRING, buckets INT"
 
 
 @dataclass(frozen=True)
@@ -46,16 +49,21 @@ class Commit:
     batch_id: int
     data: str
     op: str
+    buckets: int = 0
 
 
 class CountStore:
     """A versioned ``(key, count)`` table with add, replace and overwrite commits."""
 
-    def __init__(self, spark: SparkSession, root: str, key: str, count: str = "count"):
+    def __init__(self, spark: SparkSession, root: str, key: str, count: str = "count", buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.count = count
+        # Buckets of new versions: size them so one bucket of the table is a
+        # comfortable task (a few hundred MB); by default the session's
+        # shuffle partitions.
+        self.buckets = int(buckets or spark.conf.get("spark.sql.shuffle.partitions"))
         # What this object last read from or wrote to the log: the highest
         # commit and each writer's last batch id.  The log is read once per
         # object; as the only writer, the object then keeps it current.
@@ -76,7 +84,7 @@ class CountStore:
         )
 
     def _read_log(self) -> tuple[Commit | None, dict[str, int]]:
-        top = F.max_by(F.struct("version", "writer", "batch_id", "data", "op"), F.struct("version", "data"))
+        top = F.max_by(F.struct("version", "writer", "batch_id", "data", "op", "buckets"), F.struct("version", "data"))
         try:
             rows = self.commits().groupBy("writer").agg(top.alias("top"), F.max("batch_id").alias("done")).collect()
         except Exception as exc:  # nothing was ever committed: the log folder does not exist
@@ -86,7 +94,7 @@ class CountStore:
         if not rows:
             return None, {}
         t = max((r["top"] for r in rows), key=lambda c: (c["version"], c["data"]))
-        commit = Commit(t["version"], t["writer"], t["batch_id"], t["data"], t["op"])
+        commit = Commit(t["version"], t["writer"], t["batch_id"], t["data"], t["op"], t["buckets"] or 0)
         return commit, {r["writer"]: r["done"] for r in rows}
 
     def refresh(self) -> None:
@@ -107,7 +115,16 @@ class CountStore:
     def _table(self, commit: Commit | None) -> DataFrame:
         if commit is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(commit.data)
+        if not commit.buckets:
+            return self.spark.read.schema(self.schema).parquet(commit.data)
+        name = _table_name(commit.data)
+        location = commit.data.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} (`{self.key}` STRING, `{self.count}` BIGINT) USING parquet "
+            f"CLUSTERED BY (`{self.key}`) SORTED BY (`{self.key}`) INTO {commit.buckets} BUCKETS "
+            f"LOCATION '{location}'"
+        )
+        return self.spark.table(name)
 
     def read(self) -> DataFrame:
         """The current table (empty when nothing was committed)."""
@@ -124,13 +141,27 @@ class CountStore:
         op: str,
         data: str | None = None,
         columns: list[str] | None = None,
+        bucketed: bool = True,
     ) -> Commit:
         version = 0 if last is None else last.version + 1
         token = uuid.uuid4().hex[:12]
+        buckets = 0
         if data is None:
             data = f"{self.root}/data/{version:012d}-{token}"
-            table.select(*(columns or [self.key, self.count])).write.mode("errorifexists").parquet(data)
-        record = Commit(version, writer, int(batch_id), data, op)
+            if bucketed:
+                buckets = self.buckets
+                (
+                    table.select(self.key, self.count)
+                    .write.mode("errorifexists")
+                    .format("parquet")
+                    .bucketBy(buckets, self.key)
+                    .sortBy(self.key)
+                    .option("path", data)
+                    .saveAsTable(_table_name(data))
+                )
+            else:
+                table.select(*(columns or [self.key, self.count])).write.mode("errorifexists").parquet(data)
+        record = Commit(version, writer, int(batch_id), data, op, buckets)
         (
             self.spark.createDataFrame([record.__dict__], _COMMIT_SCHEMA)
             .coalesce(1)
@@ -153,12 +184,15 @@ class CountStore:
         last, done = self.state(writer)
         if done is not None and batch_id <= done:
             return False
+        old = self._table(last)
         if how == "add":
-            table = merge_add(self._table(last), incoming, self.key, self.count)
+            table = merge_add(old, incoming, self.key, self.count, self.buckets)
         elif how == "replace":
-            table = merge_replace(self._table(last), incoming, self.key, self.count)
+            table = merge_replace(old, incoming, self.key, self.count, self.buckets)
         else:
-            table = incoming
+            table = incoming.select(self.key, F.col(self.count).cast("bigint").alias(self.count)).repartition(
+                self.buckets, self.key
+            )
         self._commit(last, table, writer, batch_id, how)
         return True
 
@@ -179,22 +213,36 @@ class CountStore:
         return self._apply("overwrite", table, writer, batch_id)
 
 
-def merge_add(old: DataFrame, delta: DataFrame, key: str, count: str = "count") -> DataFrame:
-    """``old + delta`` per key, as one union and one hash aggregate."""
-    both = old.select(key, count).unionByName(delta.select(key, F.col(count).cast("bigint").alias(count)))
-    return both.groupBy(key).agg(F.sum(count).cast("bigint").alias(count))
+def _incoming(delta: DataFrame, key: str, count: str, partitions: int) -> DataFrame:
+    """Incoming counts summed per key, hash-partitioned by key into ``partitions``.
 
-
-def merge_replace(old: DataFrame, totals: DataFrame, key: str, count: str = "count") -> DataFrame:
-    """Per key, the new total where there is one, else the old count.
-
-    Each side is tagged and one aggregate keeps the value of the highest tag,
-    so no join is needed.
+    That is the layout of a store bucketed into as many buckets, so the join
+    with the stored side needs no further shuffle.
     """
-    tagged = old.select(key, count, F.lit(0).alias("_side")).unionByName(
-        totals.select(key, F.col(count).cast("bigint").alias(count), F.lit(1).alias("_side"))
+    return (
+        delta.select(key, F.col(count).cast("bigint").alias(count))
+        .repartition(partitions, key)
+        .groupBy(key)
+        .agg(F.sum(count).alias("_new"))
     )
-    return tagged.groupBy(key).agg(F.max_by(count, "_side").cast("bigint").alias(count))
+
+
+def merge_add(old: DataFrame, delta: DataFrame, key: str, count: str = "count", partitions: int = 200) -> DataFrame:
+    """``old + delta`` per key: a full outer join that shuffles only the delta
+    when ``old`` is bucketed by key into ``partitions`` buckets."""
+    joined = old.select(key, F.col(count).alias("_old")).join(_incoming(delta, key, count, partitions), key, "full_outer")
+    return joined.select(key, (F.coalesce("_old", F.lit(0)) + F.coalesce("_new", F.lit(0))).cast("bigint").alias(count))
+
+
+def merge_replace(old: DataFrame, totals: DataFrame, key: str, count: str = "count", partitions: int = 200) -> DataFrame:
+    """Per key, the new total where there is one, else the old count."""
+    joined = old.select(key, F.col(count).alias("_old")).join(_incoming(totals, key, count, partitions), key, "full_outer")
+    return joined.select(key, F.coalesce("_new", "_old").cast("bigint").alias(count))
+
+
+def _table_name(data: str) -> str:
+    """Catalog name of a version folder (unique: the folder ends in a random token)."""
+    return "clicktally_" + data.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
 
 
 class AppendTable:
@@ -214,7 +262,7 @@ class AppendTable:
         last, done = self._log.state(writer)
         if done is not None and batch_id <= done:
             return False
-        self._log._commit(last, rows, writer, batch_id, "append", data=None, columns=rows.columns)
+        self._log._commit(last, rows, writer, batch_id, "append", columns=rows.columns, bucketed=False)
         return True
 
     def read(self) -> DataFrame:

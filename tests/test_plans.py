@@ -47,3 +47,16 @@ def test_heavy_hitters_broadcast_only_the_bounded_candidates(spark, sf_mid):
 def test_reconciliation_reads_the_log_once(spark, sf_mid):
     plan = plan_text(log_jobs.count_consistency_check(spark, sf_mid), "simple")
     assert plan.count("FileScan parquet") == 1 and "Exchange hashpartitioning" in plan
+
+
+def test_count_table_merge_shuffles_only_the_incoming_counts(spark):
+    from clicktally.session import run_folder
+    from clicktally.sinks.store import CountStore, merge_add
+
+    store = CountStore(spark, run_folder(spark, "merge-plan-test"), "name", buckets=8)
+    store.overwrite(spark.createDataFrame([("rain", 5), ("snow", 3)], "name STRING, count BIGINT"), "seed", 0)
+    delta = spark.createDataFrame([("rain", 2), ("new", 1)], "name STRING, count BIGINT")
+    plan = plan_text(merge_add(store.read(), delta, "name", "count", 8), "simple")
+    assert "Bucketed: true" in plan
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
+    assert "Exchange hashpartitioning(name" in plan and "Scan ExistingRDD" in plan.split("Exchange hashpartitioning")[1]
