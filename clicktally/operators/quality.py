@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from clicktally.functions.encoding import decode_utf8, is_valid_utf8
 from clicktally.functions.fields import LOG_COLUMNS, field_count, strip_brackets, trimmed_line
-from clicktally.operators.cells import cell_array
 
 
 def quarantine(lines: DataFrame, value: str = "value", keep=("line_id", "file_name", "line_no")) -> DataFrame:
@@ -58,33 +57,32 @@ def consistency_report(lines: DataFrame, value: str = "value") -> DataFrame:
     both totals equal ``valid_lines``, ``cells`` is six times it, and
     ``lines >= valid_lines``.
 
-    Everything comes from one scan and one shuffle: each line yields a
-    ``line`` row carrying its validity and cell count, and each valid line a
-    ``topic`` and a ``period`` row; one aggregate per ``(kind, key)`` then one
+    Everything comes from one scan and one shuffle: each line is expanded
+    into a ``line`` row carrying its validity and cell count and, when valid,
+    a ``topic`` and a ``period`` row; one aggregate per ``(kind, key)`` and one
     global aggregate finish it.  The ``line`` group is a single key, but the
-    partial aggregate reduces it to one row per task before the shuffle.
+    partial aggregate reduces it to one row per task before the shuffle.  A
+    valid line has one cell per configured column, as ``event_cells`` writes.
     """
     f = F.split(trimmed_line(value), ",", -1)
-    valid = field_count(value) == len(LOG_COLUMNS)
-    cells = F.when(valid, F.size(cell_array(f, LOG_COLUMNS))).otherwise(0)
-    def entry(kind: str, key, is_valid, n_cells):
-        return F.struct(
-            F.lit(kind).alias("kind"),
-            key.cast("string").alias("key"),
-            is_valid.cast("int").alias("valid"),
-            n_cells.cast("int").alias("cells"),
-        )
-
-    zero = F.lit(0)
-    rows = lines.select(
-        F.inline(
-            F.array(
-                entry("line", F.lit(None), F.coalesce(valid, F.lit(False)), F.coalesce(cells, zero)),
-                entry("topic", F.when(valid, strip_brackets(F.get(f, 2))), zero, zero),
-                entry("period", F.when(valid, F.get(f, 0)), zero, zero),
-            )
+    valid = F.coalesce(field_count(value) == len(LOG_COLUMNS), F.lit(False))
+    per_line = lines.select(
+        valid.cast("int").alias("valid"),
+        F.when(valid, F.lit(len(LOG_COLUMNS))).otherwise(0).alias("cells"),
+        F.lit(None).cast("string").alias("line"),
+        F.when(valid, strip_brackets(F.get(f, 2))).alias("topic"),
+        F.when(valid, F.get(f, 0)).alias("period"),
+    )
+    rows = (
+        per_line.unpivot(["valid", "cells"], ["line", "topic", "period"], "kind", "key")
+        .where((F.col("kind") == "line") | F.col("key").isNotNull())
+        .select(
+            "kind",
+            "key",
+            F.when(F.col("kind") == "line", F.col("valid")).otherwise(0).alias("valid"),
+            F.when(F.col("kind") == "line", F.col("cells")).otherwise(0).alias("cells"),
         )
-    ).where((F.col("kind") == "line") | F.col("key").isNotNull())
+    )
     grouped = rows.groupBy("kind", "key").agg(
         F.count(F.lit(1)).alias("n"), F.sum("valid").alias("v"), F.sum("cells").alias("c")
     )
