@@ -26,10 +26,8 @@ PERIOD_KEY = "logtime"
 
 
 def seeded_store(spark: SparkSession, run: str, data_dir: str, table: str, key: str) -> CountStore:
-    """A store under ``run`` whose first version is the stored table, read in place."""
-    store = CountStore(spark, f"{run}/{table}", key)
-    store.seed(table_path(data_dir, table))
-    return store
+    """A store under ``run`` that starts from the stored table, read in place (nothing is copied)."""
+    return CountStore(spark, f"{run}/{table}", key, base=table_path(data_dir, table))
 
 
 def load_log_counts(

@@ -55,11 +55,21 @@ class Commit:
 class CountStore:
     """A versioned ``(key, count)`` table with add, replace and overwrite commits."""
 
-    def __init__(self, spark: SparkSession, root: str, key: str, count: str = "count", buckets: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        key: str,
+        count: str = "count",
+        buckets: int | None = None,
+        base: str | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.count = count
+        # A Parquet table that is the content until the first commit, read in place.
+        self.base = base
         # Buckets of new versions: size them so one bucket of the table is a
         # comfortable task (a few hundred MB); by default the session's
         # shuffle partitions.
@@ -114,6 +124,8 @@ class CountStore:
 
     def _table(self, commit: Commit | None) -> DataFrame:
         if commit is None:
+            if self.base is not None:
+                return self.spark.read.schema(self.schema).parquet(self.base)
             return self.spark.createDataFrame([], self.schema)
         if not commit.buckets:
             return self.spark.read.schema(self.schema).parquet(commit.data)
