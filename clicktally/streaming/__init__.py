@@ -1,0 +1,32 @@
+"""Structured Streaming jobs: count tables kept current, word counts and the cell archive."""
+
+from clicktally.streaming.archive import queue_event_ids, start_cell_archive, start_ingest_counter
+from clicktally.streaming.counts import (
+    await_all,
+    delta_writer,
+    drain,
+    replace_writer,
+    start_delta_counts,
+    start_log_pipeline,
+    start_running_totals,
+    use_rocksdb_state,
+    writer_id,
+)
+from clicktally.streaming.words import start_word_batches, start_word_totals
+
+__all__ = [
+    "await_all",
+    "delta_writer",
+    "drain",
+    "queue_event_ids",
+    "replace_writer",
+    "start_cell_archive",
+    "start_delta_counts",
+    "start_ingest_counter",
+    "start_log_pipeline",
+    "start_running_totals",
+    "start_word_batches",
+    "start_word_totals",
+    "use_rocksdb_state",
+    "writer_id",
+]

@@ -45,11 +45,14 @@ def writer_id(checkpoint: str) -> str:
 
 
 def delta_writer(
-    topics: CountStore, periods: CountStore, writer: str, on_batch: Callable[[int], None] | None = None
+    topics: CountStore | None,
+    periods: CountStore | None,
+    writer: str,
+    on_batch: Callable[[int], None] | None = None,
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function adding one micro-batch's counts into both tables.
+    """A ``foreachBatch`` function adding one micro-batch's counts into the tables.
 
-    ``on_batch`` is called with the batch id once both tables hold the batch
+    ``on_batch`` is called with the batch id once the tables hold the batch
     (for metrics or alerts); if it raises, the batch is not committed and is
     replayed on restart.
     """
@@ -57,16 +60,10 @@ def delta_writer(
     def write(batch: DataFrame, batch_id: int) -> None:
         counts = count_ops.topic_and_period_counts(parse_log(batch, keep=[])).persist()
         try:
-            topics.add(
-                counts.where(F.col("kind") == "topic").select(F.col("key").alias(topics.key), "count"),
-                writer,
-                batch_id,
-            )
-            periods.add(
-                counts.where(F.col("kind") == "period").select(F.col("key").alias(periods.key), "count"),
-                writer,
-                batch_id,
-            )
+            for store, kind in ((topics, "topic"), (periods, "period")):
+                if store is not None:
+                    delta = counts.where(F.col("kind") == kind).select(F.col("key").alias(store.key), "count")
+                    store.add(delta, writer, batch_id)
         finally:
             counts.unpersist()
         if on_batch is not None:
@@ -77,14 +74,17 @@ def delta_writer(
 
 def start_delta_counts(
     lines: DataFrame,
-    topics: CountStore,
-    periods: CountStore,
+    topics: CountStore | None,
+    periods: CountStore | None,
     checkpoint: str,
     trigger: dict | None = None,
     name: str | None = None,
     on_batch: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
-    """Count each micro-batch of click lines and add it into both tables (every second by default)."""
+    """Count each micro-batch of click lines and add it into the tables (every second by default).
+
+    Pass None for a table to feed only the other one.
+    """
     writer = lines.writeStream.foreachBatch(delta_writer(topics, periods, writer_id(checkpoint), on_batch))
     writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or DELTA_TRIGGER))
     if name:
@@ -178,3 +178,24 @@ def await_all(queries: list[StreamingQuery], timeout: float | None = None) -> No
         err = q.exception()
         if err is not None:
             raise err
+
+
+def start_log_pipeline(
+    lines: DataFrame,
+    topics: CountStore | None,
+    periods: CountStore | None,
+    checkpoint: str,
+    mode: str = "deltas",
+    trigger: dict | None = None,
+) -> list[StreamingQuery]:
+    """Feed both count tables from one stream of click lines until stopped.
+
+    ``mode="deltas"`` adds per-batch counts (every second by default);
+    ``mode="totals"`` keeps running totals and replaces changed keys (every
+    two seconds by default).  The merge always matches the mode.
+    """
+    if mode == "deltas":
+        return [start_delta_counts(lines, topics, periods, checkpoint, trigger)]
+    if mode == "totals":
+        return start_running_totals(lines, topics, periods, checkpoint, trigger)
+    raise ValueError("mode must be 'deltas' or 'totals'")

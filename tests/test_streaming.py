@@ -153,3 +153,33 @@ def test_word_streams_equal_batch_word_count(spark):
     assert per_batch.select("batch_id").distinct().count() == 3
     summed = dict(spark_rows(per_batch.groupBy("word").agg(F.sum("count"))))
     assert summed == want and want[""] == 3
+
+
+def test_stream_archive_and_counter_match_batch(spark):
+    from clicktally.operators.cells import event_cells
+    from clicktally.streaming.archive import start_cell_archive, start_ingest_counter
+
+    run = run_folder(spark, "archive-stream-test")
+    stage_batches(spark, f"{run}/in", BATCHES)
+    stream = replay_stream(spark, f"{run}/in/phase-*", "line_id BIGINT, value STRING")
+    counter = CountStore(spark, f"{run}/counter", "row_key")
+    await_all([
+        start_cell_archive(stream, f"{run}/cells", f"{run}/ckpt-cells", trigger=NOW),
+        start_ingest_counter(stream, counter, f"{run}/ckpt-counter", trigger=NOW),
+    ])
+    batch_lines = spark.createDataFrame(list(enumerate(LINES)), "line_id BIGINT, value STRING")
+    assert sorted(spark_rows(spark.read.parquet(f"{run}/cells"))) == sorted(spark_rows(event_cells(batch_lines)))
+    assert spark_rows(counter.read()) == [("incRow", len(LINES))]
+
+
+def test_pipeline_feeds_one_table_with_the_matching_merge(spark):
+    from clicktally.streaming.counts import start_log_pipeline
+
+    run = run_folder(spark, "pipeline-test")
+    stage_batches(spark, f"{run}/in", BATCHES)
+    topics, _ = new_stores(spark, run)
+    await_all(start_log_pipeline(line_stream(spark, f"{run}/in"), topics, None, f"{run}/ckpt", "deltas", NOW))
+    want_topics, _ = batch_result(spark)
+    assert dict(spark_rows(topics.read())) == want_topics
+    with pytest.raises(ValueError):
+        start_log_pipeline(line_stream(spark, f"{run}/in"), topics, None, f"{run}/ckpt2", "sideways", NOW)
