@@ -28,8 +28,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     session's parallelism).  Inputs with enough splits are left as they are,
     so large scans add no shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): keep the plan as it is
+        return df
+    if splits >= target:
         return df
     return df.repartition(target)
 
