@@ -24,6 +24,22 @@ def field_count_histogram(lines: DataFrame, value: str = "value") -> DataFrame:
     return lines.groupBy(field_count(value).alias("field_count")).agg(F.count(F.lit(1)).alias("lines"))
 
 
+def file_quality(lines: DataFrame, file_col: str = "file_name", value: str = "value") -> DataFrame:
+    """Per log file: all lines, valid (six-field) lines, malformed lines and empty lines.
+
+    Files are few and their partial aggregates tiny, so this is one cheap
+    shuffle even over a very large log.
+    """
+    n = field_count(value)
+    valid = F.coalesce(n == len(LOG_COLUMNS), F.lit(False))
+    return lines.groupBy(file_col).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(valid).alias("valid_lines"),
+        F.count_if(~valid & (F.coalesce(F.col(value), F.lit("")) != "")).alias("malformed_lines"),
+        F.count_if(F.coalesce(F.col(value), F.lit("")) == "").alias("empty_lines"),
+    )
+
+
 def repeated_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Non-empty line values held by two or more rows: ``(value, occurrences)``."""
     return (

@@ -12,6 +12,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,13 +34,18 @@ def heavy_hitters(
     """Keys holding at least ``share`` of all rows: ``(key, <alias>)``.
 
     The sketch keeps ``tracked`` counters, so its estimates are off by at most
-    a few rows per ``tracked`` rows; with ``candidates`` at least twice
-    ``1 / share`` every key at the threshold is proposed.
+    a few rows in every ``tracked`` rows -- well under half the threshold when
+    ``tracked >= 40 / share``.  At most ``1 / share`` keys reach the threshold
+    and fewer than ``2 / share`` keys can look as if they do, so with
+    ``candidates >= 2 / share`` every key at the threshold is proposed, and the
+    exact recount decides.
     """
     if not 0 < share <= 1:
         raise ValueError("share must be in (0, 1]")
     if candidates < int(2 / share):
         raise ValueError("candidates must be at least 2 / share")
+    if tracked < int(40 / share):
+        raise ValueError("tracked must be at least 40 / share")
     keys = df.select(F.col(key).alias("k"))
     sketch = keys.agg(
         F.expr(f"approx_top_k(k, {int(candidates)}, {int(tracked)})").alias("top"),
@@ -46,6 +53,9 @@ def heavy_hitters(
     )
     proposed = sketch.select(F.explode("top").alias("t"), "n").select(F.col("t.item").alias("k"), "n")
     exact = keys.join(F.broadcast(proposed), "k", "inner").groupBy("k", "n").agg(F.count(F.lit(1)).alias("c"))
-    return exact.where(F.col("c") >= F.col("n") * F.lit(share)).select(
+    # The threshold is compared in decimal arithmetic: n * 0.01 in floating
+    # point can land just above an exact integer boundary.
+    threshold = F.col("n") * F.lit(Decimal(str(share)))
+    return exact.where(F.col("c") >= threshold).select(
         F.col("k").alias(key), F.col("c").cast("double").alias(alias)
     )

@@ -218,6 +218,37 @@ def approx_top_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_hitters(topics, "name", share=0.01)
 
 
+HEAVY_USERS_SQL = (
+    VALID_LOG_CTE
+    + " SELECT uid, count(*) AS count FROM log GROUP BY uid HAVING count(*) >= 0.01 * (SELECT count(*) FROM log)"
+)
+
+
+def heavy_users(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    """Users holding at least ``share`` of all valid click lines, with their exact counts.
+
+    A crawler or a replaying client shows up here long before it distorts
+    the topic ranking; the sketch keeps the cost flat however many users
+    there are.
+    """
+    users = parsed_log(spark, data_dir).select("uid")
+    found = sketches.heavy_hitters(users, "uid", share=share, alias="count")
+    return found.select("uid", F.col("count").cast("bigint").alias("count"))
+
+
+LOG_FILE_QUALITY_SQL = f"""
+SELECT file_name, count(*) AS lines,
+       count(*) FILTER (WHERE len({LINE_FIELDS_EXPR}) = 6) AS valid_lines,
+       count(*) FILTER (WHERE len({LINE_FIELDS_EXPR}) <> 6 AND value <> '') AS malformed_lines,
+       count(*) FILTER (WHERE value = '') AS empty_lines
+FROM log_lines GROUP BY file_name"""
+
+
+def log_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rolled log file: lines, valid, malformed and empty lines, to find a collector writing bad lines."""
+    return quality.file_quality(log_lines(spark, data_dir))
+
+
 # -- previews -----------------------------------------------------------------
 
 

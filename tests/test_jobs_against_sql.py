@@ -27,6 +27,8 @@ JOBS = [
     (log_jobs, "field_count_histogram"),
     (log_jobs, "repeated_lines"),
     (log_jobs, "count_consistency_check"),
+    (log_jobs, "heavy_users"),
+    (log_jobs, "log_file_quality"),
     (count_table_jobs, "table_log_to_count_tables"),
     (count_table_jobs, "read_count_tables"),
     (count_table_jobs, "exposure_total"),

@@ -97,3 +97,15 @@ def test_distinct_word_estimate_within_five_percent(spark, sf_mid):
         words.update(re.findall(r"[^ \t\n\r\f]+", v))
     est = text_jobs.approx_distinct_words(spark, sf_mid).first()["words_estimate"]
     assert abs(est - len(words)) <= 0.05 * len(words)
+
+
+def test_heavy_hitter_threshold_is_exact_at_the_boundary(spark):
+    from clicktally.operators.sketches import heavy_hitters
+
+    # 100 rows: "hot" holds exactly 1 of them, so it is at 1% and must be reported.
+    rows = [("hot",)] + [(f"k{i}",) for i in range(99)]
+    got = heavy_hitters(spark.createDataFrame(rows, "k STRING"), "k", share=0.01).collect()
+    assert {r["k"] for r in got} == {"hot"} | {f"k{i}" for i in range(99)}
+    rows = [("hot",)] * 3 + [(f"k{i}",) for i in range(397)]
+    got = heavy_hitters(spark.createDataFrame(rows, "k STRING"), "k", share=0.0075, candidates=300).collect()
+    assert [r["k"] for r in got] == ["hot"]
