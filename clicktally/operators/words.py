@@ -94,8 +94,8 @@ def words_by_frequency(counts: DataFrame) -> DataFrame:
         (F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))).alias("before"),
     ).fillna(0, subset=["before"])
     local = F.col("pos") - F.shiftleft(F.col("part").cast("bigint"), _POSITION_BITS)
-    return (
-        ordered.join(F.broadcast(offsets), "part")
-        .select((F.col("before") + local + 1).alias("rank"), "word", "count")
-        .orderBy("rank")
+    # The broadcast join keeps the checkpointed partitions and their order, so
+    # rows come out in rank order without another sort.
+    return ordered.join(F.broadcast(offsets), "part").select(
+        (F.col("before") + local + 1).alias("rank"), "word", "count"
     )

@@ -183,6 +183,10 @@ class CountStore:
         done = dict(self._known[1]) if self._known is not None else {}
         done[writer] = max(int(batch_id), done.get(writer, int(batch_id)))
         self._known = (record, done)
+        if last is not None and last.buckets:
+            # Only the newest version needs a catalog entry; dropping an entry
+            # over an external folder removes the name, never the files.
+            self.spark.sql(f"DROP TABLE IF EXISTS {_table_name(last.data)}")
         return record
 
     def seed(self, path: str, writer: str = "seed", batch_id: int = 0) -> Commit:
