@@ -23,18 +23,18 @@ commit, and a batch id at or below the writer's last committed one is skipped.
 Tie the writer id to the stream's checkpoint (a new checkpoint restarts batch
 ids at 0).
 
-``AppendTable`` uses the same log for outputs that grow by one slice per
-batch, such as per-micro-batch word counts.
+``AppendTable`` uses the same kind of log for outputs that grow by one slice
+per batch, such as per-micro-batch word counts.
 
-The store assumes one writer at a time per table.  Each commit rewrites the
-whole table, so very large tables fed by very short triggers are better served
-by fewer, larger batches.
+Both assume one writer at a time per table.  Each commit writes the whole new
+version, so very large tables fed by very short triggers are better served by
+fewer, larger batches.
 """
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +52,92 @@ class Commit:
     buckets: int = 0
 
 
+def _missing(exc: Exception) -> bool:
+    text = str(exc)
+    return "PATH_NOT_FOUND" in text or "does not exist" in text
+
+
+class CommitLog:
+    """The commit records under ``<root>/_commits``.
+
+    The log is read once per object; as the only writer, the object then
+    keeps what it knows current: the highest commit and each writer's last
+    batch id.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._known: tuple[Commit | None, dict[str, int]] | None = None
+
+    def records(self) -> DataFrame:
+        """One row per committed version."""
+        return (
+            self.spark.read.schema(_COMMIT_SCHEMA)
+            .option("recursiveFileLookup", "true")
+            .json(f"{self.root}/_commits")
+        )
+
+    def _read(self) -> tuple[Commit | None, dict[str, int]]:
+        top = F.max_by(F.struct("version", "writer", "batch_id", "data", "op", "buckets"), F.struct("version", "data"))
+        try:
+            rows = self.records().groupBy("writer").agg(top.alias("top"), F.max("batch_id").alias("done")).collect()
+        except Exception as exc:
+            if _missing(exc):
+                return None, {}
+            raise
+        if not rows:
+            return None, {}
+        t = max((r["top"] for r in rows), key=lambda c: (c["version"], c["data"]))
+        commit = Commit(t["version"], t["writer"], t["batch_id"], t["data"], t["op"], t["buckets"] or 0)
+        return commit, {r["writer"]: r["done"] for r in rows}
+
+    def refresh(self) -> None:
+        """Forget what is known, so the next call reads the log again."""
+        self._known = None
+
+    def state(self, writer: str | None = None) -> tuple[Commit | None, int | None]:
+        """The highest commit and the writer's last committed batch id."""
+        if self._known is None:
+            self._known = self._read()
+        last, done = self._known
+        return last, done.get(writer)
+
+    def new_folder(self, last: Commit | None) -> tuple[int, str]:
+        """The next version number and a fresh data folder for it."""
+        version = 0 if last is None else last.version + 1
+        return version, f"{self.root}/data/{version:012d}-{uuid.uuid4().hex[:12]}"
+
+    def record(self, commit: Commit) -> None:
+        """Write the commit record; from then on the version is visible."""
+        name = f"{commit.version:012d}-{uuid.uuid4().hex[:12]}"
+        (
+            self.spark.createDataFrame([asdict(commit)], _COMMIT_SCHEMA)
+            .coalesce(1)
+            .write.mode("errorifexists")
+            .json(f"{self.root}/_commits/{name}")
+        )
+        done = dict(self._known[1]) if self._known is not None else {}
+        done[commit.writer] = max(commit.batch_id, done.get(commit.writer, commit.batch_id))
+        self._known = (commit, done)
+
+    def slices(self) -> list[str]:
+        """Data folders of every committed ``(writer, batch_id)``, the first commit of each."""
+        try:
+            rows = (
+                self.records()
+                .groupBy("writer", "batch_id")
+                .agg(F.min_by("data", "version").alias("data"))
+                .select("data")
+                .collect()
+            )
+        except Exception as exc:
+            if _missing(exc):
+                return []
+            raise
+        return [r["data"] for r in rows]
+
+
 class CountStore:
     """A versioned ``(key, count)`` table with add, replace and overwrite commits."""
 
@@ -74,10 +160,7 @@ class CountStore:
         # comfortable task (a few hundred MB); by default the session's
         # shuffle partitions.
         self.buckets = int(buckets or spark.conf.get("spark.sql.shuffle.partitions"))
-        # What this object last read from or wrote to the log: the highest
-        # commit and each writer's last batch id.  The log is read once per
-        # object; as the only writer, the object then keeps it current.
-        self._known: tuple[Commit | None, dict[str, int]] | None = None
+        self.log = CommitLog(spark, self.root)
 
     # -- reading -----------------------------------------------------------
 
@@ -87,36 +170,15 @@ class CountStore:
 
     def commits(self) -> DataFrame:
         """The commit log, one row per committed version."""
-        return (
-            self.spark.read.schema(_COMMIT_SCHEMA)
-            .option("recursiveFileLookup", "true")
-            .json(f"{self.root}/_commits")
-        )
+        return self.log.records()
 
-    def _read_log(self) -> tuple[Commit | None, dict[str, int]]:
-        top = F.max_by(F.struct("version", "writer", "batch_id", "data", "op", "buckets"), F.struct("version", "data"))
-        try:
-            rows = self.commits().groupBy("writer").agg(top.alias("top"), F.max("batch_id").alias("done")).collect()
-        except Exception as exc:  # nothing was ever committed: the log folder does not exist
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None, {}
-            raise
-        if not rows:
-            return None, {}
-        t = max((r["top"] for r in rows), key=lambda c: (c["version"], c["data"]))
-        commit = Commit(t["version"], t["writer"], t["batch_id"], t["data"], t["op"], t["buckets"] or 0)
-        return commit, {r["writer"]: r["done"] for r in rows}
+    def state(self, writer: str | None = None) -> tuple[Commit | None, int | None]:
+        """The highest committed version and the writer's last batch id."""
+        return self.log.state(writer)
 
     def refresh(self) -> None:
         """Forget what is known about the log, so the next call reads it again."""
-        self._known = None
-
-    def state(self, writer: str | None = None) -> tuple[Commit | None, int | None]:
-        """The highest committed version and the writer's last batch id."""
-        if self._known is None:
-            self._known = self._read_log()
-        last, done = self._known
-        return last, done.get(writer)
+        self.log.refresh()
 
     def last_commit(self) -> Commit | None:
         """The highest committed version, or None for a store never written."""
@@ -139,62 +201,37 @@ class CountStore:
         return self.spark.table(name)
 
     def read(self) -> DataFrame:
-        """The current table (empty when nothing was committed)."""
+        """The current table (the base table, or empty, before the first commit)."""
         return self._table(self.last_commit())
 
     # -- writing -----------------------------------------------------------
 
-    def _commit(
-        self,
-        last: Commit | None,
-        table: DataFrame | None,
-        writer: str,
-        batch_id: int,
-        op: str,
-        data: str | None = None,
-        columns: list[str] | None = None,
-        bucketed: bool = True,
-    ) -> Commit:
-        version = 0 if last is None else last.version + 1
-        token = uuid.uuid4().hex[:12]
-        buckets = 0
-        if data is None:
-            data = f"{self.root}/data/{version:012d}-{token}"
-            if bucketed:
-                buckets = self.buckets
-                (
-                    table.select(self.key, self.count)
-                    .write.mode("errorifexists")
-                    .format("parquet")
-                    .bucketBy(buckets, self.key)
-                    .sortBy(self.key)
-                    .option("path", data)
-                    .saveAsTable(_table_name(data))
-                )
-            else:
-                table.select(*(columns or [self.key, self.count])).write.mode("errorifexists").parquet(data)
-        record = Commit(version, writer, int(batch_id), data, op, buckets)
+    def _commit(self, last: Commit | None, table: DataFrame, writer: str, batch_id: int, op: str) -> Commit:
+        version, data = self.log.new_folder(last)
         (
-            self.spark.createDataFrame([record.__dict__], _COMMIT_SCHEMA)
-            .coalesce(1)
+            table.select(self.key, self.count)
             .write.mode("errorifexists")
-            .json(f"{self.root}/_commits/{version:012d}-{token}")
+            .format("parquet")
+            .bucketBy(self.buckets, self.key)
+            .sortBy(self.key)
+            .option("path", data)
+            .saveAsTable(_table_name(data))
         )
-        done = dict(self._known[1]) if self._known is not None else {}
-        done[writer] = max(int(batch_id), done.get(writer, int(batch_id)))
-        self._known = (record, done)
+        commit = Commit(version, writer, int(batch_id), data, op, self.buckets)
+        self.log.record(commit)
         if last is not None and last.buckets:
             # Only the newest version needs a catalog entry; dropping an entry
             # over an external folder removes the name, never the files.
             self.spark.sql(f"DROP TABLE IF EXISTS {_table_name(last.data)}")
-        return record
+        return commit
 
     def seed(self, path: str, writer: str = "seed", batch_id: int = 0) -> Commit:
-        """Start the store from an existing Parquet table in place, without copying it."""
-        last = self.last_commit()
-        if last is not None:
+        """Record an existing Parquet table, in place, as the first version."""
+        if self.last_commit() is not None:
             raise ValueError(f"store {self.root} already has commits")
-        return self._commit(None, None, writer, batch_id, "seed", data=path)
+        commit = Commit(0, writer, int(batch_id), path, "seed", 0)
+        self.log.record(commit)
+        return commit
 
     def _apply(self, how: str, incoming: DataFrame, writer: str, batch_id: int) -> bool:
         last, done = self.state(writer)
@@ -264,38 +301,28 @@ def _table_name(data: str) -> str:
 class AppendTable:
     """A table that grows by one committed slice per ``(writer, batch_id)``.
 
-    Slices live in their own folders and are listed by the same kind of commit
-    log as ``CountStore``; a replayed batch id is skipped.
+    Slices live in their own folders and are listed by a commit log; a
+    replayed batch id is skipped.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-        self._log = CountStore(spark, root, "unused")
+        self.log = CommitLog(spark, self.root)
 
     def append(self, rows: DataFrame, writer: str, batch_id: int) -> bool:
-        last, done = self._log.state(writer)
+        last, done = self.log.state(writer)
         if done is not None and batch_id <= done:
             return False
-        self._log._commit(last, rows, writer, batch_id, "append", columns=rows.columns, bucketed=False)
+        version, data = self.log.new_folder(last)
+        rows.write.mode("errorifexists").parquet(data)
+        self.log.record(Commit(version, writer, int(batch_id), data, "append", 0))
         return True
 
     def read(self) -> DataFrame:
         """Every committed slice; each ``(writer, batch_id)`` counts once."""
-        try:
-            rows = (
-                self._log.commits()
-                .groupBy("writer", "batch_id")
-                .agg(F.min_by("data", "version").alias("data"))
-                .select("data")
-                .collect()
-            )
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                rows = []
-            else:
-                raise
-        if not rows:
+        paths = self.log.slices()
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[r["data"] for r in rows])
+        return self.spark.read.schema(self.schema).parquet(*paths)
