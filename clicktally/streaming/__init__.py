@@ -12,7 +12,7 @@ from clicktally.streaming.counts import (
     use_rocksdb_state,
     writer_id,
 )
-from clicktally.streaming.words import start_word_batches, start_word_totals
+from clicktally.streaming.words import start_console_preview, start_word_batches, start_word_totals
 
 __all__ = [
     "await_all",
@@ -21,6 +21,7 @@ __all__ = [
     "queue_event_ids",
     "replace_writer",
     "start_cell_archive",
+    "start_console_preview",
     "start_delta_counts",
     "start_ingest_counter",
     "start_log_pipeline",

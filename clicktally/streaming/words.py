@@ -80,3 +80,13 @@ def start_word_batches(
         .trigger(**(trigger or WORD_TRIGGER))
         .start()
     )
+
+
+def start_console_preview(
+    df: DataFrame, rows: int = 10, mode: str = "append", trigger: dict | None = None, checkpoint: str | None = None
+) -> StreamingQuery:
+    """Print the leading rows of every micro-batch of a stream, as the jobs log them."""
+    writer = df.writeStream.format("console").option("numRows", str(rows)).option("truncate", "false").outputMode(mode)
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or WORD_TRIGGER)).start()

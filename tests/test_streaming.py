@@ -183,3 +183,13 @@ def test_pipeline_feeds_one_table_with_the_matching_merge(spark):
     assert dict(spark_rows(topics.read())) == want_topics
     with pytest.raises(ValueError):
         start_log_pipeline(line_stream(spark, f"{run}/in"), topics, None, f"{run}/ckpt2", "sideways", NOW)
+
+
+def test_console_preview_runs_over_every_batch(spark):
+    from clicktally.streaming import start_console_preview
+
+    run = run_folder(spark, "console-test")
+    stage_batches(spark, f"{run}/in", BATCHES)
+    q = start_console_preview(line_stream(spark, f"{run}/in"), rows=3, trigger=NOW, checkpoint=f"{run}/ckpt")
+    await_all([q])
+    assert q.lastProgress is not None and q.exception() is None
