@@ -1,6 +1,6 @@
 """Word-count jobs over ``text_lines`` and ``documents``.
 
-The reference SQL below rebuilds each tokenizer with DuckDB's regular
+The DuckDB SQL below rebuilds each tokenizer with DuckDB's regular
 expressions (RE2), independently of the Java regular expressions Spark uses.
 """
 
