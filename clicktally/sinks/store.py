@@ -52,6 +52,13 @@ class Commit:
     buckets: int = 0
 
 
+def _cores(spark: SparkSession) -> int:
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:  # sessions without a SparkContext: fall back to the shuffle setting
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _missing(exc: Exception) -> bool:
     text = str(exc)
     return "PATH_NOT_FOUND" in text or "does not exist" in text
@@ -157,9 +164,9 @@ class CountStore:
         # A Parquet table that is the content until the first commit, read in place.
         self.base = base
         # Buckets of new versions: size them so one bucket of the table is a
-        # comfortable task (a few hundred MB); by default the session's
-        # shuffle partitions.
-        self.buckets = int(buckets or spark.conf.get("spark.sql.shuffle.partitions"))
+        # comfortable task (a few hundred MB); by default one per core of the
+        # cluster, so a merge keeps every core busy without tiny files.
+        self.buckets = int(buckets or _cores(spark))
         self.log = CommitLog(spark, self.root)
 
     # -- reading -----------------------------------------------------------

@@ -128,6 +128,24 @@ def use_rocksdb_state(spark) -> None:
         spark.conf.set(_STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
 
 
+def start_stateful(writer, spark, state_partitions: int | None) -> StreamingQuery:
+    """Start a stateful query, fixing its number of state partitions if asked.
+
+    The count is taken from the session when the query's checkpoint is
+    created and kept for the life of the checkpoint, so it is set only for the
+    start and the session's own setting is restored afterwards.
+    """
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(int(state_partitions)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def start_running_totals(
     lines: DataFrame,
     topics: CountStore | None,
@@ -136,12 +154,15 @@ def start_running_totals(
     trigger: dict | None = None,
     rocksdb: bool = True,
     on_batch: Callable[[str, int], None] | None = None,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Keep running topic and logtime totals and replace changed keys in each table.
 
     One update-mode query per table, each with its own checkpoint under
     ``checkpoint_root``; pass None to skip a table.  ``on_batch`` is called
     with ``("topics" | "periods", batch_id)`` after each table write.
+    ``state_partitions`` fixes how many partitions hold the totals (default:
+    the session's shuffle partitions when the checkpoint is created).
     """
     if rocksdb:
         use_rocksdb_state(lines.sparkSession)
@@ -154,13 +175,13 @@ def start_running_totals(
         if store is None:
             continue
         checkpoint = f"{checkpoint_root.rstrip('/')}/{sub}"
-        queries.append(
+        writer = (
             totals.writeStream.outputMode("update")
             .foreachBatch(replace_writer(store, writer_id(checkpoint), _bind(on_batch, sub)))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or TOTALS_TRIGGER))
-            .start()
         )
+        queries.append(start_stateful(writer, lines.sparkSession, state_partitions))
     return queries
 
 
@@ -187,6 +208,7 @@ def start_log_pipeline(
     checkpoint: str,
     mode: str = "deltas",
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Feed both count tables from one stream of click lines until stopped.
 
@@ -197,5 +219,5 @@ def start_log_pipeline(
     if mode == "deltas":
         return [start_delta_counts(lines, topics, periods, checkpoint, trigger)]
     if mode == "totals":
-        return start_running_totals(lines, topics, periods, checkpoint, trigger)
+        return start_running_totals(lines, topics, periods, checkpoint, trigger, state_partitions=state_partitions)
     raise ValueError("mode must be 'deltas' or 'totals'")

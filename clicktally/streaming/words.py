@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clicktally.functions.tokens import split_space
 from clicktally.sinks.store import AppendTable, CountStore
-from clicktally.streaming.counts import drain, use_rocksdb_state, writer_id
+from clicktally.streaming.counts import drain, start_stateful, use_rocksdb_state, writer_id
 
 WORD_TRIGGER = {"processingTime": "1 second"}
 
@@ -48,18 +48,19 @@ def start_word_totals(
     trigger: dict | None = None,
     show: int = 20,
     rocksdb: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Running ``(value, count)`` totals of space-split tokens, whole table every trigger."""
     if rocksdb:
         use_rocksdb_state(lines.sparkSession)
     totals = space_tokens(lines).groupBy("value").count()
-    return (
+    writer = (
         totals.writeStream.outputMode("complete")
         .foreachBatch(totals_writer(store, writer_id(checkpoint), show))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or WORD_TRIGGER))
-        .start()
     )
+    return start_stateful(writer, lines.sparkSession, state_partitions)
 
 
 def batch_counts_writer(table: AppendTable, writer: str) -> Callable[[DataFrame, int], None]:
