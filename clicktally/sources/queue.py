@@ -10,7 +10,6 @@ jobs are exercised without a broker.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clicktally.functions.encoding import decode_utf8
 
