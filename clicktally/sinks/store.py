@@ -274,16 +274,18 @@ class CountStore:
 
 
 def _incoming(delta: DataFrame, key: str, count: str, partitions: int) -> DataFrame:
-    """Incoming counts summed per key, hash-partitioned by key into ``partitions``.
+    """Incoming counts summed per key, then hash-partitioned by key into ``partitions``.
 
-    That is the layout of a store bucketed into as many buckets, so the join
-    with the stored side needs no further shuffle.
+    Summing first lets each task combine its rows before anything moves, so
+    a key holding a large share of raw rows still leaves each task as one row.
+    The result has the layout of a store bucketed into ``partitions`` buckets,
+    so the join with the stored side needs no further shuffle.
     """
     return (
         delta.select(key, F.col(count).cast("bigint").alias(count))
-        .repartition(partitions, key)
         .groupBy(key)
         .agg(F.sum(count).alias("_new"))
+        .repartition(partitions, key)
     )
 
 

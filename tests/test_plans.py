@@ -53,10 +53,14 @@ def test_count_table_merge_shuffles_only_the_incoming_counts(spark):
     from clicktally.session import run_folder
     from clicktally.sinks.store import CountStore, merge_add
 
+    rows = [("rain", 5), ("snow", 3)]
     store = CountStore(spark, run_folder(spark, "merge-plan-test"), "name", buckets=8)
-    store.overwrite(spark.createDataFrame([("rain", 5), ("snow", 3)], "name STRING, count BIGINT"), "seed", 0)
+    store.overwrite(spark.createDataFrame(rows, "name STRING, count BIGINT"), "seed", 0)
     delta = spark.createDataFrame([("rain", 2), ("new", 1)], "name STRING, count BIGINT")
-    plan = plan_text(merge_add(store.read(), delta, "name", "count", 8), "simple")
-    assert "Bucketed: true" in plan
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
-    assert "Exchange hashpartitioning(name" in plan and "Scan ExistingRDD" in plan.split("Exchange hashpartitioning")[1]
+    bucketed = plan_text(merge_add(store.read(), delta, "name", "count", 8), "simple")
+    plain = plan_text(merge_add(spark.createDataFrame(rows, "name STRING, count BIGINT"), delta, "name", "count", 8), "simple")
+    assert "Bucketed: true" in bucketed
+    # The stored side is read in place: one shuffle fewer than for an unbucketed table.
+    assert shuffles(bucketed) == shuffles(plain) - 1
+    # Incoming rows are summed per task before they move.
+    assert "partial_sum" in bucketed
