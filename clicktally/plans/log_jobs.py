@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktally.functions.fields import LOG_COLUMNS, field_count
 from clicktally.operators import counts as count_ops
 from clicktally.operators import parse as parse_ops
 from clicktally.operators import quality, sketches
@@ -274,9 +273,3 @@ def preview_parsed_log(spark: SparkSession, data_dir: str, n: int = 20) -> DataF
         )
         out = rows if out is None else out.unionByName(rows)
     return out.select("frame", "position", "row")
-
-
-def valid_line_filter(value: str = "value"):
-    """The validity predicate of the counting jobs, for callers composing their own plans."""
-    return field_count(value) == len(LOG_COLUMNS)
-

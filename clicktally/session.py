@@ -18,8 +18,10 @@ from pyspark.sql import SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "clicktally", shuffle_partitions: int = 8, **conf):
-    """A session with the settings the jobs are tuned for (AQE on, UI off)."""
+def build_session(
+    master: str = "local[*]", app_name: str = "clicktally", shuffle_partitions: int = 8, conf: dict | None = None
+) -> SparkSession:
+    """A session with the settings the jobs are tuned for (AQE on, UI off); ``conf`` adds settings."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -30,8 +32,8 @@ def build_session(master: str = "local[*]", app_name: str = "clicktally", shuffl
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
     )
-    for key, value in conf.items():
-        builder = builder.config(key.replace("__", "."), value)
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, str(value))
     return builder.getOrCreate()
 
 
