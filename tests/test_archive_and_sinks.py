@@ -128,3 +128,18 @@ def test_batch_load_reads_text_files(spark, sf_mid):
     ).option("lineSep", "\n").text(path)
     got = spark_rows(count_table_jobs.batch_log_files_to_count_tables(spark, path, sf_mid))
     assert_same_rows(got, duck_rows(sf_mid, count_table_jobs.BATCH_LOG_TO_COUNT_TABLES_SQL))
+
+
+def test_preview_shows_leading_rows_of_log_and_counts(spark, sf_small):
+    import json
+
+    rows = log_jobs.preview_parsed_log(spark, sf_small, n=5).collect()
+    frames = {}
+    for r in rows:
+        frames.setdefault(r["frame"], []).append(json.loads(r["row"]))
+    assert set(frames) == {"parsed_log", "topic_counts", "period_counts"}
+    first_ids = [r["line_id"] for r in log_jobs.parse_log_strict(spark, sf_small).orderBy("line_id").limit(5).collect()]
+    assert sorted(x["line_id"] for x in frames["parsed_log"]) == first_ids
+    top = [tuple(r) for r in log_jobs.entry_top_topics(spark, sf_small).limit(5).collect()]
+    assert sorted((x["name"], x["count"]) for x in frames["topic_counts"]) == sorted(top)
+    assert len(frames["period_counts"]) == 5
