@@ -9,6 +9,8 @@ new versions next to it, under the run's own folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,18 +43,21 @@ def load_log_counts(
 ) -> bool:
     """Count one load of parsed click records and add it into both tables.
 
-    Both counts come from one scan and one shuffle, and are written once to
-    ``stage_dir`` so that the two merges (and a retry of either) read the same
-    fixed numbers instead of the log again.  Returns False when both tables
-    already hold this writer's ``batch_id``.
+    Both counts come from one scan and one shuffle, and are written once under
+    ``stage_dir`` (a new sub-folder per attempt) so that the two merges read
+    the same fixed numbers instead of the log again.  A load that died
+    between the two merges can simply be run again: the table that already
+    holds the batch skips it.  Returns False when both tables already hold
+    this writer's ``batch_id``.
     """
     spark = log.sparkSession
     done_t = topics.state(writer)[1]
     done_p = periods.state(writer)[1]
     if done_t is not None and done_p is not None and batch_id <= min(done_t, done_p):
         return False
-    count_ops.topic_and_period_counts(log).write.mode("errorifexists").parquet(stage_dir)
-    staged = spark.read.parquet(stage_dir)
+    attempt = f"{stage_dir.rstrip('/')}/{uuid.uuid4().hex[:12]}"
+    count_ops.topic_and_period_counts(log).write.mode("errorifexists").parquet(attempt)
+    staged = spark.read.parquet(attempt)
     topic_delta = staged.where(F.col("kind") == "topic").select(F.col("key").alias(TOPIC_KEY), "count")
     period_delta = staged.where(F.col("kind") == "period").select(F.col("key").alias(PERIOD_KEY), "count")
     if show:

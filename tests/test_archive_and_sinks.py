@@ -143,3 +143,27 @@ def test_preview_shows_leading_rows_of_log_and_counts(spark, sf_small):
     top = [tuple(r) for r in log_jobs.entry_top_topics(spark, sf_small).limit(5).collect()]
     assert sorted((x["name"], x["count"]) for x in frames["topic_counts"]) == sorted(top)
     assert len(frames["period_counts"]) == 5
+
+
+def test_load_that_died_between_tables_can_run_again(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    run = run_folder(spark, "half-load-test")
+    topics = count_table_jobs.seeded_store(spark, run, sf_small, "newscount", "name")
+    periods = count_table_jobs.seeded_store(spark, run, sf_small, "periodcount", "logtime")
+    log = parse_log(spark.read.parquet(f"{sf_small}/log_lines.parquet"), keep=[])
+    # The first attempt adds the topics, then the period merge fails (made-up failure).
+    topics.add(count_table_jobs.count_ops.topic_counts(log), "load", 3)
+    broken = count_table_jobs.count_ops.period_counts(log).select(
+        "logtime", F.raise_error(F.lit("made-up failure")).cast("bigint").alias("count")
+    )
+    with pytest.raises(Exception, match="made-up failure"):
+        periods.add(broken, "load", 3)
+    assert count_table_jobs.load_log_counts(log, topics, periods, "load", 3, f"{run}/stage", show=False)
+    assert count_table_jobs.load_log_counts(log, topics, periods, "load", 3, f"{run}/stage", show=False) is False
+    stored = spark.read.parquet(f"{sf_small}/newscount.parquet")
+    want = dict(spark_rows(stored.unionByName(count_table_jobs.count_ops.topic_counts(log)).groupBy("name").agg(F.sum("count"))))
+    assert dict(spark_rows(topics.read())) == want
+    stored_p = spark.read.parquet(f"{sf_small}/periodcount.parquet")
+    want_p = dict(spark_rows(stored_p.unionByName(count_table_jobs.count_ops.period_counts(log)).groupBy("logtime").agg(F.sum("count"))))
+    assert dict(spark_rows(periods.read())) == want_p
