@@ -89,6 +89,8 @@ def words_by_frequency(counts: DataFrame) -> DataFrame:
         .checkpoint(eager=True)
     )
     sizes = ordered.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
+    # One row per partition, so this window over all rows is as small as the
+    # partition count, and so is the broadcast below.
     offsets = sizes.select(
         "part",
         (F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))).alias("before"),
