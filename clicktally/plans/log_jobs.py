@@ -34,10 +34,12 @@ CLEAN_TOPIC_EXPR = "replace(replace(keywords, '[', ''), ']', '')"
 
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``log_lines`` table: one row per physical line of the rolled click-log files."""
     return read_table(spark, data_dir, "log_lines")
 
 
 def parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six-field click records ``(line_id, logtime, uid, keywords, resultno, clickno, url)``."""
     return parse_ops.parse_log(log_lines(spark, data_dir), keep=["line_id"])
 
 

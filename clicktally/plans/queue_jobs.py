@@ -12,6 +12,7 @@ from clicktally.sources.queue import decode_messages
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored message-queue records ``(key, value, topic, partition, offset, timestamp, ...)``."""
     return read_table(spark, data_dir, "log_messages")
 
 

@@ -34,6 +34,7 @@ def _count_sql(expr: str, table: str = "text_lines") -> str:
 
 
 def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``text_lines`` table: one row per line of the plain-text files."""
     return read_table(spark, data_dir, "text_lines")
 
 
@@ -45,14 +46,17 @@ SPLIT_NONEMPTY_TOKENS_SQL = f"SELECT line_id, {NONEMPTY_TOKENS_SQL_EXPR} AS toke
 
 
 def split_whitespace_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line with its tokens split at runs of whitespace (legacy empty-token rules)."""
     return word_ops.tokens(text_lines(spark, data_dir), "whitespace")
 
 
 def split_space_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line with its tokens split at each single space, as the socket word counts do."""
     return word_ops.tokens(text_lines(spark, data_dir), "space")
 
 
 def split_nonempty_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line with its non-empty tokens split at space, tab, LF, CR and FF."""
     return word_ops.tokens(text_lines(spark, data_dir), "nonempty")
 
 
@@ -72,14 +76,17 @@ WORD_COUNT_SPACE_SQL = _count_sql(SPACE_TOKENS_SQL_EXPR)
 
 
 def word_count_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word frequencies with whitespace-run splitting; the empty token counts as a word."""
     return word_ops.word_count(text_lines(spark, data_dir), "whitespace")
 
 
 def word_count_nonempty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word frequencies of non-empty tokens; the partial counts combine before the shuffle."""
     return word_ops.word_count(text_lines(spark, data_dir), "nonempty")
 
 
 def word_count_space(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word frequencies with single-space splitting over the whole text, in batch."""
     return word_ops.word_count(text_lines(spark, data_dir), "space")
 
 
