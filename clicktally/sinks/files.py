@@ -35,18 +35,23 @@ def write_tab_text(counts: DataFrame, path: str, word: str = "word", count: str
     tab_lines(ordered, word, count).write.mode("errorifexists").text(path)
 
 
-def write_cells(cells: DataFrame, path: str) -> None:
+def write_cells(cells: DataFrame, path: str, order: str = "global") -> None:
     """Write archive cells ordered by row key, then qualifier.
 
-    Range partitioning on the unique row key spreads even a very active user
-    over many files; each file is sorted.
+    ``order="global"``: range partitioning on the unique row key, so part
+    files taken in name order hold ascending key ranges and even a very
+    active user is spread over many files.  Spark samples the input to find
+    the ranges, which runs the upstream scan once more.  ``order="file"``:
+    hash partitioning on the row key, each file sorted on its own, with no
+    sampling pass -- for archives read by key lookups or whole-table scans.
     """
-    (
-        cells.repartitionByRange("row_key")
-        .sortWithinPartitions("row_key", "qualifier")
-        .write.mode("errorifexists")
-        .parquet(path)
-    )
+    if order == "global":
+        spread = cells.repartitionByRange("row_key")
+    elif order == "file":
+        spread = cells.repartition("row_key")
+    else:
+        raise ValueError("order must be 'global' or 'file'")
+    spread.sortWithinPartitions("row_key", "qualifier").write.mode("errorifexists").parquet(path)
 
 
 def write_json(df: DataFrame, path: str) -> None:

@@ -167,3 +167,19 @@ def test_load_that_died_between_tables_can_run_again(spark, sf_small):
     stored_p = spark.read.parquet(f"{sf_small}/periodcount.parquet")
     want_p = dict(spark_rows(stored_p.unionByName(count_table_jobs.count_ops.period_counts(log)).groupBy("logtime").agg(F.sum("count"))))
     assert dict(spark_rows(periods.read())) == want_p
+
+
+def test_file_ordered_archive_sorts_each_file_without_sampling(spark, sf_small):
+    from clicktally.sinks.files import write_cells
+
+    cells = event_cells(spark.read.parquet(f"{sf_small}/log_lines.parquet"))
+    path = f"{run_folder(spark, 'file-order-test')}/cells"
+    write_cells(cells, path, order="file")
+    total = 0
+    for p in sorted(glob.glob(path + "/part-*")):
+        keys = [r["row_key"] for r in spark.read.parquet(p).collect()]
+        total += len(keys)
+        assert keys == sorted(keys, key=lambda k: k.encode("utf-8"))
+    assert total == cells.count()
+    with pytest.raises(ValueError):
+        write_cells(cells, path + "-x", order="sideways")
