@@ -28,16 +28,18 @@ def archive_log(
     columns: str | Sequence[str] = LOG_COLUMNS,
     family: str = "log",
     counter_column: str = "iCol",
+    order: str = "global",
 ) -> tuple[str, str]:
     """Write the cells of every valid event and the ingest counter row under ``folder``.
 
-    Cells go to ``<folder>/cells`` ordered by row key, the counter to
-    ``<folder>/counter``; both folders are new.  Fewer than two configured
-    columns is rejected before anything is read.
+    Cells go to ``<folder>/cells`` ordered by row key (``order`` as in
+    ``write_cells``), the counter to ``<folder>/counter``; both folders are
+    new.  Fewer than two configured columns is rejected before anything is
+    read.
     """
     cells = cell_ops.event_cells(lines, columns, family)
     cells_path, counter_path = f"{folder}/cells", f"{folder}/counter"
-    write_cells(cells, cells_path)
+    write_cells(cells, cells_path, order)
     cell_ops.ingest_count(lines, family, column=counter_column).write.mode("errorifexists").parquet(counter_path)
     return cells_path, counter_path
 
