@@ -28,6 +28,7 @@ from clicktally.operators.parse import (
 from clicktally.operators.quality import (
     consistency_report,
     field_count_histogram,
+    file_quality,
     invalid_messages,
     quarantine,
     repeated_lines,
@@ -38,6 +39,7 @@ from clicktally.operators.words import (
     top_words,
     top_words_sql,
     word_count,
+    word_count_nonempty,
     word_pairs,
     words_by_frequency,
 )
@@ -53,6 +55,7 @@ __all__ = [
     "event_row_keys",
     "exposure_total",
     "field_count_histogram",
+    "file_quality",
     "filter_range",
     "heavy_hitters",
     "ingest_count",
@@ -78,6 +81,7 @@ __all__ = [
     "topic_and_period_counts",
     "topic_counts",
     "word_count",
+    "word_count_nonempty",
     "word_pairs",
     "words_by_frequency",
 ]

@@ -53,6 +53,11 @@ def word_count(lines: DataFrame, how: str = "whitespace", value: str = "value")
     return lines.select(F.explode(tokenizer(how)(value)).alias("word")).groupBy("word").count()
 
 
+def word_count_nonempty(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Frequencies of non-empty tokens split at space, tab, LF, CR and FF."""
+    return word_count(lines, "nonempty", value)
+
+
 def top_words(counts: DataFrame, k: int) -> DataFrame:
     """The ``k`` most frequent words, ties by word; rows in rank order."""
     return counts.orderBy(F.desc("count"), F.asc("word")).limit(k)

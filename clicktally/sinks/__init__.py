@@ -9,17 +9,29 @@ from clicktally.sinks.files import (
     write_pair_text,
     write_tab_text,
 )
-from clicktally.sinks.store import AppendTable, Commit, CountStore, merge_add, merge_replace
+from clicktally.sinks.store import (
+    AppendTable,
+    Commit,
+    CommitLog,
+    CountStore,
+    merge_add,
+    merge_replace,
+    upsert_add,
+    upsert_replace,
+)
 
 __all__ = [
     "AppendTable",
     "Commit",
+    "CommitLog",
     "CountStore",
     "merge_add",
     "merge_replace",
     "pair_lines",
     "preview",
     "tab_lines",
+    "upsert_add",
+    "upsert_replace",
     "write_cells",
     "write_json",
     "write_pair_text",

@@ -335,3 +335,13 @@ class AppendTable:
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
+
+
+def upsert_add(target: CountStore, delta: DataFrame, writer: str, batch_id: int) -> bool:
+    """Add one load's counts into a count table: known keys grow, new keys are inserted, others stay."""
+    return target.add(delta, writer, batch_id)
+
+
+def upsert_replace(target: CountStore, totals: DataFrame, writer: str, batch_id: int) -> bool:
+    """Overwrite a count table's known keys with new totals, insert new keys, keep the others."""
+    return target.replace(totals, writer, batch_id)

@@ -9,6 +9,10 @@ from clicktally.streaming.counts import (
     start_delta_counts,
     start_log_pipeline,
     start_running_totals,
+    stream_period_deltas,
+    stream_period_totals,
+    stream_topic_deltas,
+    stream_topic_totals,
     use_rocksdb_state,
     writer_id,
 )
@@ -28,6 +32,10 @@ __all__ = [
     "start_running_totals",
     "start_word_batches",
     "start_word_totals",
+    "stream_period_deltas",
+    "stream_period_totals",
+    "stream_topic_deltas",
+    "stream_topic_totals",
     "use_rocksdb_state",
     "writer_id",
 ]

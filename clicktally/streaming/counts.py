@@ -221,3 +221,27 @@ def start_log_pipeline(
     if mode == "totals":
         return start_running_totals(lines, topics, periods, checkpoint, trigger, state_partitions=state_partitions)
     raise ValueError("mode must be 'deltas' or 'totals'")
+
+
+def stream_topic_deltas(lines: DataFrame, target: CountStore, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Add each micro-batch's topic counts into the topic table."""
+    return start_delta_counts(lines, target, None, checkpoint, trigger)
+
+
+def stream_period_deltas(lines: DataFrame, target: CountStore, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Add each micro-batch's logtime counts into the period table."""
+    return start_delta_counts(lines, None, target, checkpoint, trigger)
+
+
+def stream_topic_totals(
+    lines: DataFrame, target: CountStore, checkpoint_root: str, trigger: dict | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Keep running topic totals and replace the changed topics in the topic table."""
+    return start_running_totals(lines, target, None, checkpoint_root, trigger, state_partitions=state_partitions)[0]
+
+
+def stream_period_totals(
+    lines: DataFrame, target: CountStore, checkpoint_root: str, trigger: dict | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Keep running logtime totals and replace the changed logtimes in the period table."""
+    return start_running_totals(lines, None, target, checkpoint_root, trigger, state_partitions=state_partitions)[0]

@@ -193,3 +193,22 @@ def test_console_preview_runs_over_every_batch(spark):
     q = start_console_preview(line_stream(spark, f"{run}/in"), rows=3, trigger=NOW, checkpoint=f"{run}/ckpt")
     await_all([q])
     assert q.lastProgress is not None and q.exception() is None
+
+
+def test_single_table_streams(spark):
+    from clicktally.sinks.store import upsert_add
+    from clicktally.streaming import stream_period_deltas, stream_period_totals
+
+    run = run_folder(spark, "single-table-test")
+    stage_batches(spark, f"{run}/in", BATCHES)
+    deltas = CountStore(spark, f"{run}/deltas", "logtime")
+    upsert_add(deltas, spark.createDataFrame([("00:00:01", 10)], "logtime STRING, count BIGINT"), "seed", 0)
+    totals = CountStore(spark, f"{run}/totals", "logtime")
+    totals.overwrite(spark.createDataFrame([("00:00:01", 10), ("23:59:59", 1)], "logtime STRING, count BIGINT"), "seed", 0)
+    await_all([
+        stream_period_deltas(line_stream(spark, f"{run}/in"), deltas, f"{run}/ckpt-d", NOW),
+        stream_period_totals(line_stream(spark, f"{run}/in"), totals, f"{run}/ckpt-t", NOW, state_partitions=2),
+    ])
+    _, want = batch_result(spark)
+    assert dict(spark_rows(deltas.read())) == {**want, "00:00:01": want["00:00:01"] + 10}
+    assert dict(spark_rows(totals.read())) == {**want, "23:59:59": 1}
