@@ -85,3 +85,21 @@ def test_append_table_skips_replayed_batches(spark):
     assert not t.append(rows, "w", 0)
     assert t.append(rows.selectExpr("1 AS batch_id", "word", "count"), "w", 1)
     assert sorted(spark_rows(t.read())) == [(0, "a", 2), (1, "a", 2)]
+
+
+def test_a_new_store_object_reads_what_another_committed(spark, store):
+    store.add(table(spark, [("rain", 2)]), "load", 1)
+    store.replace(table(spark, [("snow", 9)]), "load", 2)
+    again = CountStore(spark, store.root, "name")
+    assert as_dict(again) == as_dict(store) == {"rain": 7, "snow": 9, "Rain": -2, "": 0}
+    assert again.state("load")[1] == 2
+    assert not again.add(table(spark, [("rain", 100)]), "load", 2)
+
+
+def test_jobs_write_under_the_configured_shared_folder(spark):
+    from clicktally.session import shared_root
+
+    root = shared_root(spark)
+    assert root == spark.sparkContext.getConf().get("spark.checkpoint.dir").rstrip("/")
+    assert run_folder(spark, "x").startswith(f"{root}/clicktally/x-")
+    assert run_folder(spark, "x") != run_folder(spark, "x")
