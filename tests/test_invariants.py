@@ -49,3 +49,27 @@ def test_accumulated_deltas_equal_one_batch_for_any_split(spark, sf_small, cuts)
     assert dict(spark_rows(store.read())) == want_add
     want_totals = {**dict(spark_rows(stored)), **dict(spark_rows(whole))}
     assert dict(spark_rows(totals.read())) == want_totals
+
+
+KEYS = st.sampled_from(["", "rain", "Rain", "it's new", "天气", " rain", "a[b]"])
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    st.dictionaries(KEYS, st.integers(min_value=-(2**31), max_value=2**31)),
+    st.lists(st.tuples(KEYS, st.integers(min_value=0, max_value=10**6)), max_size=12),
+)
+def test_merges_match_a_plain_model(spark, stored, incoming):
+    from clicktally.sinks.store import merge_add, merge_replace
+
+    schema = "name STRING, count BIGINT"
+    old = spark.createDataFrame(list(stored.items()), schema)
+    new = spark.createDataFrame(incoming, schema)
+    summed = {}
+    for k, c in incoming:
+        summed[k] = summed.get(k, 0) + c
+    want_add = dict(stored)
+    for k, c in summed.items():
+        want_add[k] = want_add.get(k, 0) + c
+    assert dict(spark_rows(merge_add(old, new, "name", "count", 4))) == want_add
+    assert dict(spark_rows(merge_replace(old, new, "name", "count", 4))) == {**stored, **summed}
