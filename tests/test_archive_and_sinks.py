@@ -183,3 +183,19 @@ def test_file_ordered_archive_sorts_each_file_without_sampling(spark, sf_small):
     assert total == cells.count()
     with pytest.raises(ValueError):
         write_cells(cells, path + "-x", order="sideways")
+
+
+def test_dashboard_payload_is_served_as_one_json_object(spark, sf_small):
+    import json
+
+    from clicktally.operators.counts import dashboard_snapshot, payload_json
+
+    payload = dashboard_snapshot(
+        spark.read.parquet(f"{sf_small}/newscount.parquet"), spark.read.parquet(f"{sf_small}/periodcount.parquet")
+    )
+    objects = [json.loads(r["json"]) for r in payload_json(payload).collect()]
+    assert len(objects) == 1
+    obj = objects[0]
+    assert list(obj) == ["name", "newscount", "newssum", "logtime", "periodcount"]
+    assert len(obj["name"]) == len(obj["newscount"]) == 10 and len(obj["logtime"]) == len(obj["periodcount"]) == 10
+    assert obj["newscount"] == sorted(obj["newscount"], reverse=True)
