@@ -40,6 +40,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _COMMIT_SCHEMA = "version BIGINT, writer STRING, batch_id BIGINT, data STRING, op STRING, buckets INT"
+_SNAPSHOT_SCHEMA = (
+    "snapshot BIGINT, writer STRING, done BIGINT, version BIGINT, top_writer STRING, "
+    "batch_id BIGINT, data STRING, op STRING, buckets INT"
+)
+
 
 
 @dataclass(frozen=True)
@@ -67,37 +72,91 @@ def _missing(exc: Exception) -> bool:
 class CommitLog:
     """The commit records under ``<root>/_commits``.
 
+    Records live in range folders of ``snapshot_every`` versions, and every
+    ``snapshot_every``-th commit also writes a snapshot of the log's state
+    (one row per writer) under ``<root>/_snapshots``.  Opening a log reads the
+    newest snapshot and then only the range folders from its version on, so
+    the cost of opening does not grow with the age of a table.
+
     The log is read once per object; as the only writer, the object then
     keeps what it knows current: the highest commit and each writer's last
     batch id.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, snapshot_every: int = 256):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.snapshot_every = int(snapshot_every)
         self._known: tuple[Commit | None, dict[str, int]] | None = None
 
-    def records(self) -> DataFrame:
-        """One row per committed version."""
+    def _range(self, version: int) -> str:
+        return f"{self.root}/_commits/{version // self.snapshot_every:09d}"
+
+    def records(self, path: str | None = None) -> DataFrame:
+        """One row per committed version (all of them, or those under ``path``)."""
         return (
             self.spark.read.schema(_COMMIT_SCHEMA)
             .option("recursiveFileLookup", "true")
-            .json(f"{self.root}/_commits")
+            .json(path or f"{self.root}/_commits")
         )
 
-    def _read(self) -> tuple[Commit | None, dict[str, int]]:
+    @staticmethod
+    def _summary(records: DataFrame) -> list:
         top = F.max_by(F.struct("version", "writer", "batch_id", "data", "op", "buckets"), F.struct("version", "data"))
+        return records.groupBy("writer").agg(top.alias("top"), F.max("batch_id").alias("done")).collect()
+
+    @staticmethod
+    def _fold(state: tuple[Commit | None, dict[str, int]], rows: list) -> tuple[Commit | None, dict[str, int]]:
+        commit, done = state[0], dict(state[1])
+        for r in rows:
+            t = r["top"]
+            if commit is None or (t["version"], t["data"]) > (commit.version, commit.data):
+                commit = Commit(t["version"], t["writer"], t["batch_id"], t["data"], t["op"], t["buckets"] or 0)
+            done[r["writer"]] = max(r["done"], done.get(r["writer"], r["done"]))
+        return commit, done
+
+    def _snapshot(self) -> tuple[int, Commit, dict[str, int]] | None:
         try:
-            rows = self.records().groupBy("writer").agg(top.alias("top"), F.max("batch_id").alias("done")).collect()
+            snapshots = (
+                self.spark.read.schema(_SNAPSHOT_SCHEMA)
+                .option("recursiveFileLookup", "true")
+                .json(f"{self.root}/_snapshots")
+            )
+            newest = snapshots.agg(F.max("snapshot")).first()[0]
         except Exception as exc:
             if _missing(exc):
-                return None, {}
+                return None
             raise
-        if not rows:
-            return None, {}
-        t = max((r["top"] for r in rows), key=lambda c: (c["version"], c["data"]))
-        commit = Commit(t["version"], t["writer"], t["batch_id"], t["data"], t["op"], t["buckets"] or 0)
-        return commit, {r["writer"]: r["done"] for r in rows}
+        if newest is None:
+            return None
+        rows = snapshots.where(F.col("snapshot") == newest).collect()
+        r = rows[0]
+        commit = Commit(r["version"], r["top_writer"], r["batch_id"], r["data"], r["op"], r["buckets"] or 0)
+        return r["snapshot"], commit, {x["writer"]: x["done"] for x in rows}
+
+    def _read(self) -> tuple[Commit | None, dict[str, int]]:
+        snap = self._snapshot()
+        if snap is None:
+            try:
+                return self._fold((None, {}), self._summary(self.records()))
+            except Exception as exc:
+                if _missing(exc):
+                    return None, {}
+                raise
+        version, commit, done = snap
+        state: tuple[Commit | None, dict[str, int]] = (commit, done)
+        # Versions are consecutive, so the range folders after the snapshot's
+        # run without gaps; the first missing one ends the log.
+        part = version // self.snapshot_every
+        while True:
+            try:
+                rows = self._summary(self.records(self._range(part * self.snapshot_every)).where(F.col("version") > version))
+            except Exception as exc:
+                if _missing(exc):
+                    return state
+                raise
+            state = self._fold(state, rows)
+            part += 1
 
     def refresh(self) -> None:
         """Forget what is known, so the next call reads the log again."""
@@ -117,16 +176,43 @@ class CommitLog:
 
     def record(self, commit: Commit) -> None:
         """Write the commit record; from then on the version is visible."""
+        if self._known is None:
+            self._known = self._read()
         name = f"{commit.version:012d}-{uuid.uuid4().hex[:12]}"
         (
             self.spark.createDataFrame([asdict(commit)], _COMMIT_SCHEMA)
             .coalesce(1)
             .write.mode("errorifexists")
-            .json(f"{self.root}/_commits/{name}")
+            .json(f"{self._range(commit.version)}/{name}")
         )
-        done = dict(self._known[1]) if self._known is not None else {}
+        done = dict(self._known[1])
         done[commit.writer] = max(commit.batch_id, done.get(commit.writer, commit.batch_id))
         self._known = (commit, done)
+        if commit.version > 0 and commit.version % self.snapshot_every == 0:
+            self._write_snapshot(commit, done)
+
+    def _write_snapshot(self, commit: Commit, done: dict[str, int]) -> None:
+        rows = [
+            {
+                "snapshot": commit.version,
+                "writer": writer,
+                "done": batch,
+                "version": commit.version,
+                "top_writer": commit.writer,
+                "batch_id": commit.batch_id,
+                "data": commit.data,
+                "op": commit.op,
+                "buckets": commit.buckets,
+            }
+            for writer, batch in done.items()
+        ]
+        name = f"{commit.version:012d}-{uuid.uuid4().hex[:12]}"
+        (
+            self.spark.createDataFrame(rows, _SNAPSHOT_SCHEMA)
+            .coalesce(1)
+            .write.mode("errorifexists")
+            .json(f"{self.root}/_snapshots/{name}")
+        )
 
     def slices(self) -> list[str]:
         """Data folders of every committed ``(writer, batch_id)``, the first commit of each."""

@@ -103,3 +103,22 @@ def test_jobs_write_under_the_configured_shared_folder(spark):
     assert root == spark.sparkContext.getConf().get("spark.checkpoint.dir").rstrip("/")
     assert run_folder(spark, "x").startswith(f"{root}/clicktally/x-")
     assert run_folder(spark, "x") != run_folder(spark, "x")
+
+
+def test_reopening_reads_the_newest_snapshot_and_later_records(spark):
+    from clicktally.sinks.store import CommitLog
+
+    root = run_folder(spark, "snapshot-test")
+    s = CountStore(spark, root, "name", buckets=2)
+    s.log = CommitLog(spark, root, snapshot_every=2)
+    for batch in range(7):
+        s.add(table(spark, [("rain", 1), (f"k{batch}", batch)]), "load", batch)
+    s.add(table(spark, [("snow", 5)]), "other", 0)
+    reopened = CountStore(spark, root, "name", buckets=2)
+    reopened.log = CommitLog(spark, root, snapshot_every=2)
+    assert reopened.state("load") == s.state("load") and reopened.state("other")[1] == 0
+    assert reopened.last_commit().version == 7
+    assert as_dict(reopened) == {"rain": 7, "snow": 5, **{f"k{b}": b for b in range(7)}}
+    assert reopened.log._snapshot()[0] == 6
+    everything = CommitLog(spark, root, snapshot_every=2)
+    assert everything.records().count() == 8
