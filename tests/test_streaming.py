@@ -212,3 +212,14 @@ def test_single_table_streams(spark):
     _, want = batch_result(spark)
     assert dict(spark_rows(deltas.read())) == {**want, "00:00:01": want["00:00:01"] + 10}
     assert dict(spark_rows(totals.read())) == {**want, "23:59:59": 1}
+
+
+def test_pipeline_in_totals_mode_replaces(spark):
+    from clicktally.streaming import start_log_pipeline
+
+    run = run_folder(spark, "pipeline-totals-test")
+    stage_batches(spark, f"{run}/in", BATCHES)
+    topics, _ = new_stores(spark, run)
+    await_all(start_log_pipeline(line_stream(spark, f"{run}/in"), topics, None, f"{run}/ckpt", "totals", NOW, state_partitions=2))
+    log = parse_log(spark.createDataFrame([(v,) for v in LINES], "value STRING"), keep=[])
+    assert dict(spark_rows(topics.read())) == {"snow": 3, **dict(spark_rows(count_ops.topic_counts(log)))}
