@@ -38,7 +38,8 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def assign_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add to every document its size in bytes, its shard and its slot there."""
-    return sharded(docs).select("doc.*", "size", "shard", "slot")
+    new = ("size", "shard", "slot")
+    return sharded(docs).select(*(f"doc.{c}" for c in docs.columns if c.lower() not in new), *new)
 
 
 STAGES = [
