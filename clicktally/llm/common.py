@@ -54,13 +54,18 @@ def pieces(text: str) -> Iterator[str]:
     yield text[start:]
 
 
-def token_hashes(text: str | None, token: re.Pattern[bytes]) -> np.ndarray:
-    """A 32-bit hash for each match of ``token`` in the UTF-8 bytes of the text."""
+def token_hashes(text: str | None, token: re.Pattern[bytes], stems: tuple[int, ...] = ()) -> np.ndarray:
+    """A 32-bit hash for each match of ``token`` in the UTF-8 bytes of the text.
+
+    With ``stems``, further rows of the array hash only that many leading bytes of each token.
+    """
     parts = []
     for piece in pieces(text or ""):
         found = token.findall(piece.encode("utf-8", "replace"))
-        parts.append(np.fromiter(map(zlib.crc32, found), dtype=np.uint32, count=len(found)))
-    return parts[0] if len(parts) == 1 else np.concatenate(parts)
+        rows = [found, *([word[:size] for word in found] for size in stems)]
+        parts.append([np.fromiter(map(zlib.crc32, row), dtype=np.uint32, count=len(found)) for row in rows])
+    joined = np.array(parts[0]) if len(parts) == 1 else np.concatenate(parts, axis=1)
+    return joined if stems else joined[0]
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 from clicktally.llm.common import in_fold, labelled_sample, table, token_hashes
 
 _TOKEN = re.compile(rb"[a-z0-9'\x80-\xff]+")
-#: The first four and the first five bytes of longer words, which inflected forms share.
-_STEMS = [re.compile(rb"(?<![a-z0-9'\x80-\xff])[a-z0-9'\x80-\xff]{%d}(?=[a-z0-9'\x80-\xff])" % n) for n in (4, 5)]
+#: The first bytes of a word, which its inflected forms share.
+_STEMS = (4, 5)
 
 
 @dataclass(frozen=True)
@@ -48,20 +49,27 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
+    @cached_property
+    def leading(self) -> np.ndarray:
+        """Flags of the leading 16 bits that occur among the features: they rule out most grams at once."""
+        flags = np.zeros(1 << 16, bool)
+        flags[self.features >> np.uint32(16)] = True
+        return flags
+
     def score(self, text: str | None) -> float:
         margin = self.bias
         if len(self.features):
-            margin += float(self.weights[positions(self.features, word_grams(text))].sum())
+            grams = word_grams(text)
+            grams = grams[self.leading[grams >> np.uint32(16)]]
+            margin += float(self.weights[positions(self.features, grams)].sum())
         return float(1 / (1 + np.exp(-np.clip(margin, -35, 35))))
 
 
 def word_grams(text: str | None) -> np.ndarray:
     """Hashes of the words, their two stems, neighbouring pairs and pairs that skip one word."""
-    text = (text or "").lower()
-    words = token_hashes(text, _TOKEN)
+    words, *stems = token_hashes((text or "").lower(), _TOKEN, _STEMS)
     pairs = words[:-1] * np.uint32(0x9E3779B1) + words[1:]
     skips = words[:-2] * np.uint32(0x85EBCA77) + words[2:] * np.uint32(3)
-    stems = [token_hashes(text, stem) for stem in _STEMS]
     return np.concatenate([words, pairs, skips, *stems])
 
 
