@@ -49,9 +49,11 @@ def rolling_hashes(h: np.ndarray, length: int) -> np.ndarray:
     n = len(h) - length + 1
     if n <= 0:
         return np.array([], np.uint64)
-    out = np.zeros(n, np.uint64)
-    for k in range(length):
-        out = out * np.uint64(0x100000001B3) + h[k : k + n].astype(np.uint64) + np.uint64(1)
+    h = h.astype(np.uint64) + np.uint64(1)
+    out = h[:n].copy()
+    for k in range(1, length):
+        out *= np.uint64(0x9E3779B97F4A7C15)
+        out += h[k : k + n]
     return out
 
 
@@ -110,6 +112,9 @@ class ItemBlock:
             place.append(np.arange(len(hashes)))
         order = np.argsort(np.concatenate(runs), kind="stable")
         self.runs, self.owner, self.place = (np.concatenate(x)[order] for x in (runs, owner, place))
+        # Most runs of most documents are ruled out by the leading bits of their hash.
+        self.leading = np.zeros(1 << 22, bool)
+        self.leading[self.runs >> np.uint64(42)] = True
 
     def matches(self, text: str | None) -> Iterator[tuple[int, float, int, int]]:
         """(item id, coverage, tiles, words of the longest tile) of the items that the text holds."""
@@ -119,7 +124,8 @@ class ItemBlock:
             yield from ((self.ids[k], 1.0, 1, length) for run, k in items if run in there)
         if not len(self.runs):
             return
-        seeds = np.unique(rolling_hashes(doc, self.least))
+        seeds = rolling_hashes(doc, self.least)
+        seeds = np.unique(seeds[self.leading[seeds >> np.uint64(42)]])
         low = np.searchsorted(self.runs, seeds)
         low[low == len(self.runs)] = 0
         seeds = seeds[self.runs[low] == seeds]
