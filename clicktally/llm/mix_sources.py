@@ -50,15 +50,19 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], most: int) -> D
     return known.select("source", "source_size", F.least(cap, F.col("weight") * level).alias("target"))
 
 
-def _queued(docs: DataFrame, weights: tuple[float, ...], most: int) -> tuple[DataFrame, DataFrame]:
-    """The documents (as ``doc``) with size, source_size, target and queue position; and the sources' sizes."""
-    slices = max(64, docs.count() // _SLICE)
-    rows = docs.select(
-        F.struct("*").alias("doc"),
+def measured(docs: DataFrame, *keep: str) -> DataFrame:
+    """The columns ``keep`` of every document (as struct ``doc``) with its source, words and place in the shuffle."""
+    return docs.select(
+        F.struct(*keep).alias("doc"),
         "source",
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(F.lit("shuffle"), "doc_id", F.coalesce("text", F.lit(""))).alias("turn"),
-    ).withColumn("slice", F.pmod("turn", F.lit(slices)))
+    )
+
+
+def _queued(rows: DataFrame, weights: tuple[float, ...], most: int) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with slice, source_size, target and queue position; and the sources' sizes."""
+    rows = rows.withColumn("slice", F.pmod("turn", F.lit(max(64, rows.count() // _SLICE))))
     sums = saved(
         rows.groupBy("source", "slice").agg(F.sum("size").alias("sent"), F.max("size").alias("largest")),
         "source-slices",
@@ -85,9 +89,9 @@ def _queued(docs: DataFrame, weights: tuple[float, ...], most: int) -> tuple[Dat
     return queue, sources
 
 
-def mixed(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3) -> DataFrame:
-    """Every document (as struct ``doc``) with size, source_size, target and ``times``: how often the mix takes it."""
-    queue, sources = _queued(docs, weights, most)
+def mixed(rows: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3) -> DataFrame:
+    """Measured documents with size, source_size, target and ``times``: how often the mix takes them."""
+    queue, sources = _queued(rows, weights, most)
     budget, slack = sources.agg(F.sum("source_size"), F.sum("largest")).first()
     if not budget:
         return queue.select("doc", "size", "source_size", "target", F.lit(0).alias("times"))
@@ -120,12 +124,13 @@ def mixed(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as many times as it is taken."""
-    taken = mixed(docs, weights, most).where("times > 0")
+    taken = mixed(measured(docs, *docs.columns), weights, most).where("times > 0")
     return taken.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("times")))).select("doc.*")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix takes at source weights 5, 2, 1."""
-    return mixed(table(spark, data_dir, "documents")).select(
+    rows = saved(measured(table(spark, data_dir, "documents"), "doc_id"), "measured")
+    return mixed(rows).select(
         "doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken")
     )
