@@ -4,7 +4,7 @@ A text is the set of its five-word shingles.  Each run starts with all texts in
 has a random order of all possible shingles; every text takes the shingle of its own that comes first
 and moves on to the child of that shingle.  Two texts stay together with a probability equal to their
 similarity.  Nodes that are small enough stop and become leaves; the others split again, up to
-``depth`` times.  Runs repeat with new orders, as many as it takes for a pair at the threshold to meet
+``depth`` times (a corpus of billions needs 4, where 2 do for millions).  Runs repeat with new orders, as many as it takes for a pair at the threshold to meet
 in a leaf with the target recall, even if all its nodes split to the full depth.
 
 All pairs within a leaf are compared exactly.  A leaf that can't be split, such as thousands of near
@@ -20,11 +20,12 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +41,7 @@ class JoinSettings:
     threshold: float = 0.8
     recall: float = 0.999
     words: int = 5
-    depth: int = 4
+    depth: int = 2
     leaf: int = 1024
     leaf_bytes: int = 8 << 20
 
@@ -60,12 +61,16 @@ def shingles(text: str | None, words: int) -> np.ndarray:
     return np.unique((mixed * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32)).astype(np.uint32))
 
 
+@cache
+def _orders(count: int) -> np.ndarray:
+    """Odd factors; multiplying by one, modulo 2**32, puts all hashes in a new order."""
+    return np.random.default_rng(11).integers(0, 2**31, (count, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+
+
 def paths(found: np.ndarray, runs: int, depth: int) -> np.ndarray:
     """The node that a text reaches at each depth of each run, as ``runs * depth`` hashes."""
-    factors = np.random.default_rng(11).integers(1, 2**63, runs * depth, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    orders = found.astype(np.uint64) + np.uint64(1)
-    first = np.array([(orders * f >> np.uint64(16)).min() for f in factors]).reshape(runs, depth)
-    node = np.arange(1, runs + 1, dtype=np.uint64)
+    first = (found * _orders(runs * depth)).min(axis=1).reshape(runs, depth).astype(np.uint64)
+    node = np.arange(1, runs + 1, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03)
     out = np.empty((runs, depth), np.uint64)
     for d in range(depth):
         node = (node ^ first[:, d]) * np.uint64(0x9E3779B97F4A7C15)
@@ -111,14 +116,14 @@ def _leaves(texts: DataFrame, s: JoinSettings) -> DataFrame:
     return found
 
 
-def compare_block(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
+def compare_block(rows: pa.Table, threshold: float) -> pa.Table:
     """Links and connections of one leaf or pair of blocks.
 
     Columns in: text_key, copies, run, leaves (one per run, 0 if none), side (0, 1: blocks to compare
     with each other; 2: all with all), shingles.  A pair counts in the first run that brings it together.
     """
-    rows = rows.sort_values("text_key").reset_index(drop=True)
-    sets = [np.frombuffer(x, np.uint32) for x in rows["shingles"]]
+    rows = rows.sort_by("text_key")
+    sets = [np.frombuffer(x, np.uint32) for x in rows["shingles"].to_pylist()]
     sizes = np.array([len(x) for x in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -135,7 +140,7 @@ def compare_block(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
         common += part @ part.T
     linked = common * (1 + threshold) >= threshold * (sizes[:, None] + sizes[None, :]) - 1e-3
     np.fill_diagonal(linked, False)
-    side = rows["side"].to_numpy()
+    side = np.array(rows["side"].to_pylist())
     linked &= (side[:, None] != side[None, :]) | (side == 2)[:, None]
     root = np.arange(len(sets))
     if linked.any():
@@ -145,14 +150,14 @@ def compare_block(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
             if (nearest == root).all():
                 break
             root = nearest
-        leaves = np.stack(rows["leaves"].to_list())
-        for earlier in range(int(rows["run"].iloc[0])):
+        leaves = np.array(rows["leaves"].to_pylist())
+        for earlier in range(rows["run"][0].as_py()):
             there = leaves[:, earlier]
             linked &= (there[:, None] != there[None, :]) | (there == 0)[:, None]
-    links = linked @ rows["copies"].to_numpy(np.int64)
-    keys = rows["text_key"].to_numpy()
-    out = pd.DataFrame({"text_key": keys, "links": links, "root": keys[root]})
-    return out[(links > 0) | (root != np.arange(len(root)))]
+    links = linked @ np.array(rows["copies"].to_pylist(), np.int64)
+    used = np.flatnonzero((links > 0) | (root != np.arange(len(root))))
+    keys = rows["text_key"].combine_chunks()
+    return pa.table({"text_key": keys.take(pa.array(used)), "links": links[used], "root": keys.take(pa.array(root[used]))})
 
 
 def _links(docs: DataFrame, texts: DataFrame, leaves: DataFrame, s: JoinSettings) -> DataFrame:
@@ -197,7 +202,7 @@ def _links(docs: DataFrame, texts: DataFrame, leaves: DataFrame, s: JoinSettings
     return (
         members.join(sets, "text_key")
         .groupBy("leaf", "low", "high")
-        .applyInPandas(lambda rows: compare_block(rows, threshold), "text_key string, links long, root string")
+        .applyInArrow(lambda rows: compare_block(rows, threshold), "text_key string, links long, root string")
     )
 
 
