@@ -86,10 +86,9 @@ def word_vectors(docs: DataFrame, settings: QualitySettings) -> np.ndarray:
 def pooled(text: str | None, vectors: np.ndarray) -> np.ndarray:
     """The document's mean word vector, the log of its length and its share of distinct tokens."""
     found = tokens(text, len(vectors))
-    counts = np.bincount(found, minlength=len(vectors)) if len(found) else np.zeros(len(vectors))
-    used = np.flatnonzero(counts)
+    used, counts = np.unique(found, return_counts=True)
     n = max(1, len(found))
-    return np.r_[counts[used] @ vectors[used] / n, np.log1p(len(found)), len(used) / n].astype(np.float32)
+    return np.r_[counts.astype(np.float32) @ vectors[used] / n, np.log1p(len(found)), len(used) / n].astype(np.float32)
 
 
 @dataclass(frozen=True)

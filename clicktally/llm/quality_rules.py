@@ -42,7 +42,7 @@ RULES = (
     VotingRule("symbols", "try_divide(n_symbols, word_chars)", 0.005, 0.03),
     VotingRule("capitals", "try_divide(n_capitals, word_chars)", 0.08, 0.25),
     VotingRule("exclamations", "try_divide(n_exclamations, n_words)", 0.02, 0.15),
-    VotingRule("other characters", "1 - try_divide(n_letters, word_chars)", 0.06, 0.12),
+    VotingRule("other characters", "try_divide(n_others, word_chars)", 0.06, 0.12),
     VotingRule("punctuation runs", "try_divide(n_runs, n_words)", 0.02, 0.15),
     VotingRule("repeated words", "try_divide(n_repeat_words, n_words)", 0.05, 0.3),
     VotingRule("repeated lines", "try_divide(n_dup_lines, n_lines)", 0.1, 0.5),
@@ -98,7 +98,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).alias("n_symbols"),
         F.regexp_count(text, F.lit(r"\p{Lu}")).alias("n_capitals"),
         F.regexp_count(text, F.lit("!")).alias("n_exclamations"),
-        F.regexp_count(text, F.lit(r"\p{L}")).alias("n_letters"),
+        F.regexp_count(text, F.lit(r"[^\p{L}\s]")).alias("n_others"),
         F.regexp_count(text, F.lit(r"[\p{P}\p{S}]{2,}|(?<=\s)[\p{P}\p{S}](?=\s)")).alias("n_runs"),
         F.regexp_count(text, F.lit(r"[.!?。]")).alias("n_stops"),
     )
