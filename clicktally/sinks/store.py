@@ -1,238 +1,150 @@
-"""Count tables that can be merged into safely, batch after batch.
-
-A ``CountStore`` keeps a ``key -> count`` table as immutable Parquet versions
-plus a commit log, all under one folder:
-
-    <root>/data/<version>-<token>/     one folder of Parquet files per version
-    <root>/_commits/<version>-<token>/ one JSON record per committed version
-
-Versions are written bucketed by key (one file per bucket, sorted) and read
-back as catalog tables over their folders, so a merge is a full outer join in
-which only the incoming counts are shuffled: the stored side is already
-partitioned by key and is read in place.  The merge is set-based -- no
-per-key statements, no values in query text.  A writer computes the new
-version, writes it to a fresh folder, and only then writes the commit record,
-which names the version's folder together with the writer and batch id that
-produced it.  Readers follow the highest committed version, so a job that dies
-half-way leaves an unreferenced folder and no visible change, and a lost
-executor only makes Spark retry tasks.  Nothing is ever overwritten or
-deleted.
-
-Replays are harmless: a writer records ``(writer, batch_id)`` with each
-commit, and a batch id at or below the writer's last committed one is skipped.
-Tie the writer id to the stream's checkpoint (a new checkpoint restarts batch
-ids at 0).
-
-``AppendTable`` uses the same kind of log for outputs that grow by one slice
-per batch, such as per-micro-batch word counts.
-
-Both assume one writer at a time per table.  Each commit writes the whole new
-version, so very large tables fed by very short triggers are better served by
-fewer, larger batches.
+"""Count tables that several writers can add to safely, batch after batch.
+
+A ``CountStore`` keeps a ``key -> count`` table under one folder:
+
+    <root>/data/<token>/                  the rows of one commit
+    <root>/_commits/<range>/<version>.json  one record per committed version
+
+A commit writes only the keys it changes.  Reading combines the newest full table with the changes
+committed since; every ``compact_every`` commits the two are written out as a new full table, bucketed by
+key, so that combining again shuffles only the changes.
+
+A record is named by its version and appears only if no other record has that name.  When two writers
+reach for the same version, one of them gets it and the other takes the next, so no load is lost.  (This
+rests on a rename that refuses to replace a file, as HDFS has it.)  Each record also carries each writer's
+last batch id, so a batch that is submitted again changes nothing.  A job that dies half-way leaves a folder
+that no record names.  Nothing is ever overwritten or deleted.
+
+Tie the writer id to a stream's checkpoint: a new checkpoint restarts batch ids at 0.
+
+``AppendTable`` uses the same log for outputs that grow by one slice per batch.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from dataclasses import asdict, dataclass
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _COMMIT_SCHEMA = "version BIGINT, writer STRING, batch_id BIGINT, data STRING, op STRING, buckets INT"
-_SNAPSHOT_SCHEMA = (
-    "snapshot BIGINT, writer STRING, done BIGINT, version BIGINT, top_writer STRING, "
-    "batch_id BIGINT, data STRING, op STRING, buckets INT"
-)
-
+_RANGE = 1000
 
 
 @dataclass(frozen=True)
 class Commit:
+    """One version: its own rows, the full table it builds on, the changes since then, and what each writer has done."""
+
     version: int
     writer: str
     batch_id: int
     data: str
     op: str
+    full: str | None = None
     buckets: int = 0
-
-
-def _cores(spark: SparkSession) -> int:
-    try:
-        return spark.sparkContext.defaultParallelism
-    except Exception:  # sessions without a SparkContext: fall back to the shuffle setting
-        return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _missing(exc: Exception) -> bool:
-    text = str(exc)
-    return "PATH_NOT_FOUND" in text or "does not exist" in text
+    changes: list[list] = field(default_factory=list)
+    done: dict[str, int] = field(default_factory=dict)
 
 
 class CommitLog:
-    """The commit records under ``<root>/_commits``.
-
-    Records live in range folders of ``snapshot_every`` versions, and every
-    ``snapshot_every``-th commit also writes a snapshot of the log's state
-    (one row per writer) under ``<root>/_snapshots``.  Opening a log reads the
-    newest snapshot and then only the range folders from its version on, so
-    the cost of opening does not grow with the age of a table.
+    """The commit records under ``<root>/_commits``; the newest one holds the whole state of a table."""
 
-    The log is read once per object; as the only writer, the object then
-    keeps what it knows current: the highest commit and each writer's last
-    batch id.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, snapshot_every: int = 256):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.snapshot_every = int(snapshot_every)
-        self._known: tuple[Commit | None, dict[str, int]] | None = None
-
-    def _range(self, version: int) -> str:
-        return f"{self.root}/_commits/{version // self.snapshot_every:09d}"
-
-    def records(self, path: str | None = None) -> DataFrame:
-        """One row per committed version (all of them, or those under ``path``)."""
-        return (
-            self.spark.read.schema(_COMMIT_SCHEMA)
-            .option("recursiveFileLookup", "true")
-            .json(path or f"{self.root}/_commits")
+        self._newest: Commit | None = None
+
+    def _path(self, name: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits/{name}")
+        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _file(self, version: int) -> str:
+        return f"{version // _RANGE:09d}/{version:012d}.json"
+
+    def _names(self, folder: str) -> list[str]:
+        path, files = self._path(folder)
+        found = [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
+        return sorted(name for name in found if not name.startswith((".", "_")))
+
+    def newest(self) -> Commit | None:
+        """The highest committed version, commits of other writers included."""
+        if self._newest is None:
+            ranges = self._names("")
+            names = self._names(ranges[-1]) if ranges else []
+            if not names:
+                return None
+            self._newest = self._load(f"{ranges[-1]}/{names[-1]}")
+        while self._exists(self._newest.version + 1):
+            self._newest = self._load(self._file(self._newest.version + 1))
+        return self._newest
+
+    def _exists(self, version: int) -> bool:
+        path, files = self._path(self._file(version))
+        return files.exists(path)
+
+    def _load(self, name: str) -> Commit:
+        path, files = self._path(name)
+        stream = files.open(path)
+        try:
+            return Commit(**json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")))
+        finally:
+            stream.close()
+
+    def record(self, commit: Commit) -> bool:
+        """Publish the record of a version; False, changing nothing, if that version exists."""
+        target, files = self._path(self._file(commit.version))
+        draft, _ = self._path(f"{commit.version // _RANGE:09d}/.{uuid.uuid4().hex}")
+        stream = files.create(draft, False)
+        stream.write(json.dumps(asdict(commit)).encode())
+        stream.close()
+        jvm, gateway = self.spark._jvm, self.spark.sparkContext._gateway
+        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+            target.getFileSystem(self.spark._jsc.hadoopConfiguration()).getUri(), self.spark._jsc.hadoopConfiguration()
         )
-
-    @staticmethod
-    def _summary(records: DataFrame) -> list:
-        top = F.max_by(F.struct("version", "writer", "batch_id", "data", "op", "buckets"), F.struct("version", "data"))
-        return records.groupBy("writer").agg(top.alias("top"), F.max("batch_id").alias("done")).collect()
-
-    @staticmethod
-    def _fold(state: tuple[Commit | None, dict[str, int]], rows: list) -> tuple[Commit | None, dict[str, int]]:
-        commit, done = state[0], dict(state[1])
-        for r in rows:
-            t = r["top"]
-            if commit is None or (t["version"], t["data"]) > (commit.version, commit.data):
-                commit = Commit(t["version"], t["writer"], t["batch_id"], t["data"], t["op"], t["buckets"] or 0)
-            done[r["writer"]] = max(r["done"], done.get(r["writer"], r["done"]))
-        return commit, done
-
-    def _snapshot(self) -> tuple[int, Commit, dict[str, int]] | None:
         try:
-            snapshots = (
-                self.spark.read.schema(_SNAPSHOT_SCHEMA)
-                .option("recursiveFileLookup", "true")
-                .json(f"{self.root}/_snapshots")
-            )
-            newest = snapshots.agg(F.max("snapshot")).first()[0]
-        except Exception as exc:
-            if _missing(exc):
-                return None
+            context.rename(draft, target, gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0))
+        except Py4JJavaError as error:
+            files.delete(draft, False)
+            if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
+                return False
             raise
-        if newest is None:
-            return None
-        rows = snapshots.where(F.col("snapshot") == newest).collect()
-        r = rows[0]
-        commit = Commit(r["version"], r["top_writer"], r["batch_id"], r["data"], r["op"], r["buckets"] or 0)
-        return r["snapshot"], commit, {x["writer"]: x["done"] for x in rows}
-
-    def _read(self) -> tuple[Commit | None, dict[str, int]]:
-        snap = self._snapshot()
-        if snap is None:
-            try:
-                return self._fold((None, {}), self._summary(self.records()))
-            except Exception as exc:
-                if _missing(exc):
-                    return None, {}
-                raise
-        version, commit, done = snap
-        state: tuple[Commit | None, dict[str, int]] = (commit, done)
-        # Versions are consecutive, so the range folders after the snapshot's
-        # run without gaps; the first missing one ends the log.
-        part = version // self.snapshot_every
-        while True:
-            try:
-                rows = self._summary(self.records(self._range(part * self.snapshot_every)).where(F.col("version") > version))
-            except Exception as exc:
-                if _missing(exc):
-                    return state
-                raise
-            state = self._fold(state, rows)
-            part += 1
-
-    def refresh(self) -> None:
-        """Forget what is known, so the next call reads the log again."""
-        self._known = None
+        return True
 
     def state(self, writer: str | None = None) -> tuple[Commit | None, int | None]:
         """The highest commit and the writer's last committed batch id."""
-        if self._known is None:
-            self._known = self._read()
-        last, done = self._known
-        return last, done.get(writer)
-
-    def new_folder(self, last: Commit | None) -> tuple[int, str]:
-        """The next version number and a fresh data folder for it."""
-        version = 0 if last is None else last.version + 1
-        return version, f"{self.root}/data/{version:012d}-{uuid.uuid4().hex[:12]}"
-
-    def record(self, commit: Commit) -> None:
-        """Write the commit record; from then on the version is visible."""
-        if self._known is None:
-            self._known = self._read()
-        name = f"{commit.version:012d}-{uuid.uuid4().hex[:12]}"
-        (
-            self.spark.createDataFrame([asdict(commit)], _COMMIT_SCHEMA)
-            .coalesce(1)
-            .write.mode("errorifexists")
-            .json(f"{self._range(commit.version)}/{name}")
-        )
-        done = dict(self._known[1])
-        done[commit.writer] = max(commit.batch_id, done.get(commit.writer, commit.batch_id))
-        self._known = (commit, done)
-        if commit.version > 0 and commit.version % self.snapshot_every == 0:
-            self._write_snapshot(commit, done)
-
-    def _write_snapshot(self, commit: Commit, done: dict[str, int]) -> None:
-        rows = [
-            {
-                "snapshot": commit.version,
-                "writer": writer,
-                "done": batch,
-                "version": commit.version,
-                "top_writer": commit.writer,
-                "batch_id": commit.batch_id,
-                "data": commit.data,
-                "op": commit.op,
-                "buckets": commit.buckets,
-            }
-            for writer, batch in done.items()
-        ]
-        name = f"{commit.version:012d}-{uuid.uuid4().hex[:12]}"
-        (
-            self.spark.createDataFrame(rows, _SNAPSHOT_SCHEMA)
-            .coalesce(1)
-            .write.mode("errorifexists")
-            .json(f"{self.root}/_snapshots/{name}")
-        )
+        last = self.newest()
+        return last, last.done.get(writer) if last else None
 
-    def slices(self) -> list[str]:
-        """Data folders of every committed ``(writer, batch_id)``, the first commit of each."""
-        try:
-            rows = (
-                self.records()
-                .groupBy("writer", "batch_id")
-                .agg(F.min_by("data", "version").alias("data"))
-                .select("data")
-                .collect()
-            )
-        except Exception as exc:
-            if _missing(exc):
-                return []
-            raise
-        return [r["data"] for r in rows]
+    def commit(self, writer: str, batch_id: int, build: Callable[[Commit | None, int], Commit]) -> bool:
+        """Record the next free version; False if the writer's batch is there already."""
+        while True:
+            last, done = self.state(writer)
+            if done is not None and batch_id <= done:
+                return False
+            if self.record(build(last, last.version + 1 if last else 0)):
+                return True
+
+    def records(self) -> DataFrame:
+        """One row per committed version."""
+        path = f"{self.root}/_commits"
+        if not self._names(""):
+            return self.spark.createDataFrame([], _COMMIT_SCHEMA)
+        return self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(path)
+
+    def new_folder(self) -> str:
+        return f"{self.root}/data/slice={uuid.uuid4().hex}"
 
 
 class CountStore:
-    """A versioned ``(key, count)`` table with add, replace and overwrite commits."""
+    """A versioned ``(key, count)`` table with add, replace and overwrite commits.
+
+    ``buckets`` divides full tables: one bucket should be a few hundred MB.  Unless given, it stays what the
+    stored table has.  ``base`` is a Parquet table that is the content before the first commit, read in place.
+    """
 
     def __init__(
         self,
@@ -242,17 +154,15 @@ class CountStore:
         count: str = "count",
         buckets: int | None = None,
         base: str | None = None,
+        compact_every: int = 16,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.count = count
-        # A Parquet table that is the content until the first commit, read in place.
         self.base = base
-        # Buckets of new versions: size them so one bucket of the table is a
-        # comfortable task (a few hundred MB); by default one per core of the
-        # cluster, so a merge keeps every core busy without tiny files.
-        self.buckets = int(buckets or _cores(spark))
+        self.buckets = buckets
+        self.compact_every = compact_every
         self.log = CommitLog(spark, self.root)
 
     # -- reading -----------------------------------------------------------
@@ -269,78 +179,106 @@ class CountStore:
         """The highest committed version and the writer's last batch id."""
         return self.log.state(writer)
 
-    def refresh(self) -> None:
-        """Forget what is known about the log, so the next call reads it again."""
-        self.log.refresh()
-
     def last_commit(self) -> Commit | None:
         """The highest committed version, or None for a store never written."""
         return self.state()[0]
 
-    def _table(self, commit: Commit | None) -> DataFrame:
-        if commit is None:
-            if self.base is not None:
-                return self.spark.read.schema(self.schema).parquet(self.base)
+    def _full(self, path: str | None, buckets: int) -> DataFrame:
+        if path is None:
             return self.spark.createDataFrame([], self.schema)
-        if not commit.buckets:
-            return self.spark.read.schema(self.schema).parquet(commit.data)
-        name = _table_name(commit.data)
-        location = commit.data.replace("\\", "\\\\").replace("'", "\\'")
+        if not buckets:
+            return self.spark.read.schema(self.schema).parquet(path)
+        name = _table_name(path)
+        location = path.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} (`{self.key}` STRING, `{self.count}` BIGINT) USING parquet "
-            f"CLUSTERED BY (`{self.key}`) SORTED BY (`{self.key}`) INTO {commit.buckets} BUCKETS "
-            f"LOCATION '{location}'"
+            f"CLUSTERED BY (`{self.key}`) SORTED BY (`{self.key}`) INTO {buckets} BUCKETS LOCATION '{location}'"
         )
         return self.spark.table(name)
 
+    def _table(self, commit: Commit | None) -> DataFrame:
+        if commit is None:
+            return self._full(self.base, 0)
+        full = self._full(commit.full, commit.buckets)
+        if not commit.changes:
+            return full
+        rows = None
+        for version, op, path in commit.changes:
+            part = self.spark.read.schema(self.schema).parquet(path)
+            part = part.select(self.key, F.struct(F.lit(version).alias("version"), F.lit(op).alias("op"), self.count).alias("c"))
+            rows = part if rows is None else rows.unionAll(part)
+        # A key has one change per version at most: the last replacement counts, and what was added after it.
+        changes = rows.groupBy(self.key).agg(F.collect_list("c").alias("_changes"))
+        replaced = F.array_max(F.filter("_changes", lambda c: c["op"] == "replace"))
+        changes = changes.withColumn("_set", replaced).withColumn(
+            "_plus",
+            F.aggregate(
+                F.filter("_changes", lambda c: (c["op"] == "add") & (c["version"] > F.coalesce(F.col("_set.version"), F.lit(-1)))),
+                F.lit(0).cast("bigint"),
+                lambda total, c: total + c[self.count],
+            ),
+        )
+        start = F.coalesce(F.col(f"_set.{self.count}"), F.col("_old"), F.lit(0))
+        old = full.select(self.key, F.col(self.count).alias("_old"))
+        joined = old.join(changes, self.key, "full_outer")
+        return joined.select(self.key, (start + F.coalesce("_plus", F.lit(0))).cast("bigint").alias(self.count))
+
     def read(self) -> DataFrame:
         """The current table (the base table, or empty, before the first commit)."""
         return self._table(self.last_commit())
 
     # -- writing -----------------------------------------------------------
 
-    def _commit(self, last: Commit | None, table: DataFrame, writer: str, batch_id: int, op: str) -> Commit:
-        version, data = self.log.new_folder(last)
+    def _write_full(self, table: DataFrame) -> tuple[str, int]:
+        last = self.last_commit()
+        buckets = self.buckets or (last.buckets if last else 0) or 16
+        data = self.log.new_folder()
         (
-            table.select(self.key, self.count)
+            table.select(self.key, F.col(self.count).cast("bigint").alias(self.count))
+            .repartition(buckets, self.key)
             .write.mode("errorifexists")
             .format("parquet")
-            .bucketBy(self.buckets, self.key)
+            .bucketBy(buckets, self.key)
             .sortBy(self.key)
             .option("path", data)
             .saveAsTable(_table_name(data))
         )
-        commit = Commit(version, writer, int(batch_id), data, op, self.buckets)
-        self.log.record(commit)
-        if last is not None and last.buckets:
-            # Only the newest version needs a catalog entry; dropping an entry
-            # over an external folder removes the name, never the files.
-            self.spark.sql(f"DROP TABLE IF EXISTS {_table_name(last.data)}")
-        return commit
+        return data, buckets
 
     def seed(self, path: str, writer: str = "seed", batch_id: int = 0) -> Commit:
         """Record an existing Parquet table, in place, as the first version."""
-        if self.last_commit() is not None:
+        commit = Commit(0, writer, int(batch_id), path, "seed", path, done={writer: int(batch_id)})
+        if self.last_commit() is not None or not self.log.record(commit):
             raise ValueError(f"store {self.root} already has commits")
-        commit = Commit(0, writer, int(batch_id), path, "seed", 0)
-        self.log.record(commit)
         return commit
 
-    def _apply(self, how: str, incoming: DataFrame, writer: str, batch_id: int) -> bool:
-        last, done = self.state(writer)
+    def _change(self, op: str, incoming: DataFrame, writer: str, batch_id: int) -> bool:
+        batch_id, done = int(batch_id), self.state(writer)[1]
         if done is not None and batch_id <= done:
             return False
-        old = self._table(last)
-        if how == "add":
-            table = merge_add(old, incoming, self.key, self.count, self.buckets)
-        elif how == "replace":
-            table = merge_replace(old, incoming, self.key, self.count, self.buckets)
-        else:
-            table = incoming.select(self.key, F.col(self.count).cast("bigint").alias(self.count)).repartition(
-                self.buckets, self.key
-            )
-        self._commit(last, table, writer, batch_id, how)
-        return True
+        data = self.log.new_folder()
+        # Summed before the shuffle: a frequent key leaves each task as one row.
+        counts = incoming.groupBy(self.key).agg(F.sum(F.col(self.count).cast("bigint")).alias(self.count))
+        counts.write.mode("errorifexists").parquet(data)
+
+        def build(last: Commit | None, version: int) -> Commit:
+            full, buckets = (last.full, last.buckets) if last else (self.base, 0)
+            changes = [*(last.changes if last else []), [version, op, data]]
+            done = {**(last.done if last else {}), writer: batch_id}
+            return Commit(version, writer, batch_id, data, op, full, buckets, changes, done)
+
+        added = self.log.commit(writer, batch_id, build)
+        if added and len(self.last_commit().changes) >= self.compact_every:
+            self.compact()
+        return added
+
+    def compact(self) -> bool:
+        """Write the current content as one full table; False if another commit came first."""
+        last = self.last_commit()
+        data, buckets = self._write_full(self._table(last))
+        version = last.version + 1 if last else 0
+        done = last.done if last else {}
+        return self.log.record(Commit(version, "", 0, data, "compact", data, buckets, [], done))
 
     def add(self, delta: DataFrame, writer: str, batch_id: int) -> bool:
         """Add ``delta`` counts: known keys grow, new keys are inserted, others stay.
@@ -348,15 +286,24 @@ class CountStore:
         Returns False, changing nothing, when this writer already committed
         ``batch_id`` or a later one.
         """
-        return self._apply("add", delta, writer, batch_id)
+        return self._change("add", delta, writer, batch_id)
 
     def replace(self, totals: DataFrame, writer: str, batch_id: int) -> bool:
         """Overwrite known keys with ``totals``, insert new keys, keep the others."""
-        return self._apply("replace", totals, writer, batch_id)
+        return self._change("replace", totals, writer, batch_id)
 
     def overwrite(self, table: DataFrame, writer: str, batch_id: int) -> bool:
         """Make ``table`` the whole new content."""
-        return self._apply("overwrite", table, writer, batch_id)
+        batch_id, done = int(batch_id), self.state(writer)[1]
+        if done is not None and batch_id <= done:
+            return False
+        data, buckets = self._write_full(table)
+
+        def build(last: Commit | None, version: int) -> Commit:
+            done = {**(last.done if last else {}), writer: batch_id}
+            return Commit(version, writer, batch_id, data, "overwrite", data, buckets, [], done)
+
+        return self.log.commit(writer, batch_id, build)
 
 
 def _incoming(delta: DataFrame, key: str, count: str, partitions: int) -> DataFrame:
@@ -389,15 +336,15 @@ def merge_replace(old: DataFrame, totals: DataFrame, key: str, count: str = "cou
 
 
 def _table_name(data: str) -> str:
-    """Catalog name of a version folder (unique: the folder ends in a random token)."""
-    return "clicktally_" + data.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
+    """Catalog name of a full table's folder, which ends in a random token."""
+    return "clicktally_" + data.rstrip("/").rsplit("=", 1)[-1]
 
 
 class AppendTable:
     """A table that grows by one committed slice per ``(writer, batch_id)``.
 
-    Slices live in their own folders and are listed by a commit log; a
-    replayed batch id is skipped.
+    Slices are partitions of one data set; reading keeps those that the commit log names, so the folders
+    of past batches are never listed one by one.  A replayed batch id is skipped.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str):
@@ -407,20 +354,24 @@ class AppendTable:
         self.log = CommitLog(spark, self.root)
 
     def append(self, rows: DataFrame, writer: str, batch_id: int) -> bool:
-        last, done = self.log.state(writer)
+        batch_id, done = int(batch_id), self.log.state(writer)[1]
         if done is not None and batch_id <= done:
             return False
-        version, data = self.log.new_folder(last)
+        data = self.log.new_folder()
         rows.write.mode("errorifexists").parquet(data)
-        self.log.record(Commit(version, writer, int(batch_id), data, "append", 0))
-        return True
+
+        def build(last: Commit | None, version: int) -> Commit:
+            return Commit(version, writer, batch_id, data, "append", done={**(last.done if last else {}), writer: batch_id})
+
+        return self.log.commit(writer, batch_id, build)
 
     def read(self) -> DataFrame:
         """Every committed slice; each ``(writer, batch_id)`` counts once."""
-        paths = self.log.slices()
-        if not paths:
+        if self.log.newest() is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        slices = self.log.records().select(F.substring_index("data", "slice=", -1).alias("slice"))
+        rows = self.spark.read.schema(f"{self.schema}, slice STRING").parquet(f"{self.root}/data")
+        return rows.join(slices, "slice", "left_semi").drop("slice")
 
 
 def upsert_add(target: CountStore, delta: DataFrame, writer: str, batch_id: int) -> bool:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import glob
 
 import pytest
-from conftest import assert_same_rows, spark_rows
+from spark_helpers import assert_same_rows, spark_rows
 
 from clicktally.operators.cells import cells_to_records, event_cells, ingest_count
 from clicktally.operators.parse import parse_delimited, parse_log, parse_log_positional
@@ -119,7 +119,7 @@ def test_batch_load_twice_with_same_id_adds_once(spark, sf_small):
 
 
 def test_batch_load_reads_text_files(spark, sf_mid):
-    from conftest import duck_rows
+    from spark_helpers import duck_rows
 
     lines = spark.read.parquet(f"{sf_mid}/log_lines.parquet")
     path = f"{run_folder(spark, 'log-files-test')}/logs"

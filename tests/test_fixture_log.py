@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import spark_rows
+from spark_helpers import spark_rows
 
 from clicktally.operators.cells import event_cells, ingest_count
 from clicktally.operators.counts import dashboard_snapshot, exposure_total, period_counts, top_topics, topic_counts

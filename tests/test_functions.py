@@ -7,7 +7,7 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from conftest import plan_text
+from spark_helpers import plan_text
 from pyspark.sql import functions as F
 
 from clicktally.functions import (

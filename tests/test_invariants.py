@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import spark_rows
+from spark_helpers import spark_rows
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F

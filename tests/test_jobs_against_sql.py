@@ -7,7 +7,7 @@ repeated keys).
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, data_root, duck_rows, spark_rows
+from spark_helpers import assert_same_rows, data_root, duck_rows, spark_rows
 
 from clicktally.plans import archive_jobs, count_table_jobs, log_jobs, text_jobs, warehouse_jobs
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from conftest import plan_text
+from spark_helpers import plan_text
 
 from clicktally.plans import log_jobs, text_jobs
 

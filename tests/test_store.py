@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import spark_rows
+from spark_helpers import spark_rows
 
 from clicktally.session import run_folder
 from clicktally.sinks.store import AppendTable, CountStore
@@ -105,20 +105,38 @@ def test_jobs_write_under_the_configured_shared_folder(spark):
     assert run_folder(spark, "x") != run_folder(spark, "x")
 
 
-def test_reopening_reads_the_newest_snapshot_and_later_records(spark):
-    from clicktally.sinks.store import CommitLog
-
-    root = run_folder(spark, "snapshot-test")
-    s = CountStore(spark, root, "name", buckets=2)
-    s.log = CommitLog(spark, root, snapshot_every=2)
+def test_reopening_reads_the_state_from_the_newest_record(spark):
+    root = run_folder(spark, "reopen-test")
+    s = CountStore(spark, root, "name", buckets=2, compact_every=3)
     for batch in range(7):
         s.add(table(spark, [("rain", 1), (f"k{batch}", batch)]), "load", batch)
     s.add(table(spark, [("snow", 5)]), "other", 0)
-    reopened = CountStore(spark, root, "name", buckets=2)
-    reopened.log = CommitLog(spark, root, snapshot_every=2)
+    reopened = CountStore(spark, root, "name")
     assert reopened.state("load") == s.state("load") and reopened.state("other")[1] == 0
-    assert reopened.last_commit().version == 7
     assert as_dict(reopened) == {"rain": 7, "snow": 5, **{f"k{b}": b for b in range(7)}}
-    assert reopened.log._snapshot()[0] == 6
-    everything = CommitLog(spark, root, snapshot_every=2)
-    assert everything.records().count() == 8
+    assert reopened.last_commit().buckets == 2
+    assert reopened.commits().where("op = 'compact'").count() == 2
+
+
+def test_two_writers_on_one_folder_keep_both_loads(spark, store):
+    one, two = (CountStore(spark, store.root, "name") for _ in range(2))
+    assert one.state("a")[0] == two.state("b")[0]
+    assert one.add(table(spark, [("rain", 10)]), "a", 1)
+    assert two.add(table(spark, [("rain", 100)]), "b", 1)
+    assert as_dict(one) == as_dict(two) == as_dict(store)
+    assert as_dict(store)["rain"] == 115
+
+
+def test_a_version_is_recorded_once(spark, store):
+    taken = store.last_commit()
+    assert not store.log.record(taken)
+
+
+def test_a_small_batch_on_a_large_table_writes_only_its_keys(spark):
+    s = CountStore(spark, run_folder(spark, "delta-test"), "name", buckets=2)
+    s.overwrite(spark.range(5000).selectExpr("CAST(id AS STRING) AS name", "id AS count"), "seed", 0)
+    s.add(table(spark, [("7", 1), ("new", 2)]), "load", 1)
+    assert sorted(spark_rows(spark.read.parquet(s.last_commit().data))) == [("7", 1), ("new", 2)]
+    s.replace(table(spark, [("7", 3)]), "load", 2)
+    s.add(table(spark, [("7", 4)]), "load", 3)
+    assert as_dict(s)["7"] == 7 and s.read().count() == 5001

@@ -8,7 +8,7 @@ micro-batch each.
 from __future__ import annotations
 
 import pytest
-from conftest import spark_rows
+from spark_helpers import spark_rows
 from pyspark.sql import functions as F
 
 from clicktally.operators import counts as count_ops
