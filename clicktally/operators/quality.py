@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktally.functions.encoding import decode_utf8, is_valid_utf8
-from clicktally.functions.fields import LOG_COLUMNS, field_count, strip_brackets, trimmed_line
+from clicktally.functions.fields import LOG_COLUMNS, field_count
 
 
 def quarantine(lines: DataFrame, value: str = "value", keep=("line_id", "file_name", "line_no")) -> DataFrame:
@@ -64,63 +66,29 @@ def invalid_messages(records: DataFrame) -> DataFrame:
     return records.select("partition", "offset", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def consistency_report(lines: DataFrame, value: str = "value") -> DataFrame:
-    """One-row reconciliation of a click log, failing when a law does not hold.
-
-    ``lines`` all rows, ``valid_lines`` six-field rows, ``topic_total`` and
-    ``period_total`` the sums of the two counts, ``cells`` the cells the
-    archive would write, ``topics`` and ``periods`` the distinct keys.  Laws:
-    both totals equal ``valid_lines``, ``cells`` is six times it, and
-    ``lines >= valid_lines``.
+def consistency_report(
+    lines: DataFrame, topics: DataFrame, periods: DataFrame, cells: DataFrame, value: str = "value"
+) -> DataFrame:
+    """One-row reconciliation of a click log with what was made of it; fails when a law does not hold.
 
-    Everything comes from one scan and one shuffle: each line is expanded
-    into a ``line`` row carrying its validity and cell count and, when valid,
-    a ``topic`` and a ``period`` row; one aggregate per ``(kind, key)`` and one
-    global aggregate finish it.  The ``line`` group is a single key, but the
-    partial aggregate reduces it to one row per task before the shuffle.  A
-    valid line has one cell per configured column, as ``event_cells`` writes.
+    ``lines`` counts all rows and ``valid_lines`` those with six fields; ``topic_total`` and ``period_total``
+    are the sums of the counts in ``topics`` and ``periods``, which the columns of these names number;
+    ``cells`` counts the archive's cells.  Laws: both totals equal ``valid_lines``, and ``cells`` is six times it.
     """
-    f = F.split(trimmed_line(value), ",", -1)
-    valid = F.coalesce(field_count(value) == len(LOG_COLUMNS), F.lit(False))
-    per_line = lines.select(
-        valid.cast("int").alias("valid"),
-        F.when(valid, F.lit(len(LOG_COLUMNS))).otherwise(0).alias("cells"),
-        F.lit(None).cast("string").alias("line"),
-        F.when(valid, strip_brackets(F.get(f, 2))).alias("topic"),
-        F.when(valid, F.get(f, 0)).alias("period"),
-    )
-    rows = (
-        per_line.unpivot(["valid", "cells"], ["line", "topic", "period"], "kind", "key")
-        .where((F.col("kind") == "line") | F.col("key").isNotNull())
-        .select(
-            "kind",
-            "key",
-            F.when(F.col("kind") == "line", F.col("valid")).otherwise(0).alias("valid"),
-            F.when(F.col("kind") == "line", F.col("cells")).otherwise(0).alias("cells"),
-        )
-    )
-    grouped = rows.groupBy("kind", "key").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("valid").alias("v"), F.sum("cells").alias("c")
-    )
-
-    def total(kind: str, col: str):
-        return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col(col))), F.lit(0)).cast("bigint")
-
-    row = grouped.agg(
-        total("line", "n").alias("lines"),
-        total("line", "v").alias("valid_lines"),
-        total("topic", "n").alias("topic_total"),
-        total("period", "n").alias("period_total"),
-        total("line", "c").alias("cells"),
-        F.count_if(F.col("kind") == "topic").alias("topics"),
-        F.count_if(F.col("kind") == "period").alias("periods"),
-    )
     names = ["lines", "valid_lines", "topic_total", "period_total", "cells", "topics", "periods"]
+    every = F.count(F.lit(1))
+    parts = [
+        lines.agg(every.alias("lines"), F.count_if(field_count(value) == len(LOG_COLUMNS)).alias("valid_lines")),
+        topics.agg(F.sum("count").alias("topic_total"), every.alias("topics")),
+        periods.agg(F.sum("count").alias("period_total"), every.alias("periods")),
+        cells.agg(every.alias("cells")),
+    ]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    row = rows.agg(*(F.coalesce(F.max(n), F.lit(0)).cast("bigint").alias(n) for n in names))
     laws = (
         (F.col("topic_total") == F.col("valid_lines"))
         & (F.col("period_total") == F.col("valid_lines"))
         & (F.col("cells") == F.col("valid_lines") * len(LOG_COLUMNS))
-        & (F.col("lines") >= F.col("valid_lines"))
     )
     message = F.concat(F.lit("click log does not reconcile: "), F.to_json(F.struct(*names)))
     return row.where(F.when(laws, F.lit(True)).otherwise(F.raise_error(message)))

@@ -19,25 +19,6 @@ from clicktally.functions.tokens import tokenizer
 _POSITION_BITS = 33
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give CPU-heavy per-row work at least one task per core.
-
-    Tokenizing long texts costs far more than reading them; when the input
-    arrives in fewer splits than there are cores (a few large files), the rows
-    are dealt round-robin over ``min_partitions`` tasks (default: the
-    session's parallelism).  Inputs with enough splits are left as they are,
-    so large scans add no shuffle.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect): keep the plan as it is
-        return df
-    if splits >= target:
-        return df
-    return df.repartition(target)
-
-
 def tokens(lines: DataFrame, how: str = "whitespace", value: str = "value", keep=("line_id",)) -> DataFrame:
     """Each line with its token array."""
     return lines.select(*keep, tokenizer(how)(value).alias("tokens"))

@@ -20,7 +20,7 @@ from clicktally.operators.parse import parse_log
 from clicktally.plans.log_jobs import CLEAN_TOPIC_EXPR, VALID_LOG_CTE, log_lines, parsed_log
 from clicktally.session import run_folder
 from clicktally.sinks.files import preview, write_json
-from clicktally.sinks.store import CountStore
+from clicktally.sinks.store import CountStore, merge_add
 from clicktally.sources.files import read_table, table_path
 
 TOPIC_KEY = "name"
@@ -96,18 +96,29 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path)
 
 
-def batch_log_files_to_count_tables(spark: SparkSession, log_path: str, data_dir: str, batch_id: int = 1) -> DataFrame:
-    """The batch job: read click-log text files, count them, add the counts into both stored tables.
+def lasting_tables(spark: SparkSession, folder: str, data_dir: str | None = None) -> tuple[CountStore, CountStore]:
+    """The topic and the period table kept under ``folder``, for any number of loads by any number of jobs.
 
-    The stored ``newscount`` and ``periodcount`` of ``data_dir`` seed the
-    tables of this run.  Returns both tables after the load as
-    ``(target, key, count)``; loading the same batch id again changes nothing.
+    With ``data_dir``, tables that hold no load yet start from the stored ``newscount`` and ``periodcount``
+    there, read in place.
+    """
+    bases = [data_dir and table_path(data_dir, name) for name in ("newscount", "periodcount")]
+    return (
+        CountStore(spark, f"{folder}/newscount", TOPIC_KEY, base=bases[0]),
+        CountStore(spark, f"{folder}/periodcount", PERIOD_KEY, base=bases[1]),
+    )
+
+
+def batch_log_files_to_count_tables(
+    spark: SparkSession, log_path: str, topics: CountStore, periods: CountStore, batch_id: int = 1
+) -> DataFrame:
+    """The batch job: read click-log text files, count them, add the counts into both tables.
+
+    Each load grows what earlier loads left.  Returns both tables after the load as
+    ``(target, key, count)``; loading the same batch id again, from any job, changes nothing.
     """
-    run = run_folder(spark, "batch-load")
-    topics = seeded_store(spark, run, data_dir, "newscount", TOPIC_KEY)
-    periods = seeded_store(spark, run, data_dir, "periodcount", PERIOD_KEY)
     log = parse_log(read_log_files(spark, log_path), keep=[])
-    load_log_counts(log, topics, periods, "batch-load", batch_id, f"{run}/stage-{batch_id}")
+    load_log_counts(log, topics, periods, "batch-load", batch_id, f"{topics.root}-loads")
     return _both(topics, periods)
 
 
@@ -274,6 +285,6 @@ def narrow_table(table: DataFrame, key: str, path: str) -> DataFrame:
 
 
 def narrow_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merged topic table as 32-bit counts; overflow is an error, never a wrap."""
-    store = _merged(spark, data_dir, "newscount", TOPIC_KEY, "add")
-    return narrow_table(store.read(), TOPIC_KEY, f"{store.root}-int")
+    """The merged topic table as 32-bit counts; overflow is an error, never a wrap, and nothing is written."""
+    merged = merge_add(read_table(spark, data_dir, "newscount"), count_ops.topic_counts(parsed_log(spark, data_dir)), TOPIC_KEY)
+    return narrow_table(merged, TOPIC_KEY, f"{run_folder(spark, 'narrow-counts')}/newscount")

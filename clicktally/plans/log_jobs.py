@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clicktally.operators import counts as count_ops
 from clicktally.operators import parse as parse_ops
 from clicktally.operators import quality, sketches
+from clicktally.operators.cells import event_cells
 from clicktally.session import run_folder
 from clicktally.sinks.files import preview
 from clicktally.sources.files import read_table
@@ -201,7 +202,8 @@ SELECT (SELECT count(*) FROM log_lines) AS lines,
 
 def count_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row reconciliation of the click log; fails when a law does not hold."""
-    return quality.consistency_report(log_lines(spark, data_dir))
+    lines, log = log_lines(spark, data_dir), parsed_log(spark, data_dir)
+    return quality.consistency_report(lines, count_ops.topic_counts(log), count_ops.period_counts(log), event_cells(lines))
 
 
 # -- approximate answers ------------------------------------------------------

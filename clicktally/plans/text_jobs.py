@@ -142,7 +142,8 @@ def word_count_to_tab_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write non-empty word counts as ``word<TAB>count`` lines sorted by word; returns the lines."""
     path = f"{run_folder(spark, 'tab-text')}/counts"
     write_tab_text(word_count_nonempty(spark, data_dir), path)
-    return read_lines(spark, path)
+    # Files come back in no particular order; a token holds no tab.
+    return read_lines(spark, path).orderBy(F.substring_index("value", "\t", 1))
 
 
 # -- documents and estimates --------------------------------------------------
@@ -163,7 +164,7 @@ def document_lines(documents: DataFrame, text: str = "text") -> DataFrame:
 
 def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whitespace word counts over every line of every document."""
-    docs = word_ops.spread(read_table(spark, data_dir, "documents").select("text"))
+    docs = read_table(spark, data_dir, "documents").select("text")
     return word_ops.word_count(document_lines(docs), "whitespace")
 
 

@@ -38,17 +38,21 @@ def kafka_source(
     topics: str,
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
+    **options,
 ) -> DataFrame:
-    """Subscribe to queue topics as a stream of records (key, value, topic, partition, offset, ...)."""
-    reader = spark.readStream.format("kafka").options(**kafka_options(servers, topics, starting_offsets))
+    """Subscribe to queue topics as a stream of records (key, value, topic, partition, offset, ...).
+
+    Further ``options`` go to the connector, such as ``**{"kafka.security.protocol": "SASL_SSL"}``.
+    """
+    reader = spark.readStream.format("kafka").options(**kafka_options(servers, topics, starting_offsets, **options))
     if max_offsets_per_trigger is not None:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return reader.load()
 
 
-def kafka_batch(spark: SparkSession, servers: str, topics: str) -> DataFrame:
+def kafka_batch(spark: SparkSession, servers: str, topics: str, **options) -> DataFrame:
     """Every record currently held for the topics, as one batch (for backfills)."""
-    opts = kafka_options(servers, topics, "earliest")
+    opts = kafka_options(servers, topics, "earliest", **options)
     opts["endingOffsets"] = "latest"
     return spark.read.format("kafka").options(**opts).load()
 

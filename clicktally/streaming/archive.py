@@ -71,10 +71,10 @@ def start_ingest_counter(
 
 
 def queue_event_ids(records: DataFrame) -> DataFrame:
-    """Queue records as ``(line_id, value)`` lines: the id packs partition and offset, unique per record."""
+    """Queue records as ``(line_id, value)`` lines; topic, partition and offset make the id of a record."""
     from clicktally.functions.encoding import decode_utf8
 
     return records.select(
-        (F.col("partition").cast("bigint") * F.lit(1 << 48) + F.col("offset")).alias("line_id"),
+        F.concat_ws("-", "topic", "partition", "offset").alias("line_id"),
         decode_utf8("value").alias("value"),
     )

@@ -21,6 +21,8 @@ from replayed files.
 
 from __future__ import annotations
 
+import time
+
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -192,13 +194,18 @@ def _bind(hook: Callable[[str, int], None] | None, table: str) -> Callable[[int]
 
 
 def await_all(queries: list[StreamingQuery], timeout: float | None = None) -> None:
-    """Wait for every query to end and re-raise the first failure."""
-    for q in queries:
-        q.awaitTermination(timeout)
-    for q in queries:
-        err = q.exception()
-        if err is not None:
-            raise err
+    """Wait for every query to end.  If one fails, the others are stopped and its error is raised."""
+    until = None if timeout is None else time.monotonic() + timeout
+    while True:
+        running = [q for q in queries if q.isActive]
+        failure = next((q.exception() for q in queries if q not in running and q.exception()), None)
+        if failure is not None:
+            for q in running:
+                q.stop()
+            raise failure
+        if not running or until is not None and time.monotonic() >= until:
+            return
+        running[0].awaitTermination(0.5)
 
 
 def start_log_pipeline(

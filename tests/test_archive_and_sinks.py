@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import glob
+import os
 
 import pytest
+from pyspark.sql import functions as F
 from spark_helpers import assert_same_rows, spark_rows
 
 from clicktally.operators.cells import cells_to_records, event_cells, ingest_count
+from clicktally.operators.counts import period_counts, topic_counts
 from clicktally.operators.parse import parse_delimited, parse_log, parse_log_positional
 from clicktally.operators.quality import consistency_report
 from clicktally.operators.words import word_count
-from clicktally.plans import archive_jobs, count_table_jobs, log_jobs
+from clicktally.plans import archive_jobs, count_table_jobs, log_jobs, text_jobs
 from clicktally.session import run_folder
 from clicktally.sinks.files import write_pair_text, write_tab_text
 
@@ -89,8 +92,50 @@ def test_consistency_check_holds_and_fails_loudly(spark, sf_mid):
     row = log_jobs.count_consistency_check(spark, sf_mid).first()
     assert row["topic_total"] == row["period_total"] == row["valid_lines"]
     assert row["cells"] == 6 * row["valid_lines"] and row["lines"] >= row["valid_lines"]
-    bad = lines_df(spark).selectExpr("line_id", "CASE WHEN line_id = 1 THEN NULL ELSE value END AS value")
-    assert consistency_report(bad).count() == 1
+    lines = lines_df(spark).selectExpr("line_id", "CASE WHEN line_id = 1 THEN NULL ELSE value END AS value")
+    log = parse_log(lines, keep=["line_id"])
+    parts = {"topics": topic_counts(log), "periods": period_counts(log), "cells": event_cells(lines)}
+    assert consistency_report(lines, **parts).count() == 1
+    for name, key in (("topics", "name"), ("periods", "logtime"), ("cells", "row_key")):
+        first = parts[name].orderBy(*parts[name].columns).first()
+        same = F.lit(True)
+        for column in parts[name].columns:
+            same &= F.col(column) == first[column]
+        with pytest.raises(Exception, match="does not reconcile"):
+            consistency_report(lines, **{**parts, name: parts[name].where(~same)}).collect()
+
+
+def test_loads_of_two_days_add_up_and_repeat_harmlessly(spark):
+    root = run_folder(spark, "two-days")
+    for day in (1, 2):
+        spark.createDataFrame([(f"0{day}:00:00,u,[rain],1,1,x",)], "value STRING").write.text(f"{root}/day{day}")
+    spark.createDataFrame([("rain", 5)], "name STRING, count BIGINT").write.parquet(f"{root}/old/newscount.parquet")
+    spark.createDataFrame([], "logtime STRING, count BIGINT").write.parquet(f"{root}/old/periodcount.parquet")
+    for day, rain in ((1, 6), (2, 7), (2, 7), (1, 7)):
+        tables = count_table_jobs.lasting_tables(spark, f"{root}/tables", f"{root}/old")
+        rows = spark_rows(count_table_jobs.batch_log_files_to_count_tables(spark, f"{root}/day{day}", *tables, batch_id=day))
+        assert ("newscount", "rain", rain) in rows
+
+
+def test_overflow_of_narrow_counts_writes_nothing(spark, monkeypatch):
+    root = run_folder(spark, "overflow")
+    spark.createDataFrame([("rain", 2**31 - 1)], "name STRING, count BIGINT").write.parquet(f"{root}/newscount.parquet")
+    spark.createDataFrame([(1, "01:00:00,u,[rain],1,1,x")], "line_id BIGINT, value STRING").write.parquet(
+        f"{root}/log_lines.parquet"
+    )
+    monkeypatch.setattr(count_table_jobs, "run_folder", lambda *_: f"{root}/out")
+    with pytest.raises(Exception):
+        count_table_jobs.narrow_counts(spark, root)
+    assert not os.path.exists(f"{root}/out/newscount/_SUCCESS")
+    assert not glob.glob(f"{root}/out/**/part-*", recursive=True)
+
+
+def test_tab_text_comes_back_in_order_from_several_files(spark):
+    root = run_folder(spark, "tab-order")
+    lines = spark.range(3000).selectExpr("id AS line_id", "'f' AS file_name", "concat('w', id % 997, ' b', id) AS value")
+    lines.write.parquet(f"{root}/text_lines.parquet")
+    words = [r[0].split("\t")[0] for r in text_jobs.word_count_to_tab_text(spark, root).collect()]
+    assert words == sorted(words) and len(words) == 3997
 
 
 def test_narrowing_overflow_fails_the_job(spark, sf_small):
@@ -126,7 +171,8 @@ def test_batch_load_reads_text_files(spark, sf_mid):
     lines.repartition("file_name").sortWithinPartitions("line_no").select("file_name", "value").write.partitionBy(
         "file_name"
     ).option("lineSep", "\n").text(path)
-    got = spark_rows(count_table_jobs.batch_log_files_to_count_tables(spark, path, sf_mid))
+    tables = count_table_jobs.lasting_tables(spark, run_folder(spark, 'load-test'), sf_mid)
+    got = spark_rows(count_table_jobs.batch_log_files_to_count_tables(spark, path, *tables))
     assert_same_rows(got, duck_rows(sf_mid, count_table_jobs.BATCH_LOG_TO_COUNT_TABLES_SQL))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 from spark_helpers import assert_same_rows, data_root, duck_rows, spark_rows
 
-from clicktally.plans import archive_jobs, count_table_jobs, log_jobs, text_jobs, warehouse_jobs
+from clicktally.plans import archive_jobs, count_table_jobs, log_jobs, search_jobs, text_jobs, warehouse_jobs
 
 JOBS = [
     (log_jobs, "parse_log_strict"),
@@ -29,6 +29,10 @@ JOBS = [
     (log_jobs, "count_consistency_check"),
     (log_jobs, "heavy_users"),
     (log_jobs, "log_file_quality"),
+    (search_jobs, "hourly_views"),
+    (search_jobs, "user_sessions"),
+    (search_jobs, "next_searches"),
+    (search_jobs, "topic_report"),
     (count_table_jobs, "table_log_to_count_tables"),
     (count_table_jobs, "read_count_tables"),
     (count_table_jobs, "exposure_total"),

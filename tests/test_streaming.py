@@ -8,15 +8,16 @@ micro-batch each.
 from __future__ import annotations
 
 import pytest
-from spark_helpers import spark_rows
 from pyspark.sql import functions as F
+from spark_helpers import spark_rows
 
 from clicktally.operators import counts as count_ops
 from clicktally.operators.parse import parse_log
 from clicktally.operators.words import word_count
 from clicktally.session import run_folder
 from clicktally.sinks.store import AppendTable, CountStore, merge_add
-from clicktally.sources.queue import MESSAGE_SCHEMA, decode_messages, replay_stream
+from clicktally.sources.queue import MESSAGE_SCHEMA, decode_messages, kafka_options, replay_stream
+from clicktally.streaming.archive import queue_event_ids
 from clicktally.streaming.counts import await_all, start_delta_counts, start_running_totals
 from clicktally.streaming.words import start_word_batches, start_word_totals
 
@@ -223,3 +224,32 @@ def test_pipeline_in_totals_mode_replaces(spark):
     await_all(start_log_pipeline(line_stream(spark, f"{run}/in"), topics, None, f"{run}/ckpt", "totals", NOW, state_partitions=2))
     log = parse_log(spark.createDataFrame([(v,) for v in LINES], "value STRING"), keep=[])
     assert dict(spark_rows(topics.read())) == {"snow": 3, **dict(spark_rows(count_ops.topic_counts(log)))}
+
+
+def test_event_ids_differ_between_topics(spark):
+    records = spark.createDataFrame(
+        [("a", 0, 7, b"x"), ("b", 0, 7, b"x")], "topic STRING, partition INT, offset BIGINT, value BINARY"
+    )
+    assert queue_event_ids(records).select("line_id").distinct().count() == 2
+
+
+def test_waiting_raises_when_either_query_dies(spark):
+    run = run_folder(spark, "await-test")
+    spark.range(3).write.parquet(f"{run}/in")
+
+    def start(name, fail):
+        def write(batch, _):
+            if fail:
+                raise ValueError("sink lost")
+
+        stream = spark.readStream.schema("id BIGINT").parquet(f"{run}/in")
+        return stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{run}/{name}").start()
+
+    lasting, dying = start("one", False), start("two", True)
+    with pytest.raises(Exception, match="sink lost"):
+        await_all([lasting, dying], timeout=60)
+    assert not lasting.isActive
+
+
+def test_queue_options_reach_the_connector():
+    assert kafka_options("h:1", "t", **{"kafka.security.protocol": "SSL"})["kafka.security.protocol"] == "SSL"
