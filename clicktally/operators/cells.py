@@ -21,19 +21,16 @@ CELL_COLUMNS = ("row_key", "family", "qualifier", "value")
 COUNTER_SCHEMA = "row_key STRING, family STRING, qualifier STRING, count BIGINT"
 
 
-def to_cells(records: DataFrame, columns: Sequence[str], family: str = "log", key: str = "row_key") -> DataFrame:
-    """One ``(row_key, family, qualifier, value)`` row per record and column."""
-    cols = configured_columns(columns)
-    return (
-        records.select(key, *[F.col(c).cast("string") for c in cols])
-        .unpivot([key], cols, "qualifier", "value")
-        .select(F.col(key).alias("row_key"), F.lit(family).alias("family"), "qualifier", "value")
-    )
-
+def to_cells(events: DataFrame, columns: Sequence[str] = LOG_COLUMNS, family: str = "log") -> DataFrame:
+    """One ``(row_key, family, qualifier, value)`` row per event ``(row_key, f)`` and column.
 
-def cell_array(fields, columns: Sequence[str]):
-    """The cells of one event as an array of ``(qualifier, value)`` structs."""
-    return F.array(*[F.struct(F.lit(c).alias("qualifier"), F.get(fields, i).alias("value")) for i, c in enumerate(columns)])
+    The cells of an event follow each other, ordered by qualifier; events keep their order.
+    """
+    cells = [
+        F.struct(F.lit(name).alias("qualifier"), F.get("f", F.lit(i)).alias("value"))
+        for name, i in sorted((name, i) for i, name in enumerate(columns))
+    ]
+    return events.select("row_key", F.lit(family).alias("family"), F.inline(F.array(*cells)))
 
 
 def event_fields(lines: DataFrame, columns: Sequence[str], value: str = "value", id_col: str = "line_id") -> DataFrame:
@@ -57,9 +54,7 @@ def event_cells(
 ) -> DataFrame:
     """Cells of every line whose field count equals the configured column count."""
     cols = configured_columns(columns)
-    return event_fields(lines, cols, value, id_col).select(
-        "row_key", F.lit(family).alias("family"), F.inline(cell_array(F.col("f"), cols))
-    )
+    return to_cells(event_fields(lines, cols, value, id_col), cols, family)
 
 
 def cells_to_records(cells: DataFrame, columns: Sequence[str] = LOG_COLUMNS) -> DataFrame:

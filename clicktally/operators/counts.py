@@ -9,6 +9,8 @@ UTF-8 byte order, which is Spark's default string order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,16 +32,16 @@ def period_counts(log: DataFrame) -> DataFrame:
     return log.select("logtime").groupBy("logtime").count()
 
 
-def topic_and_period_counts(log: DataFrame) -> DataFrame:
+def topic_and_period_counts(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Both counts from one scan and one shuffle: ``(kind, key, count)``.
 
     Each record is expanded into a ``topic`` row and a ``period`` row and a
-    single aggregate counts both.
+    single aggregate counts both.  Columns named in ``by`` are counted apart and come first.
     """
     return (
-        log.select(strip_brackets("keywords").alias("topic"), F.col("logtime").alias("period"))
-        .unpivot([], ["topic", "period"], "kind", "key")
-        .groupBy("kind", "key")
+        log.select(*by, strip_brackets("keywords").alias("topic"), F.col("logtime").alias("period"))
+        .unpivot(list(by), ["topic", "period"], "kind", "key")
+        .groupBy(*by, "kind", "key")
         .count()
     )
 

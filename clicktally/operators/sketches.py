@@ -1,8 +1,10 @@
 """Approximate answers that stay cheap at any scale.
 
-* Distinct counts use HyperLogLog++ (``approx_count_distinct``): a fixed-size
-  register array per task, merged without shuffling keys.
-* Heavy hitters run in two passes.  A frequent-items sketch
+* Distinct counts use a HyperLogLog sketch: a few KB per task, merged without
+  shuffling keys.
+* ``frequent_items`` reads its input once and estimates the counts of frequent
+  keys within a stated error.
+* ``heavy_hitters`` gives exact counts, in two passes.  A frequent-items sketch
   (``approx_top_k``) proposes at most ``candidates`` keys without shuffling
   keys; then the proposed keys -- a set of known, bounded size, safe to
   broadcast -- are counted exactly in a second scan.  Reported counts are
@@ -12,23 +14,46 @@
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct(df: DataFrame, column: str, alias: str, rsd: float = 0.01) -> DataFrame:
-    """One row: the estimated number of distinct values of ``column`` (DOUBLE)."""
-    return df.agg(F.approx_count_distinct(column, rsd).cast("double").alias(alias))
+def approx_distinct(df: DataFrame, column: str, alias: str, bits: int = 14) -> DataFrame:
+    """One row: the estimated number of distinct values of ``column`` (DOUBLE), NULL left out.
+
+    The standard error is about ``1 / sqrt(2 ** bits)``.  Values are hashed first, as the sketch itself
+    would ignore the empty string.
+    """
+    hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+    return df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, F.lit(bits))).cast("double").alias(alias))
+
+
+def frequent_items(
+    df: DataFrame, key: str, share: float = 0.01, error: float = 0.02, alias: str = "count_estimate"
+) -> DataFrame:
+    """Keys holding at least ``share`` of all rows, with estimated counts: ``(key, <alias>)``.
+
+    Every such key is reported.  Estimates are never too low, and at most ``error`` too high for a key at the
+    threshold; a key just below it can therefore be reported too.
+    """
+    # The sketch is off by at most 3.5 rows in as many rows as it has counters.
+    tracked = math.ceil(3.5 / (error * share))
+    sketch = df.agg(
+        F.expr(f"approx_top_k(`{key}`, {math.ceil(2 / share)}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n")
+    )
+    found = sketch.select(F.explode("top").alias("t"), "n").where(F.col("t.count") >= F.col("n") * F.lit(Decimal(str(share))))
+    return found.select(F.col("t.item").alias(key), F.col("t.count").cast("double").alias(alias))
 
 
 def heavy_hitters(
     df: DataFrame,
     key: str,
     share: float = 0.01,
-    candidates: int = 200,
-    tracked: int = 10000,
+    candidates: int | None = None,
+    tracked: int | None = None,
     alias: str = "count_estimate",
 ) -> DataFrame:
     """Keys holding at least ``share`` of all rows: ``(key, <alias>)``.
@@ -38,10 +63,12 @@ def heavy_hitters(
     ``tracked >= 40 / share``.  At most ``1 / share`` keys reach the threshold
     and fewer than ``2 / share`` keys can look as if they do, so with
     ``candidates >= 2 / share`` every key at the threshold is proposed, and the
-    exact recount decides.
+    exact recount decides.  Both follow ``share`` unless given.
     """
     if not 0 < share <= 1:
         raise ValueError("share must be in (0, 1]")
+    candidates = math.ceil(2 / share) if candidates is None else candidates
+    tracked = math.ceil(100 / share) if tracked is None else tracked
     if candidates < int(2 / share):
         raise ValueError("candidates must be at least 2 / share")
     if tracked < int(40 / share):

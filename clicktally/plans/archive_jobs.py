@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktally.functions.fields import LOG_COLUMNS
 from clicktally.operators import cells as cell_ops
+from clicktally.operators.parse import configured_columns
 from clicktally.plans.log_jobs import VALID_LOG_CTE, log_lines
 from clicktally.session import run_folder
 from clicktally.sinks.files import write_cells
@@ -37,9 +38,9 @@ def archive_log(
     new.  Fewer than two configured columns is rejected before anything is
     read.
     """
-    cells = cell_ops.event_cells(lines, columns, family)
+    names = configured_columns(columns)
     cells_path, counter_path = f"{folder}/cells", f"{folder}/counter"
-    write_cells(cells, cells_path, order)
+    write_cells(cell_ops.event_fields(lines, names), cells_path, names, family, order)
     cell_ops.ingest_count(lines, family, column=counter_column).write.mode("errorifexists").parquet(counter_path)
     return cells_path, counter_path
 

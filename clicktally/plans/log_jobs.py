@@ -216,9 +216,9 @@ def approx_distinct_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Topics holding at least 1% of valid lines, with their counts."""
+    """Topics holding at least 1% of valid lines, with counts estimated in one pass."""
     topics = parse_ops.clean_topics(parsed_log(spark, data_dir), keep=[])
-    return sketches.heavy_hitters(topics, "name", share=0.01)
+    return sketches.frequent_items(topics, "name", share=0.01)
 
 
 HEAVY_USERS_SQL = (

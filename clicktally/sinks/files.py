@@ -6,9 +6,14 @@ job, and Spark's commit protocol makes it appear whole or not at all.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktally.functions.fields import LOG_COLUMNS
+from clicktally.operators.cells import to_cells
+
 
 def pair_lines(counts: DataFrame, word: str = "word", count: str = "count") -> DataFrame:
     """``(word,count)`` text lines."""
@@ -35,8 +40,13 @@ def write_tab_text(counts: DataFrame, path: str, word: str = "word", count: str
     tab_lines(ordered, word, count).write.mode("errorifexists").text(path)
 
 
-def write_cells(cells: DataFrame, path: str, order: str = "global") -> None:
-    """Write archive cells ordered by row key, then qualifier.
+def write_cells(
+    events: DataFrame, path: str, columns: Sequence[str] = LOG_COLUMNS, family: str = "log", order: str = "global"
+) -> None:
+    """Write the cells of events ``(row_key, f)``, ordered by row key, then qualifier.
+
+    Events are put in order whole and turned into cells after that, so that
+    one row per event is shuffled and not one per cell.
 
     ``order="global"``: range partitioning on the unique row key, so part
     files taken in name order hold ascending key ranges and even a very
@@ -46,12 +56,12 @@ def write_cells(cells: DataFrame, path: str, order: str = "global") -> None:
     sampling pass -- for archives read by key lookups or whole-table scans.
     """
     if order == "global":
-        spread = cells.repartitionByRange("row_key")
+        spread = events.repartitionByRange("row_key")
     elif order == "file":
-        spread = cells.repartition("row_key")
+        spread = events.repartition("row_key")
     else:
         raise ValueError("order must be 'global' or 'file'")
-    spread.sortWithinPartitions("row_key", "qualifier").write.mode("errorifexists").parquet(path)
+    to_cells(spread.sortWithinPartitions("row_key"), columns, family).write.mode("errorifexists").parquet(path)
 
 
 def write_json(df: DataFrame, path: str) -> None:

@@ -16,17 +16,21 @@ from clicktally.streaming.counts import (
     use_rocksdb_state,
     writer_id,
 )
+from clicktally.streaming.ranking import hour_topic_counts, hourly_ranking, start_hourly_ranking
 from clicktally.streaming.words import start_console_preview, start_word_batches, start_word_totals
 
 __all__ = [
     "await_all",
     "delta_writer",
     "drain",
+    "hour_topic_counts",
+    "hourly_ranking",
     "queue_event_ids",
     "replace_writer",
     "start_cell_archive",
     "start_console_preview",
     "start_delta_counts",
+    "start_hourly_ranking",
     "start_ingest_counter",
     "start_log_pipeline",
     "start_running_totals",

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 from spark_helpers import assert_same_rows, spark_rows
 
-from clicktally.operators.cells import cells_to_records, event_cells, ingest_count
+from clicktally.functions.fields import LOG_COLUMNS
+from clicktally.operators.cells import cells_to_records, event_cells, event_fields, ingest_count
 from clicktally.operators.counts import period_counts, topic_counts
 from clicktally.operators.parse import parse_delimited, parse_log, parse_log_positional
 from clicktally.operators.quality import consistency_report
@@ -218,17 +219,17 @@ def test_load_that_died_between_tables_can_run_again(spark, sf_small):
 def test_file_ordered_archive_sorts_each_file_without_sampling(spark, sf_small):
     from clicktally.sinks.files import write_cells
 
-    cells = event_cells(spark.read.parquet(f"{sf_small}/log_lines.parquet"))
+    events = event_fields(spark.read.parquet(f"{sf_small}/log_lines.parquet"), LOG_COLUMNS)
     path = f"{run_folder(spark, 'file-order-test')}/cells"
-    write_cells(cells, path, order="file")
+    write_cells(events, path, order="file")
     total = 0
     for p in sorted(glob.glob(path + "/part-*")):
-        keys = [r["row_key"] for r in spark.read.parquet(p).collect()]
+        keys = [(r["row_key"].encode("utf-8"), r["qualifier"]) for r in spark.read.parquet(p).collect()]
         total += len(keys)
-        assert keys == sorted(keys, key=lambda k: k.encode("utf-8"))
-    assert total == cells.count()
+        assert keys == sorted(keys)
+    assert total == 6 * events.count()
     with pytest.raises(ValueError):
-        write_cells(cells, path + "-x", order="sideways")
+        write_cells(events, path + "-x", order="sideways")
 
 
 def test_dashboard_payload_is_served_as_one_json_object(spark, sf_small):

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 from spark_helpers import assert_same_rows, data_root, duck_rows, spark_rows
 
-from clicktally.plans import archive_jobs, count_table_jobs, log_jobs, search_jobs, text_jobs, warehouse_jobs
+from clicktally.plans import archive_jobs, count_table_jobs, hourly_jobs, log_jobs, search_jobs, text_jobs, warehouse_jobs
 
 JOBS = [
     (log_jobs, "parse_log_strict"),
@@ -45,6 +45,7 @@ JOBS = [
     (count_table_jobs, "upsert_replace_period_counts"),
     (count_table_jobs, "upsert_add_replayed_batch"),
     (count_table_jobs, "narrow_counts"),
+    (hourly_jobs, "hourly_log_loads"),
     (archive_jobs, "archive_events_to_cells"),
     (archive_jobs, "ingest_counter"),
     (archive_jobs, "event_cells"),

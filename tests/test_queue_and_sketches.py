@@ -109,3 +109,29 @@ def test_heavy_hitter_threshold_is_exact_at_the_boundary(spark):
     rows = [("hot",)] * 3 + [(f"k{i}",) for i in range(397)]
     got = heavy_hitters(spark.createDataFrame(rows, "k STRING"), "k", share=0.0075, candidates=300).collect()
     assert [r["k"] for r in got] == ["hot"]
+
+
+def test_heavy_hitters_take_small_shares(spark, sf_mid):
+    from clicktally.operators.sketches import heavy_hitters
+
+    exact = exact_topics(sf_mid)
+    topics = log_jobs.clean_topics(spark, sf_mid)
+    got = {r["name"]: r["count_estimate"] for r in heavy_hitters(topics, "name", share=0.002).collect()}
+    assert got == {k: c for k, c in exact.items() if c >= 0.002 * sum(exact.values())}
+
+
+def test_distinct_estimate_counts_the_empty_string_but_not_null(spark):
+    from clicktally.operators.sketches import approx_distinct
+
+    rows = spark.createDataFrame([("",), ("a",), ("a",), (None,)], "k STRING")
+    assert approx_distinct(rows, "k", "n").first()["n"] == 2
+    assert approx_distinct(rows.where("false"), "k", "n").first()["n"] == 0
+
+
+def test_frequent_items_report_every_key_at_the_share(spark):
+    from clicktally.operators.sketches import frequent_items
+
+    rows = spark.range(300_000).selectExpr("CASE WHEN id % 50 = 0 THEN 'hot' WHEN id % 100 = 1 THEN 'edge' ELSE string(id) END AS k")
+    got = {r["k"]: r["count_estimate"] for r in frequent_items(rows, "k").collect()}
+    assert set(got) == {"hot", "edge"}
+    assert 6000 <= got["hot"] <= 6060 and 3000 <= got["edge"] <= 3060

@@ -253,3 +253,21 @@ def test_waiting_raises_when_either_query_dies(spark):
 
 def test_queue_options_reach_the_connector():
     assert kafka_options("h:1", "t", **{"kafka.security.protocol": "SSL"})["kafka.security.protocol"] == "SSL"
+
+
+def test_hourly_ranking_counts_late_records_and_continues_after_a_restart(spark):
+    """Made-up views of three topics in two hours; the last file holds a late view of the first hour."""
+    from clicktally.streaming.ranking import start_hourly_ranking
+
+    run = run_folder(spark, "ranking-test")
+    views = [[(0, "b"), (10, "a"), (3600, "a,")], [(3700, "b"), (3601, "[b]"), (7199, "c")], [(3599, "b"), (3650, "")]]
+    store = CountStore(spark, f"{run}/views", "hour_topic")
+    seen = []
+    for i, part in enumerate(views):
+        rows = [(t, f"00:00:00,u,{name.rstrip(',')},1,1,url") for t, name in part] + [(5, "short line")]
+        df = spark.createDataFrame(rows, "t BIGINT, value STRING").select(F.timestamp_seconds("t").alias("timestamp"), "value")
+        df.coalesce(1).write.parquet(f"{run}/input/part={i}")
+        stream = replay_stream(spark, f"{run}/input/part=*", "timestamp TIMESTAMP, value STRING")
+        publish = lambda ranking, batch_id: seen.append(ranking.withColumn("hour_start", F.unix_seconds("hour_start")).collect())
+        start_hourly_ranking(stream, store, f"{run}/checkpoint", publish, n=2, trigger=NOW).awaitTermination()
+    assert sorted(tuple(r) for r in seen[-1]) == [(0, 1, "b", 2, 0), (0, 2, "a", 1, 0), (3600, 1, "b", 2, 2), (3600, 2, "", 1, 0)]
