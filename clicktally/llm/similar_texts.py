@@ -4,8 +4,9 @@ A text is the set of its five-word shingles.  Each run starts with all texts in
 has a random order of all possible shingles; every text takes the shingle of its own that comes first
 and moves on to the child of that shingle.  Two texts stay together with a probability equal to their
 similarity.  Nodes that are small enough stop and become leaves; the others split again, up to
-``depth`` times (a corpus of billions needs 4, where 2 do for millions).  Runs repeat with new orders, as many as it takes for a pair at the threshold to meet
-in a leaf with the target recall, even if all its nodes split to the full depth.
+``depth`` times (a corpus of billions needs 4, where 2 do for millions).  Runs repeat with new orders, as
+many as it takes for a pair at the threshold to meet in a leaf with the target recall, even if all its nodes
+split to the full depth.
 
 All pairs within a leaf are compared exactly.  A leaf that can't be split, such as thousands of near
 copies, is compared in blocks, so that no task holds more than two blocks, and nothing is left out.
