@@ -39,14 +39,20 @@ def test_word_counts_have_no_python(spark, sf_mid):
 
 
 def test_heavy_hitters_broadcast_only_the_bounded_candidates(spark, sf_mid):
-    plan = plan_text(log_jobs.approx_top_topics(spark, sf_mid), "simple")
+    plan = plan_text(log_jobs.heavy_users(spark, sf_mid), "simple")
     assert "BroadcastExchange" in plan
     assert "approx_top_k" in plan
 
 
-def test_reconciliation_reads_the_log_once(spark, sf_mid):
+def test_topic_estimates_read_the_log_once(spark, sf_mid):
+    plan = plan_text(log_jobs.approx_top_topics(spark, sf_mid), "simple")
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_reconciliation_reads_the_log_once_for_each_part(spark, sf_mid):
+    # Lines, topics, periods and cells are made apart from each other, or there would be nothing to reconcile.
     plan = plan_text(log_jobs.count_consistency_check(spark, sf_mid), "simple")
-    assert plan.count("FileScan parquet") == 1 and "Exchange hashpartitioning" in plan
+    assert plan.count("FileScan parquet") == 4 and "Exchange hashpartitioning" in plan
 
 
 def test_count_table_merge_shuffles_only_the_incoming_counts(spark):
