@@ -48,7 +48,8 @@ def load_log_counts(
     the same fixed numbers instead of the log again.  A load that died
     between the two merges can simply be run again: the table that already
     holds the batch skips it.  Returns False when both tables already hold
-    this writer's ``batch_id``.
+    this writer's ``batch_id`` or a later one, so loads that may come in any
+    order or at the same time need a writer each.
     """
     spark = log.sparkSession
     done_t = topics.state(writer)[1]
@@ -116,9 +117,10 @@ def batch_log_files_to_count_tables(
 
     Each load grows what earlier loads left.  Returns both tables after the load as
     ``(target, key, count)``; loading the same batch id again, from any job, changes nothing.
+    Batch ids may come in any order, and several at the same time.
     """
     log = parse_log(read_log_files(spark, log_path), keep=[])
-    load_log_counts(log, topics, periods, "batch-load", batch_id, f"{topics.root}-loads")
+    load_log_counts(log, topics, periods, f"batch-load:{batch_id}", batch_id, f"{topics.root}-loads")
     return _both(topics, periods)
 
 
@@ -128,7 +130,7 @@ def table_log_to_count_tables(spark: SparkSession, data_dir: str, batch_id: int
     topics = seeded_store(spark, run, data_dir, "newscount", TOPIC_KEY)
     periods = seeded_store(spark, run, data_dir, "periodcount", PERIOD_KEY)
     log = parse_log(log_lines(spark, data_dir), keep=[])
-    load_log_counts(log, topics, periods, "batch-load", batch_id, f"{run}/stage-{batch_id}")
+    load_log_counts(log, topics, periods, f"batch-load:{batch_id}", batch_id, f"{run}/stage-{batch_id}")
     return _both(topics, periods)
 
 

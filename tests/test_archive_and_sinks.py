@@ -118,6 +118,17 @@ def test_loads_of_two_days_add_up_and_repeat_harmlessly(spark):
         assert ("newscount", "rain", rain) in rows
 
 
+def test_a_late_day_is_added_after_a_later_one(spark):
+    root = run_folder(spark, "late-day")
+    for day in (1, 2):
+        spark.createDataFrame([(f"0{day}:00:00,u,[rain],1,1,x",)], "value STRING").write.text(f"{root}/day{day}")
+    for day, rain in ((2, 1), (1, 2), (1, 2), (2, 2)):
+        tables = count_table_jobs.lasting_tables(spark, f"{root}/tables")
+        rows = spark_rows(count_table_jobs.batch_log_files_to_count_tables(spark, f"{root}/day{day}", *tables, batch_id=day))
+        assert ("newscount", "rain", rain) in rows
+        assert sum(count for target, _, count in rows if target == "periodcount") == rain
+
+
 def test_overflow_of_narrow_counts_writes_nothing(spark, monkeypatch):
     root = run_folder(spark, "overflow")
     spark.createDataFrame([("rain", 2**31 - 1)], "name STRING, count BIGINT").write.parquet(f"{root}/newscount.parquet")
