@@ -5,6 +5,10 @@ link density, by those of the blocks before and after it, and by what encloses i
 names itself a menu, footer, advert, form or comment, or neither.  A decision tree, trained on the small table
 below, tells content from the rest.  Scripts, styles, comments and the head hold no text.
 
+Names such as "sidebar" also stand on tags around a whole page.  They say nothing on body, main and article tags, nor
+after "has" or "with"; beside a name such as "post" they leave the part to its words and links.  A part that holds
+most of the page's text while next to none is found outside it is a wrapper, and so is a form with most of the text.
+
 Character references are decoded, white space in a block becomes one space, and blocks are joined in page order
 by an empty line.  Null and empty pages, and pages without content, give an empty text.  Broken markup, such as
 unclosed tags or a page cut off in the middle, is read as far as it goes.  Repeated rows get equal texts.
@@ -42,6 +46,8 @@ _INLINE = frozenset(
 _PARTS = frozenset("article aside body div dl fieldset footer form header main menu nav ol section table ul".split())
 _ASIDE_TAGS = frozenset("aside fieldset footer form header menu nav".split())
 _MAIN_TAGS = frozenset("article main".split())
+#: Tags that never wrap a page.
+_NEVER_WRAPPERS = frozenset("aside footer menu nav".split())
 #: Words in a class, id or role that name a part beside the content.
 _ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs byline comment comments consent "
@@ -50,6 +56,10 @@ _ASIDE_NAMES = frozenset(
     "sponsor sponsored subscribe tags teaser toolbar widget".split()
 )
 _MAIN_NAMES = frozenset("article content entry main post story".split())
+#: What follows these words in a name is something that the part has or lacks, not what it is.
+_HAVING = re.compile(r"(?:^|[^a-z])(?:has|have|no|with|without)(?:[^a-z].*|$)")
+#: A wrapper without an article tag holds so many words; an article of so many words is one.
+_WRAPPER_WORDS, _ARTICLE_WORDS = 50, 20
 
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "part")
 
@@ -102,11 +112,24 @@ LABELLED_BLOCKS = """
 """
 
 
+@dataclass
+class Part:
+    """A part of the page: what its names say (-1: beside the content, 1: article, 0: both, None: nothing), and its text."""
+
+    tag: str = ""
+    named: int | None = None
+    outer: Part | None = None
+    words: int = 0
+    article: bool = False
+    wrapper: bool = False
+    kind: int = 0
+
+
 @dataclass
 class Block:
     """Text between two block tags, its words and those of them in links, and what encloses it."""
 
-    part: int
+    part: Part
     pieces: list[str] = field(default_factory=list)
     words: int = 0
     linked: int = 0
@@ -116,17 +139,22 @@ class Block:
         return 100 * self.linked / self.words if self.words else 0.0
 
 
-def _part(tag: str, attributes: str, outer: int) -> int:
-    """Whether a part of the page is beside the content (-1), in an article (1) or neither (0)."""
-    names = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    if outer < 0 or names & _ASIDE_NAMES or tag in _ASIDE_TAGS and not (tag == "header" and outer > 0):
-        return -1
-    return 1 if tag in _MAIN_TAGS or names & _MAIN_NAMES else outer
+def _named(tag: str, attributes: str) -> int | None:
+    """What the names in a tag's class, id and role say of the part."""
+    if tag == "body" or tag in _MAIN_TAGS:
+        return None
+    found = set()
+    for match in _NAMES.finditer(attributes):
+        for name in (match[1] or match[2] or match[3] or "").lower().split():
+            words = set(re.split(r"[^a-z]+", _HAVING.sub("", name)))
+            found |= {-1} if words & _ASIDE_NAMES else {1} if words & _MAIN_NAMES else set()
+    return sum(found) if found else None
 
 
-def blocks(html: str) -> list[Block]:
-    """The page's text blocks in order, empty ones left out."""
-    found, open_parts, in_link = [Block(0)], [("", 0)], False
+def blocks(html: str) -> tuple[list[Block], list[Part]]:
+    """The page's text blocks in order, empty ones left out, and its parts, outer ones first."""
+    parts = [Part()]
+    found, open_parts, in_link = [Block(parts[0])], [parts[0]], False
     for piece in _PIECE.finditer(html):
         text, tag = piece["text"], (piece["tag"] or "").lower()
         if text:
@@ -141,13 +169,41 @@ def blocks(html: str) -> list[Block]:
             found[-1].pieces.append(" ")
         elif tag and tag not in _INLINE:
             if tag in _PARTS and not piece["close"]:
-                open_parts.append((tag, _part(tag, piece["attributes"], open_parts[-1][1])))
-            elif tag in _PARTS and any(name == tag for name, _ in open_parts):
-                while open_parts.pop()[0] != tag:
+                parts.append(Part(tag, _named(tag, piece["attributes"]), open_parts[-1], article=tag in _MAIN_TAGS))
+                open_parts.append(parts[-1])
+            elif tag in _PARTS and any(part.tag == tag for part in open_parts):
+                while open_parts.pop().tag != tag:
                     pass
-            found.append(Block(open_parts[-1][1]))
+            found.append(Block(open_parts[-1]))
             in_link = False
-    return [block for block in found if block.words]
+    for block in found:
+        block.part.words += block.words - block.linked
+    for part in reversed(parts[1:]):
+        part.outer.words += part.words
+        part.outer.article |= part.article
+    return [block for block in found if block.words], parts
+
+
+def _page_wide(part: Part, page: Part) -> bool:
+    return 2 * part.words > page.words and (part.article or part.words >= _WRAPPER_WORDS)
+
+
+def _set_kinds(parts: list[Part]) -> None:
+    """Whether each part is beside the content (-1), in an article (1) or neither (0)."""
+    for part in parts[1:]:
+        outer = part.outer.kind
+        if part.tag == "main":
+            part.kind = 1
+        elif outer < 0:
+            part.kind = -1
+        elif part.wrapper or part.tag == "form" and _page_wide(part, parts[0]):
+            part.kind = outer
+        elif part.tag in _ASIDE_TAGS and not (part.tag == "header" and outer > 0):
+            part.kind = -1
+        elif part.tag == "article":
+            part.kind = 1
+        else:
+            part.kind = outer if part.named is None else part.named
 
 
 def grow_tree(rows: np.ndarray, labels: np.ndarray) -> tuple | float:
@@ -174,18 +230,32 @@ def content_tree() -> tuple | float:
     return grow_tree(table_[:, :-1], table_[:, -1])
 
 
-def main_text(html: str | None) -> str:
-    """The text of the blocks that the tree takes for content."""
-    found = blocks(html or "")
-    none, kept = Block(0), []
+def _content(found: list[Block]) -> list[Block]:
+    """The blocks that the tree takes for content."""
+    none, kept = Block(Part()), []
     for before, block, after in zip([none, *found], found, [*found[1:], none], strict=False):
-        features = (block.words, block.links, before.words, before.links, after.words, after.links, block.part)
+        features = (block.words, block.links, before.words, before.links, after.words, after.links, block.part.kind)
         tree = content_tree()
         while isinstance(tree, tuple):
             tree = tree[2] if features[tree[0]] <= tree[1] else tree[3]
         if tree >= 0.5:
-            kept.append(" ".join("".join(block.pieces).split()))
-    return "\n\n".join(kept)
+            kept.append(block)
+    return kept
+
+
+def main_text(html: str | None) -> str:
+    """The text of the page's content."""
+    found, parts = blocks(html or "")
+    while True:
+        _set_kinds(parts)
+        kept = _content(found)
+        # Parts beside the content that lie in no other such part: one of them at most is page-wide.
+        aside = (p for p in parts[1:] if p.kind < 0 <= p.outer.kind and p.tag not in _NEVER_WRAPPERS)
+        widest = next((p for p in aside if _page_wide(p, parts[0])), None)
+        in_article = sum(block.words for block in kept if block.part.kind > 0)
+        if not widest or in_article >= _ARTICLE_WORDS or 10 * sum(block.words for block in kept) >= widest.words:
+            return "\n\n".join(" ".join("".join(block.pieces).split()) for block in kept)
+        widest.wrapper = True
 
 
 def extracted(html: str = "html") -> Column:

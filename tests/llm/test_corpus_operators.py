@@ -242,6 +242,32 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p></p><br>") == ""
 
 
+@pytest.mark.parametrize(
+    ("start", "end"),
+    [
+        ("<body class='single-post has-sidebar'>", "</body>"),
+        ("<body><article class='post share'>", "</article></body>"),
+        ("<body><form id=form1 action=x>", "</form></body>"),
+        ("<body><form id=form1 action=x><article>", "</article></form></body>"),
+        ("<body><div class='layout-sidebar'><div class=text>", "</div></div></body>"),
+        ("<body><div class='entry-content social-share'>", "</div></body>"),
+        ("<body><div class=ad>An advert that is never closed.", "</body>"),
+    ],
+)
+def test_names_around_a_whole_page_do_not_hide_it(start, end):
+    want = [sentence(i, 25) for i in range(3)]
+    comments = f"<div class=comments><p>{sentence(9, 30)}</p></div>"
+    page = f"<html>{start}<nav><a href=x>Home</a></nav>{''.join(f'<p>{t}</p>' for t in want)}{comments}{end}</html>"
+    text = html_text.main_text(page)
+    assert all(t in text for t in want) and sentence(9, 30) not in text and "Home" not in text
+
+
+def test_long_comments_stay_out():
+    comments = "".join(f"<article class=comment><p>{sentence(i, 40)}</p></article>" for i in range(20))
+    page = f"<body><div class=post><p>{sentence(50, 25)}</p></div><div id=comments>{comments}</div></body>"
+    assert html_text.main_text(page) == sentence(50, 25)
+
+
 def test_pipeline_runs_on_odd_rows(spark, odd, tmp_path):
     odd.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(10, 0), (11, None)], "doc_id BIGINT, toxic INT").write.parquet(f"{tmp_path}/labels.parquet")
