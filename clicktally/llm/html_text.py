@@ -17,6 +17,7 @@ unclosed tags or a page cut off in the middle, is read as far as it goes.  Repea
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cache
 from html import unescape
@@ -30,12 +31,14 @@ from clicktally.llm.common import table
 
 _PIECE = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<hidden>script|style|noscript|template|title|svg|iframe|textarea|select|button|object)\b.*?(?:</(?P=hidden)\s*>|\Z)"
+    r"|<(?P<hidden>script|style|title|iframe|textarea)\b.*?(?:</(?P=hidden)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[!?/a-z][^>]*(?:>|\Z)"
     r"|(?P<text>[^<]+|<)",
     re.IGNORECASE | re.DOTALL,
 )
+#: Further tags whose text is not shown; without a closing tag they hide nothing.
+_HIDDEN = frozenset("button noscript object select svg template".split())
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 #: Tags inside a line of text; every other tag ends a block.
 _INLINE = frozenset(
@@ -151,11 +154,32 @@ def _named(tag: str, attributes: str) -> int | None:
     return sum(found) if found else None
 
 
+def _shown(html: str) -> Iterator[re.Match]:
+    """The page's tags and texts in order, without hidden tags and what they enclose."""
+    pieces, opened, ends = list(_PIECE.finditer(html)), {tag: [] for tag in _HIDDEN}, {}
+    for place, piece in enumerate(pieces):
+        tag = (piece["tag"] or "").lower()
+        if tag not in _HIDDEN:
+            continue
+        if not piece["close"]:
+            if tag not in ("svg", "object") or not piece["attributes"].endswith("/"):
+                opened[tag].append(place)
+        elif opened[tag]:
+            ends[opened[tag].pop()] = place
+    place = 0
+    while place < len(pieces):
+        if place in ends:
+            place = ends[place]
+        elif (pieces[place]["tag"] or "").lower() not in _HIDDEN:
+            yield pieces[place]
+        place += 1
+
+
 def blocks(html: str) -> tuple[list[Block], list[Part]]:
     """The page's text blocks in order, empty ones left out, and its parts, outer ones first."""
     parts = [Part()]
     found, open_parts, in_link = [Block(parts[0])], [parts[0]], False
-    for piece in _PIECE.finditer(html):
+    for piece in _shown(html):
         text, tag = piece["text"], (piece["tag"] or "").lower()
         if text:
             text = unescape(text)

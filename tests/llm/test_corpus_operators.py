@@ -262,6 +262,18 @@ def test_names_around_a_whole_page_do_not_hide_it(start, end):
     assert all(t in text for t in want) and sentence(9, 30) not in text and "Home" not in text
 
 
+@pytest.mark.parametrize(
+    "tag",
+    ["<svg class='line'/>", "<object data='x' />", "<button>", "<noscript>", "<select>", "<template>", "<svg>", "<object>"],
+)
+def test_hidden_tags_without_an_end_do_not_hide_the_rest(tag):
+    name = re.match(r"<(\w+)", tag)[1]
+    first, second, third = (sentence(i, 25) for i in range(3))
+    later = f"<{name}>Not <{name}>to be</{name}> shown</{name}>"
+    assert html_text.main_text(f"<p>{first}</p>{tag}<p>{second}</p>{later}<p>{third}</p>") == f"{first}\n\n{second}\n\n{third}"
+    assert html_text.main_text(f"<p>{first}</p><script>var a = 1;<p>{second}</p>") == first
+
+
 def test_long_comments_stay_out():
     comments = "".join(f"<article class=comment><p>{sentence(i, 40)}</p></article>" for i in range(20))
     page = f"<body><div class=post><p>{sentence(50, 25)}</p></div><div id=comments>{comments}</div></body>"
