@@ -32,7 +32,7 @@ class QualitySettings:
     """``rows`` bounds the labelled sample; words within ``reach`` tokens are company."""
 
     rows: int = 10_000
-    buckets: int = 8_192
+    buckets: int = 2**18
     size: int = 32
     reach: int = 2
     hidden: int = 32
@@ -46,12 +46,15 @@ def tokens(text: str | None, buckets: int) -> np.ndarray:
 def add_company(sums: np.ndarray, found: np.ndarray, reach: int) -> None:
     """Add to every word's row the random vectors of its neighbours: two entries each, +1 and -1."""
     buckets, size = sums.shape
+    words, rows = np.unique(found, return_inverse=True)
+    added = np.zeros((len(words), size), np.int64)
     rng = np.random.default_rng(5)
     plus, minus = rng.integers(0, size, buckets), rng.integers(0, size, buckets)
     for step in range(1, reach + 1):
-        for word, near in ((found[:-step], found[step:]), (found[step:], found[:-step])):
+        for row, near in ((rows[:-step], found[step:]), (rows[step:], found[:-step])):
             for place, sign in ((plus, 1), (minus, -1)):
-                sums += sign * np.bincount(word * size + place[near], minlength=sums.size).reshape(sums.shape)
+                added += sign * np.bincount(row * size + place[near], minlength=added.size).reshape(added.shape)
+    sums[words] += added
 
 
 def word_vectors(docs: DataFrame, settings: QualitySettings) -> np.ndarray:
@@ -72,14 +75,15 @@ def word_vectors(docs: DataFrame, settings: QualitySettings) -> np.ndarray:
                     held, count = [], 0
         if held:
             add_company(sums, np.concatenate(held), s.reach)
-        used = np.flatnonzero(np.abs(sums).sum(axis=1))
+        used = np.flatnonzero(sums.any(axis=1))
         yield pd.DataFrame(sums[used], columns=columns).assign(bucket=used)
 
     schema = ", ".join(f"{c} long" for c in [*columns, "bucket"])
     found = docs.select("text").mapInPandas(gather, schema).groupBy("bucket").agg(*(F.sum(c).alias(c) for c in columns))
-    rows = found.toPandas()
-    vectors = np.zeros((s.buckets, s.size), np.float32)
-    vectors[rows["bucket"].to_numpy(int)] = rows[columns].to_numpy(np.float32)
+    rows = found.select("bucket", *(F.col(c).cast("float") for c in columns)).toArrow()
+    vectors, used = np.zeros((s.buckets, s.size), np.float32), rows["bucket"].to_numpy()
+    for i, column in enumerate(columns):
+        vectors[used, i] = rows[column].to_numpy()
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 

@@ -203,6 +203,25 @@ def test_quality_is_learned_from_company(spark):
     assert ((odd >= 0) & (odd <= 1)).all()
 
 
+def test_rare_words_have_vectors_of_their_own():
+    words = " ".join(f"word{i}" for i in range(20_000))
+    assert len(np.unique(quality_model.tokens(words, quality_model.QualitySettings().buckets))) > 19_000
+
+
+def test_company_equals_a_plain_sum():
+    found, sums = np.array([3, 5, 3, 0, 0, 7]), np.zeros((9, 4), np.int64)
+    quality_model.add_company(sums, found, 2)
+    rng = np.random.default_rng(5)
+    plus, minus = rng.integers(0, 4, 9), rng.integers(0, 4, 9)
+    want = np.zeros_like(sums)
+    for i, word in enumerate(found):
+        for k in range(max(0, i - 2), min(len(found), i + 3)):
+            if k != i:
+                want[word, plus[found[k]]] += 1
+                want[word, minus[found[k]]] -= 1
+    assert (sums == want).all()
+
+
 def test_languages_of_mixed_and_odd_texts(spark):
     letters = {"xx": "abcde", "yy": "fghij", "zz": "αβγδε"}
     names = list(letters)
