@@ -62,7 +62,9 @@ def measured(docs: DataFrame, *keep: str) -> DataFrame:
 
 def _queued(rows: DataFrame, weights: tuple[float, ...], most: int) -> tuple[DataFrame, DataFrame]:
     """``rows`` with slice, source_size, target and queue position; and the sources' sizes."""
-    rows = rows.withColumn("slice", F.pmod("turn", F.lit(max(64, rows.count() // _SLICE))))
+    # Slices are cut by the leading bits, so the order is that of turn itself, however many there are.
+    bits = max(6, (rows.count() // _SLICE).bit_length())
+    rows = rows.withColumn("slice", F.shiftright("turn", 64 - bits))
     sums = saved(
         rows.groupBy("source", "slice").agg(F.sum("size").alias("sent"), F.max("size").alias("largest")),
         "source-slices",

@@ -105,6 +105,16 @@ def test_the_mix_meets_its_targets(spark, odd):
     assert mix_sources.mix(odd.limit(0)).count() == 0
 
 
+def test_the_mix_does_not_depend_on_the_number_of_slices(spark, monkeypatch):
+    docs = frame(spark, [sentence(i, 5 + i % 7) for i in range(600)], sources=["a"] * 400 + ["b"] * 200)
+    mixes = []
+    for rows in (2_000, 2):
+        monkeypatch.setattr(mix_sources, "_SLICE", rows)
+        taken = mix_sources.mixed(mix_sources.measured(docs, "doc_id")).select("doc.doc_id", "times")
+        mixes.append(sorted(map(tuple, taken.collect())))
+    assert mixes[0] == mixes[1]
+
+
 def test_targets_stop_at_three_times_a_source(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 90)], "source STRING, source_size BIGINT")
     targets = {r["source"]: r["target"] for r in mix_sources.source_targets(sizes, (5, 2, 1), 3).collect()}
