@@ -3,8 +3,8 @@
 The batch load counts a click log and adds the counts into both tables under a
 batch id; the upserts merge one load by adding or by replacing; the dashboard
 jobs read the tables back and rank them.  Stored tables are never modified in
-place: a run seeds a ``CountStore`` from the stored Parquet table and commits
-new versions next to it, under the run's own folder.
+place: a run starts a ``CountTable`` from the stored Parquet table and keeps its
+loads under the run's own folder.
 """
 
 from __future__ import annotations
@@ -20,56 +20,47 @@ from clicktally.operators.parse import parse_log
 from clicktally.plans.log_jobs import CLEAN_TOPIC_EXPR, VALID_LOG_CTE, log_lines, parsed_log
 from clicktally.session import run_folder
 from clicktally.sinks.files import preview, write_json
-from clicktally.sinks.store import CountStore, merge_add
+from clicktally.sinks.count_table import CountTable, merged
 from clicktally.sources.files import read_table, table_path
 
 TOPIC_KEY = "name"
 PERIOD_KEY = "logtime"
 
 
-def seeded_store(spark: SparkSession, run: str, data_dir: str, table: str, key: str) -> CountStore:
+def seeded_store(spark: SparkSession, run: str, data_dir: str, table: str, key: str) -> CountTable:
     """A store under ``run`` that starts from the stored table, read in place (nothing is copied)."""
-    return CountStore(spark, f"{run}/{table}", key, base=table_path(data_dir, table))
+    return CountTable(spark, f"{run}/{table}", key, base=table_path(data_dir, table))
 
 
 def load_log_counts(
     log: DataFrame,
-    topics: CountStore,
-    periods: CountStore,
+    topics: CountTable,
+    periods: CountTable,
     writer: str,
     batch_id: int,
     stage_dir: str,
     show: bool = True,
-) -> bool:
+) -> None:
     """Count one load of parsed click records and add it into both tables.
 
     Both counts come from one scan and one shuffle, and are written once under
-    ``stage_dir`` (a new sub-folder per attempt) so that the two merges read
-    the same fixed numbers instead of the log again.  A load that died
-    between the two merges can simply be run again: the table that already
-    holds the batch skips it.  Returns False when both tables already hold
-    this writer's ``batch_id`` or a later one, so loads that may come in any
-    order or at the same time need a writer each.
+    ``stage_dir`` (a new sub-folder per attempt) so that the two tables get
+    the same fixed numbers without reading the log again.  A load that died
+    half-way can simply be run again under its writer and batch id.
     """
-    spark = log.sparkSession
-    done_t = topics.state(writer)[1]
-    done_p = periods.state(writer)[1]
-    if done_t is not None and done_p is not None and batch_id <= min(done_t, done_p):
-        return False
     attempt = f"{stage_dir.rstrip('/')}/{uuid.uuid4().hex[:12]}"
     count_ops.topic_and_period_counts(log).write.mode("errorifexists").parquet(attempt)
-    staged = spark.read.parquet(attempt)
+    staged = log.sparkSession.read.parquet(attempt)
     topic_delta = staged.where(F.col("kind") == "topic").select(F.col("key").alias(TOPIC_KEY), "count")
     period_delta = staged.where(F.col("kind") == "period").select(F.col("key").alias(PERIOD_KEY), "count")
     if show:
         preview(count_ops.top_keys(topic_delta, TOPIC_KEY, 20), 20, title="topic counts of this load", schema=True)
         preview(count_ops.top_keys(period_delta, PERIOD_KEY, 20), 20, title="period counts of this load", schema=True)
-    topics.add(topic_delta, writer, batch_id)
-    periods.add(period_delta, writer, batch_id)
-    return True
+    topics.upsert_add(topic_delta, writer, batch_id)
+    periods.upsert_add(period_delta, writer, batch_id)
 
 
-def _both(topics: CountStore, periods: CountStore) -> DataFrame:
+def _both(topics: CountTable, periods: CountTable) -> DataFrame:
     return count_ops.read_counts(topics.read(), periods.read())
 
 
@@ -97,7 +88,7 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path)
 
 
-def lasting_tables(spark: SparkSession, folder: str, data_dir: str | None = None) -> tuple[CountStore, CountStore]:
+def lasting_tables(spark: SparkSession, folder: str, data_dir: str | None = None) -> tuple[CountTable, CountTable]:
     """The topic and the period table kept under ``folder``, for any number of loads by any number of jobs.
 
     With ``data_dir``, tables that hold no load yet start from the stored ``newscount`` and ``periodcount``
@@ -105,13 +96,13 @@ def lasting_tables(spark: SparkSession, folder: str, data_dir: str | None = None
     """
     bases = [data_dir and table_path(data_dir, name) for name in ("newscount", "periodcount")]
     return (
-        CountStore(spark, f"{folder}/newscount", TOPIC_KEY, base=bases[0]),
-        CountStore(spark, f"{folder}/periodcount", PERIOD_KEY, base=bases[1]),
+        CountTable(spark, f"{folder}/newscount", TOPIC_KEY, base=bases[0]),
+        CountTable(spark, f"{folder}/periodcount", PERIOD_KEY, base=bases[1]),
     )
 
 
 def batch_log_files_to_count_tables(
-    spark: SparkSession, log_path: str, topics: CountStore, periods: CountStore, batch_id: int = 1
+    spark: SparkSession, log_path: str, topics: CountTable, periods: CountTable, batch_id: int = 1
 ) -> DataFrame:
     """The batch job: read click-log text files, count them, add the counts into both tables.
 
@@ -202,16 +193,16 @@ FROM newscount s FULL OUTER JOIN inc i ON s.name = i.name"""
 )
 
 
-def _merged(spark: SparkSession, data_dir: str, table: str, key: str, how: str, times: int = 1) -> CountStore:
+def _merged(spark: SparkSession, data_dir: str, table: str, key: str, how: str, times: int = 1) -> CountTable:
     run = run_folder(spark, f"upsert-{how}-{table}")
     store = seeded_store(spark, run, data_dir, table, key)
     log = parsed_log(spark, data_dir)
     incoming = count_ops.topic_counts(log) if key == TOPIC_KEY else count_ops.period_counts(log)
     for _ in range(times):
         if how == "add":
-            store.add(incoming, f"load-{table}", 1)
+            store.upsert_add(incoming, f"load-{table}", 1)
         else:
-            store.replace(incoming, f"load-{table}", 1)
+            store.upsert_replace(incoming, f"load-{table}", 1)
     return store
 
 
@@ -288,5 +279,5 @@ def narrow_table(table: DataFrame, key: str, path: str) -> DataFrame:
 
 def narrow_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged topic table as 32-bit counts; overflow is an error, never a wrap, and nothing is written."""
-    merged = merge_add(read_table(spark, data_dir, "newscount"), count_ops.topic_counts(parsed_log(spark, data_dir)), TOPIC_KEY)
-    return narrow_table(merged, TOPIC_KEY, f"{run_folder(spark, 'narrow-counts')}/newscount")
+    table = merged(read_table(spark, data_dir, "newscount"), count_ops.topic_counts(parsed_log(spark, data_dir)), TOPIC_KEY)
+    return narrow_table(table, TOPIC_KEY, f"{run_folder(spark, 'narrow-counts')}/newscount")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicktally.functions.fields import LOG_COLUMNS, field_count
@@ -11,9 +11,9 @@ from clicktally.operators.parse import parse_log
 from clicktally.plans.count_table_jobs import lasting_tables
 from clicktally.plans.log_jobs import CLEAN_TOPIC_EXPR, LINE_FIELDS_EXPR, log_lines
 from clicktally.session import run_folder
-from clicktally.sinks.store import CountStore
+from clicktally.sinks.count_table import CountTable
 
-LOAD_COLUMNS = "load STRING, lines BIGINT, valid_lines BIGINT, topics BIGINT, new_topics BIGINT, new_periods BIGINT, newssum BIGINT"
+_WRITER = "log-file:"
 
 HOURLY_LOG_LOADS_SQL = f"""
 WITH raw AS (SELECT regexp_extract(file_name, '[^/]*$') AS load, {LINE_FIELDS_EXPR} AS f FROM log_lines),
@@ -30,7 +30,7 @@ SELECT load, lines, valid_lines,
 FROM loads"""
 
 
-def add_log_loads(lines: DataFrame, topics: CountStore, periods: CountStore, folder: str, submissions: int = 1) -> DataFrame:
+def add_log_loads(lines: DataFrame, topics: CountTable, periods: CountTable, folder: str, submissions: int = 1) -> DataFrame:
     """Add the views of every log file to both tables, one file after another in name order.
 
     A load is all lines whose ``file_name`` ends in the same name.  All loads are counted in one pass, written to
@@ -39,31 +39,44 @@ def add_log_loads(lines: DataFrame, topics: CountStore, periods: CountStore, fol
     retries does.
 
     Returns one row per load: its lines, valid lines and topics, the topics and logtimes that the tables lacked
-    before it, and the sum of all topic counts after it.
+    before it, and the sum of all topic counts after it.  A key is new in the first load that has it, so one pass
+    over all loads tells what each of them adds.
     """
     spark = lines.sparkSession
     named = lines.withColumn("load", F.substring_index("file_name", "/", -1))
     by_load = topic_and_period_counts(parse_log(named, keep=["load"]), by=["load"])
-    by_load.orderBy("load").write.mode("errorifexists").parquet(folder)
-    counts = spark.read.schema(by_load.schema).parquet(folder)
+    by_load.write.mode("errorifexists").partitionBy("kind", "load").parquet(f"{folder}/counts")
+    counts = spark.read.schema(by_load.schema).parquet(f"{folder}/counts")
     valid = F.count_if(field_count("value") == len(LOG_COLUMNS))
-    loads = named.groupBy("load").agg(F.count(F.lit(1)).alias("lines"), valid.alias("valid_lines")).orderBy("load")
-    report = []
-    for load, n_lines, n_valid in loads.collect():
-        keys, new = [], []
-        for store, kind in ((topics, "topic"), (periods, "period")):
-            delta = counts.where((F.col("load") == load) & (F.col("kind") == kind)).select(F.col("key").alias(store.key), "count")
-            known = store.read().select(store.key, F.lit(True).alias("known"))
-            found = delta.join(known, store.key, "left").agg(F.count(F.lit(1)), F.count_if(F.col("known").isNull())).first()
-            keys.append(found[0])
-            new.append(found[1])
+    loads = named.groupBy("load").agg(F.count(F.lit(1)).alias("lines"), valid.alias("valid_lines"))
+    report = loads.join(counts.where("kind = 'topic'").groupBy("load").agg(F.count(F.lit(1)).alias("topics")), "load", "left")
+    for table, kind, name in ((topics, "topic", "new_topics"), (periods, "period", "new_periods")):
+        added = counts.where(F.col("kind") == kind).join(_held(table), "load", "left_anti")
+        first = added.groupBy("key").agg(F.min("load").alias("load"))
+        new = first.join(table.read().select(F.col(table.key).alias("key")), "key", "left_anti")
+        report = report.join(new.groupBy("load").agg(F.count(F.lit(1)).alias(name)), "load", "left")
+    # One row per log file: few enough to be summed up in one task.
+    report = report.join(_held(topics).withColumn("held", F.lit(True)), "load", "left")
+    grown = F.sum(F.when(F.col("held"), 0).otherwise(F.col("valid_lines"))).over(Window.orderBy("load"))
+    before = exposure_total(topics.read()).first()["newssum"]
+    report = report.fillna(0, ["topics", "new_topics", "new_periods"]).withColumn("newssum", grown + F.lit(before))
+    report.select("load", "lines", "valid_lines", "topics", "new_topics", "new_periods", "newssum").write.parquet(f"{folder}/report")
+    report = spark.read.parquet(f"{folder}/report")
+    for load in [row["load"] for row in report.select("load").orderBy("load").collect()]:
+        for table, kind in ((topics, "topic"), (periods, "period")):
+            delta = counts.where((F.col("kind") == kind) & (F.col("load") == load)).select(F.col("key").alias(table.key), "count")
             for _ in range(submissions):
-                store.add(delta, f"log-file:{load}", 1)
-        report.append((load, n_lines, n_valid, keys[0], *new, exposure_total(topics.read()).first()["newssum"]))
-    return spark.createDataFrame(report, LOAD_COLUMNS)
+                table.upsert_add(delta, _WRITER + load, 1)
+    return report
+
+
+def _held(table: CountTable) -> DataFrame:
+    """The log files that a table holds already."""
+    writers = table.loads().where(F.col("writer").startswith(_WRITER))
+    return writers.select(F.expr(f"substring(writer, {len(_WRITER) + 1})").alias("load")).distinct()
 
 
 def hourly_log_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each hour's log file added to the stored tables, every load handed in twice."""
     run = run_folder(spark, "hourly-loads")
-    return add_log_loads(log_lines(spark, data_dir), *lasting_tables(spark, run, data_dir), f"{run}/counts", submissions=2)
+    return add_log_loads(log_lines(spark, data_dir), *lasting_tables(spark, run, data_dir), f"{run}/loads", submissions=2)

@@ -1,5 +1,6 @@
-"""Count-table store and file sinks."""
+"""Count tables and file sinks."""
 
+from clicktally.sinks.count_table import CountTable, merged
 from clicktally.sinks.files import (
     pair_lines,
     preview,
@@ -9,29 +10,12 @@ from clicktally.sinks.files import (
     write_pair_text,
     write_tab_text,
 )
-from clicktally.sinks.store import (
-    AppendTable,
-    Commit,
-    CommitLog,
-    CountStore,
-    merge_add,
-    merge_replace,
-    upsert_add,
-    upsert_replace,
-)
-
 __all__ = [
-    "AppendTable",
-    "Commit",
-    "CommitLog",
-    "CountStore",
-    "merge_add",
-    "merge_replace",
+    "CountTable",
+    "merged",
     "pair_lines",
     "preview",
     "tab_lines",
-    "upsert_add",
-    "upsert_replace",
     "write_cells",
     "write_json",
     "write_pair_text",

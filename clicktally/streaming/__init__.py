@@ -4,7 +4,6 @@ from clicktally.streaming.archive import queue_event_ids, start_cell_archive, st
 from clicktally.streaming.counts import (
     await_all,
     delta_writer,
-    drain,
     replace_writer,
     start_delta_counts,
     start_log_pipeline,
@@ -22,7 +21,6 @@ from clicktally.streaming.words import start_console_preview, start_word_batches
 __all__ = [
     "await_all",
     "delta_writer",
-    "drain",
     "hour_topic_counts",
     "hourly_ranking",
     "queue_event_ids",

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clicktally.functions.fields import LOG_COLUMNS
 from clicktally.operators.cells import event_cells
-from clicktally.sinks.store import CountStore
+from clicktally.sinks.count_table import CountTable
 from clicktally.streaming.counts import writer_id
 
 ARCHIVE_TRIGGER = {"processingTime": "1 second"}
@@ -48,7 +48,7 @@ def start_cell_archive(
 
 def start_ingest_counter(
     lines: DataFrame,
-    counter: CountStore,
+    counter: CountTable,
     checkpoint: str,
     row: str = "incRow",
     trigger: dict | None = None,
@@ -60,7 +60,7 @@ def start_ingest_counter(
         delta = batch.agg(F.count(F.lit(1)).alias(counter.count)).select(
             F.lit(row).alias(counter.key), counter.count
         )
-        counter.add(delta, writer, batch_id)
+        counter.upsert_add(delta, writer, batch_id)
 
     return (
         lines.writeStream.foreachBatch(write)

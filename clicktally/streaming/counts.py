@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clicktally.operators import counts as count_ops
 from clicktally.operators.parse import parse_log
-from clicktally.sinks.store import CountStore
+from clicktally.sinks.count_table import CountTable
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -47,8 +47,8 @@ def writer_id(checkpoint: str) -> str:
 
 
 def delta_writer(
-    topics: CountStore | None,
-    periods: CountStore | None,
+    topics: CountTable | None,
+    periods: CountTable | None,
     writer: str,
     on_batch: Callable[[int], None] | None = None,
 ) -> Callable[[DataFrame, int], None]:
@@ -65,7 +65,7 @@ def delta_writer(
             for store, kind in ((topics, "topic"), (periods, "period")):
                 if store is not None:
                     delta = counts.where(F.col("kind") == kind).select(F.col("key").alias(store.key), "count")
-                    store.add(delta, writer, batch_id)
+                    store.upsert_add(delta, writer, batch_id)
         finally:
             counts.unpersist()
         if on_batch is not None:
@@ -76,8 +76,8 @@ def delta_writer(
 
 def start_delta_counts(
     lines: DataFrame,
-    topics: CountStore | None,
-    periods: CountStore | None,
+    topics: CountTable | None,
+    periods: CountTable | None,
     checkpoint: str,
     trigger: dict | None = None,
     name: str | None = None,
@@ -94,24 +94,13 @@ def start_delta_counts(
     return writer.start()
 
 
-def drain(batch: DataFrame) -> None:
-    """Run a micro-batch without writing it anywhere.
-
-    A stateful query's state for a batch is committed only when the batch
-    DataFrame runs, so a replayed batch that the table already holds must
-    still be run once.
-    """
-    batch.write.format("noop").mode("overwrite").save()
-
-
 def replace_writer(
-    store: CountStore, writer: str, on_batch: Callable[[int], None] | None = None
+    store: CountTable, writer: str, on_batch: Callable[[int], None] | None = None
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function replacing the changed keys of one table."""
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        if not store.replace(changed, writer, batch_id):
-            drain(changed)
+        store.upsert_replace(changed, writer, batch_id)
         if on_batch is not None:
             on_batch(batch_id)
 
@@ -150,8 +139,8 @@ def start_stateful(writer, spark, state_partitions: int | None) -> StreamingQuer
 
 def start_running_totals(
     lines: DataFrame,
-    topics: CountStore | None,
-    periods: CountStore | None,
+    topics: CountTable | None,
+    periods: CountTable | None,
     checkpoint_root: str,
     trigger: dict | None = None,
     rocksdb: bool = True,
@@ -210,8 +199,8 @@ def await_all(queries: list[StreamingQuery], timeout: float | None = None) -> No
 
 def start_log_pipeline(
     lines: DataFrame,
-    topics: CountStore | None,
-    periods: CountStore | None,
+    topics: CountTable | None,
+    periods: CountTable | None,
     checkpoint: str,
     mode: str = "deltas",
     trigger: dict | None = None,
@@ -230,25 +219,25 @@ def start_log_pipeline(
     raise ValueError("mode must be 'deltas' or 'totals'")
 
 
-def stream_topic_deltas(lines: DataFrame, target: CountStore, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def stream_topic_deltas(lines: DataFrame, target: CountTable, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Add each micro-batch's topic counts into the topic table."""
     return start_delta_counts(lines, target, None, checkpoint, trigger)
 
 
-def stream_period_deltas(lines: DataFrame, target: CountStore, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def stream_period_deltas(lines: DataFrame, target: CountTable, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Add each micro-batch's logtime counts into the period table."""
     return start_delta_counts(lines, None, target, checkpoint, trigger)
 
 
 def stream_topic_totals(
-    lines: DataFrame, target: CountStore, checkpoint_root: str, trigger: dict | None = None, state_partitions: int | None = None
+    lines: DataFrame, target: CountTable, checkpoint_root: str, trigger: dict | None = None, state_partitions: int | None = None
 ) -> StreamingQuery:
     """Keep running topic totals and replace the changed topics in the topic table."""
     return start_running_totals(lines, target, None, checkpoint_root, trigger, state_partitions=state_partitions)[0]
 
 
 def stream_period_totals(
-    lines: DataFrame, target: CountStore, checkpoint_root: str, trigger: dict | None = None, state_partitions: int | None = None
+    lines: DataFrame, target: CountTable, checkpoint_root: str, trigger: dict | None = None, state_partitions: int | None = None
 ) -> StreamingQuery:
     """Keep running logtime totals and replace the changed logtimes in the period table."""
     return start_running_totals(lines, None, target, checkpoint_root, trigger, state_partitions=state_partitions)[0]

@@ -2,9 +2,9 @@
 
 * ``start_word_totals`` keeps running totals in state and, in complete mode,
   emits the whole table every trigger: it is printed like a console sink and
-  becomes the new content of the output table.
-* ``start_word_batches`` counts each micro-batch on its own, with no state,
-  and appends ``(batch_id, word, count)`` rows; a replayed batch is skipped.
+  sets the counts of the output table.
+* ``start_word_batches`` counts each micro-batch on its own, with no state;
+  the output table's ``batches`` tell what each one brought.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicktally.functions.tokens import split_space
-from clicktally.sinks.store import AppendTable, CountStore
-from clicktally.streaming.counts import drain, start_stateful, use_rocksdb_state, writer_id
+from clicktally.sinks.count_table import CountTable
+from clicktally.streaming.counts import start_stateful, use_rocksdb_state, writer_id
 
 WORD_TRIGGER = {"processingTime": "1 second"}
 
@@ -26,12 +26,11 @@ def space_tokens(lines: DataFrame, value: str = "value", alias: str = "value") -
     return lines.select(F.explode(split_space(value)).alias(alias))
 
 
-def totals_writer(store: CountStore, writer: str, show: int = 20) -> Callable[[DataFrame, int], None]:
+def totals_writer(store: CountTable, writer: str, show: int = 20) -> Callable[[DataFrame, int], None]:
     def write(table: DataFrame, batch_id: int) -> None:
         table = table.persist()
         try:
-            if not store.overwrite(table, writer, batch_id):
-                drain(table)
+            store.upsert_replace(table, writer, batch_id)
             if show:
                 print(f"-------------------------------------------\nBatch: {batch_id}\n-------------------------------------------")
                 table.orderBy(F.desc("count"), F.asc(store.key)).show(show, truncate=False)
@@ -43,7 +42,7 @@ def totals_writer(store: CountStore, writer: str, show: int = 20) -> Callable[[D
 
 def start_word_totals(
     lines: DataFrame,
-    store: CountStore,
+    store: CountTable,
     checkpoint: str,
     trigger: dict | None = None,
     show: int = 20,
@@ -63,18 +62,17 @@ def start_word_totals(
     return start_stateful(writer, lines.sparkSession, state_partitions)
 
 
-def batch_counts_writer(table: AppendTable, writer: str) -> Callable[[DataFrame, int], None]:
+def batch_counts_writer(table: CountTable, writer: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = space_tokens(batch, alias="word").groupBy("word").count()
-        table.append(counts.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "word", "count"), writer, batch_id)
+        table.upsert_add(space_tokens(batch, alias=table.key).groupBy(table.key).count(), writer, batch_id)
 
     return write
 
 
 def start_word_batches(
-    lines: DataFrame, table: AppendTable, checkpoint: str, trigger: dict | None = None
+    lines: DataFrame, table: CountTable, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Per-micro-batch ``(batch_id, word, count)`` of space-split tokens, appended to ``table``."""
+    """Counts of the space-split tokens of each micro-batch, added into ``table``."""
     return (
         lines.writeStream.foreachBatch(batch_counts_writer(table, writer_id(checkpoint)))
         .option("checkpointLocation", checkpoint)

@@ -12,7 +12,7 @@ from clicktally.operators.cells import event_cells, ingest_count
 from clicktally.operators.parse import parse_log
 from clicktally.operators.quality import quarantine
 from clicktally.session import run_folder
-from clicktally.sinks.store import CountStore
+from clicktally.sinks.count_table import CountTable, merged
 
 
 def test_every_line_lands_once_and_totals_agree(spark, odd_dir):
@@ -35,14 +35,14 @@ def test_accumulated_deltas_equal_one_batch_for_any_split(spark, sf_small, cuts)
     loads = [lines.where(F.col("line_id") % 4 == p) for p in parts]
     rest = lines.where(~(F.col("line_id") % 4).isin(parts))
     loads.append(rest)
-    store = CountStore(spark, run_folder(spark, "split-law"), "name", base=f"{sf_small}/newscount.parquet")
-    totals = CountStore(spark, run_folder(spark, "split-law-totals"), "name", base=f"{sf_small}/newscount.parquet")
+    store = CountTable(spark, run_folder(spark, "split-law"), "name", base=f"{sf_small}/newscount.parquet")
+    totals = CountTable(spark, run_folder(spark, "split-law-totals"), "name", base=f"{sf_small}/newscount.parquet")
     seen = None
     for batch_id, load in enumerate(loads):
         log = parse_log(load, keep=["line_id"])
-        store.add(count_ops.topic_counts(log), "loads", batch_id)
+        store.upsert_add(count_ops.topic_counts(log), "loads", batch_id)
         seen = log if seen is None else seen.unionByName(log)
-        totals.replace(count_ops.topic_counts(seen), "totals", batch_id)
+        totals.upsert_replace(count_ops.topic_counts(seen), "totals", batch_id)
     stored = spark.read.parquet(f"{sf_small}/newscount.parquet")
     whole = count_ops.topic_counts(parse_log(lines, keep=[]))
     want_add = dict(spark_rows(stored.unionByName(whole).groupBy("name").agg(F.sum("count"))))
@@ -60,8 +60,6 @@ KEYS = st.sampled_from(["", "rain", "Rain", "it's new", "天气", " rain", "a[b]
     st.lists(st.tuples(KEYS, st.integers(min_value=0, max_value=10**6)), max_size=12),
 )
 def test_merges_match_a_plain_model(spark, stored, incoming):
-    from clicktally.sinks.store import merge_add, merge_replace
-
     schema = "name STRING, count BIGINT"
     old = spark.createDataFrame(list(stored.items()), schema)
     new = spark.createDataFrame(incoming, schema)
@@ -71,5 +69,11 @@ def test_merges_match_a_plain_model(spark, stored, incoming):
     want_add = dict(stored)
     for k, c in summed.items():
         want_add[k] = want_add.get(k, 0) + c
-    assert dict(spark_rows(merge_add(old, new, "name", "count", 4))) == want_add
-    assert dict(spark_rows(merge_replace(old, new, "name", "count", 4))) == {**stored, **summed}
+    assert dict(spark_rows(merged(old, new, "name"))) == want_add
+    added, replaced = (CountTable(spark, run_folder(spark, "merge-model"), "name") for _ in range(2))
+    for table in (added, replaced):
+        table.upsert_replace(old, "start", 0)
+    added.upsert_add(new, "load", 1)
+    replaced.upsert_replace(new, "load", 1)
+    assert dict(spark_rows(added.read())) == want_add
+    assert dict(spark_rows(replaced.read())) == {**stored, **summed}

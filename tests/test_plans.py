@@ -55,18 +55,13 @@ def test_reconciliation_reads_the_log_once_for_each_part(spark, sf_mid):
     assert plan.count("FileScan parquet") == 4 and "Exchange hashpartitioning" in plan
 
 
-def test_count_table_merge_shuffles_only_the_incoming_counts(spark):
+def test_count_table_is_shuffled_once_to_be_read(spark):
     from clicktally.session import run_folder
-    from clicktally.sinks.store import CountStore, merge_add
-
-    rows = [("rain", 5), ("snow", 3)]
-    store = CountStore(spark, run_folder(spark, "merge-plan-test"), "name", buckets=8)
-    store.overwrite(spark.createDataFrame(rows, "name STRING, count BIGINT"), "seed", 0)
-    delta = spark.createDataFrame([("rain", 2), ("new", 1)], "name STRING, count BIGINT")
-    bucketed = plan_text(merge_add(store.read(), delta, "name", "count", 8), "simple")
-    plain = plan_text(merge_add(spark.createDataFrame(rows, "name STRING, count BIGINT"), delta, "name", "count", 8), "simple")
-    assert "Bucketed: true" in bucketed
-    # The stored side is read in place: one shuffle fewer than for an unbucketed table.
-    assert shuffles(bucketed) == shuffles(plain) - 1
-    # Incoming rows are summed per task before they move.
-    assert "partial_sum" in bucketed
+    from clicktally.sinks.count_table import CountTable
+
+    table = CountTable(spark, run_folder(spark, "read-plan-test"), {"hour": "BIGINT", "name": "STRING"})
+    table.upsert_add(spark.createDataFrame([(0, "rain", 2), (3600, "rain", 1)], "hour BIGINT, name STRING, count BIGINT"), "load", 1)
+    plan = plan_text(table.read().where("hour = 3600"), "simple")
+    assert shuffles(plan) == 1
+    # A filter on a key reaches the files.
+    assert "EqualTo(hour,3600)" in plan

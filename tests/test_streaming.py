@@ -15,7 +15,7 @@ from clicktally.operators import counts as count_ops
 from clicktally.operators.parse import parse_log
 from clicktally.operators.words import word_count
 from clicktally.session import run_folder
-from clicktally.sinks.store import AppendTable, CountStore, merge_add
+from clicktally.sinks.count_table import CountTable, merged
 from clicktally.sources.queue import MESSAGE_SCHEMA, decode_messages, kafka_options, replay_stream
 from clicktally.streaming.archive import queue_event_ids
 from clicktally.streaming.counts import await_all, start_delta_counts, start_running_totals
@@ -57,16 +57,16 @@ def stored(spark):
 
 
 def new_stores(spark, run):
-    topics = CountStore(spark, f"{run}/newscount", "name")
-    topics.overwrite(stored(spark), "seed", 0)
-    periods = CountStore(spark, f"{run}/periodcount", "logtime")
+    topics = CountTable(spark, f"{run}/newscount", "name")
+    topics.upsert_add(stored(spark), "seed", 0)
+    periods = CountTable(spark, f"{run}/periodcount", "logtime")
     return topics, periods
 
 
 def batch_result(spark):
     log = parse_log(spark.createDataFrame([(v,) for v in LINES], "value STRING"), keep=[])
     return (
-        dict(spark_rows(merge_add(stored(spark), count_ops.topic_counts(log), "name"))),
+        dict(spark_rows(merged(stored(spark), count_ops.topic_counts(log), "name"))),
         dict(spark_rows(count_ops.period_counts(log))),
     )
 
@@ -145,12 +145,12 @@ def test_word_streams_equal_batch_word_count(spark):
     text = ["a b  a", " a", "", "   ", "x\ty a", "a\r"]
     stage_batches(spark, f"{run}/in", [text[:2], text[2:4], text[4:]])
     want = dict(spark_rows(word_count(spark.createDataFrame([(t,) for t in text], "value STRING"), "space")))
-    totals = CountStore(spark, f"{run}/totals", "value")
+    totals = CountTable(spark, f"{run}/totals", "value")
     await_all([start_word_totals(line_stream(spark, f"{run}/in"), totals, f"{run}/ckpt-totals", NOW, show=0)])
     assert dict(spark_rows(totals.read())) == want
-    batches = AppendTable(spark, f"{run}/batches", "batch_id BIGINT, word STRING, count BIGINT")
+    batches = CountTable(spark, f"{run}/batches", "word")
     await_all([start_word_batches(line_stream(spark, f"{run}/in"), batches, f"{run}/ckpt-batches", NOW)])
-    per_batch = batches.read()
+    per_batch = batches.batches()
     assert per_batch.select("batch_id").distinct().count() == 3
     summed = dict(spark_rows(per_batch.groupBy("word").agg(F.sum("count"))))
     assert summed == want and want[""] == 3
@@ -163,7 +163,7 @@ def test_stream_archive_and_counter_match_batch(spark):
     run = run_folder(spark, "archive-stream-test")
     stage_batches(spark, f"{run}/in", BATCHES)
     stream = replay_stream(spark, f"{run}/in/phase-*", "line_id BIGINT, value STRING")
-    counter = CountStore(spark, f"{run}/counter", "row_key")
+    counter = CountTable(spark, f"{run}/counter", "row_key")
     await_all([
         start_cell_archive(stream, f"{run}/cells", f"{run}/ckpt-cells", trigger=NOW),
         start_ingest_counter(stream, counter, f"{run}/ckpt-counter", trigger=NOW),
@@ -197,15 +197,14 @@ def test_console_preview_runs_over_every_batch(spark):
 
 
 def test_single_table_streams(spark):
-    from clicktally.sinks.store import upsert_add
     from clicktally.streaming import stream_period_deltas, stream_period_totals
 
     run = run_folder(spark, "single-table-test")
     stage_batches(spark, f"{run}/in", BATCHES)
-    deltas = CountStore(spark, f"{run}/deltas", "logtime")
-    upsert_add(deltas, spark.createDataFrame([("00:00:01", 10)], "logtime STRING, count BIGINT"), "seed", 0)
-    totals = CountStore(spark, f"{run}/totals", "logtime")
-    totals.overwrite(spark.createDataFrame([("00:00:01", 10), ("23:59:59", 1)], "logtime STRING, count BIGINT"), "seed", 0)
+    deltas = CountTable(spark, f"{run}/deltas", "logtime")
+    deltas.upsert_add(spark.createDataFrame([("00:00:01", 10)], "logtime STRING, count BIGINT"), "seed", 0)
+    totals = CountTable(spark, f"{run}/totals", "logtime")
+    totals.upsert_add(spark.createDataFrame([("00:00:01", 10), ("23:59:59", 1)], "logtime STRING, count BIGINT"), "seed", 0)
     await_all([
         stream_period_deltas(line_stream(spark, f"{run}/in"), deltas, f"{run}/ckpt-d", NOW),
         stream_period_totals(line_stream(spark, f"{run}/in"), totals, f"{run}/ckpt-t", NOW, state_partitions=2),
@@ -257,11 +256,11 @@ def test_queue_options_reach_the_connector():
 
 def test_hourly_ranking_counts_late_records_and_continues_after_a_restart(spark):
     """Made-up views of three topics in two hours; the last file holds a late view of the first hour."""
-    from clicktally.streaming.ranking import start_hourly_ranking
+    from clicktally.streaming.ranking import HOUR_TOPIC, start_hourly_ranking
 
     run = run_folder(spark, "ranking-test")
     views = [[(0, "b"), (10, "a"), (3600, "a,")], [(3700, "b"), (3601, "[b]"), (7199, "c")], [(3599, "b"), (3650, "")]]
-    store = CountStore(spark, f"{run}/views", "hour_topic")
+    store = CountTable(spark, f"{run}/views", HOUR_TOPIC)
     seen = []
     for i, part in enumerate(views):
         rows = [(t, f"00:00:00,u,{name.rstrip(',')},1,1,url") for t, name in part] + [(5, "short line")]
@@ -270,4 +269,6 @@ def test_hourly_ranking_counts_late_records_and_continues_after_a_restart(spark)
         stream = replay_stream(spark, f"{run}/input/part=*", "timestamp TIMESTAMP, value STRING")
         publish = lambda ranking, batch_id: seen.append(ranking.withColumn("hour_start", F.unix_seconds("hour_start")).collect())
         start_hourly_ranking(stream, store, f"{run}/checkpoint", publish, n=2, trigger=NOW).awaitTermination()
+    # The second file touches only the second hour, the last one both.
+    assert sorted(tuple(r) for r in seen[1]) == [(3600, 1, "b", 2, 1), (3600, 2, "a", 1, 1)]
     assert sorted(tuple(r) for r in seen[-1]) == [(0, 1, "b", 2, 0), (0, 2, "a", 1, 0), (3600, 1, "b", 2, 2), (3600, 2, "", 1, 0)]
