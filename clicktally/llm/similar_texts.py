@@ -14,7 +14,8 @@ Pairs are counted where they are found, never written: a leaf returns, for each
 and the first text it is connected to.  Leaves with the same members are compared once.
 
 Copies of one text count as one text with a weight.  Texts of one to four words are one shingle.  Null
-texts and texts without a word are linked to nothing.  Repeated rows are copies of each other.
+texts and texts without a word are linked to nothing.  Repeated rows are copies of each other, and documents without
+an id are told apart by their texts.  Long texts are hashed piece by piece.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -178,9 +179,9 @@ def _links(docs: DataFrame, texts: DataFrame, leaves: DataFrame, s: JoinSettings
     def shingle_set(t: pd.Series) -> pd.Series:
         return t.map(lambda x: shingles(x, words).tobytes())
 
+    digests = docs.select("doc_id", F.md5("text").alias("digest"), "text")
     sets = (
-        docs.select(F.coalesce("doc_id", F.lit(-1)).alias("first_id"), F.md5("text").alias("text_key"), "text")
-        .join(chosen, ["first_id", "text_key"])
+        digests.join(chosen, (F.col("digest") == F.col("text_key")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
         .select("text_key", "copies", "leaves", shingle_set("text").alias("shingles"))
         .dropDuplicates(["text_key"])
     )
@@ -229,18 +230,14 @@ def connected(edges: DataFrame) -> DataFrame:
         seen = now
 
 
-def similar_documents(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """(doc_id, class_id, n_links) of every document.
-
-    ``class_id`` is the smallest id of the documents connected by links; ``n_links`` counts the other
-    documents whose similarity reaches the threshold, copies of the same text included.
-    """
+def _grouped(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, text_key) of every document, and (text_key, copies, first_id, links, root) of every distinct text."""
     sketches = saved(_sketches(docs, settings), "sketches")
     texts = sketches.where(F.col("text_key").isNotNull()).groupBy("text_key").agg(
         F.first("n").alias("n"),
         F.first("nodes").alias("nodes"),
         F.count(F.lit(1)).alias("copies"),
-        F.coalesce(F.min("doc_id"), F.lit(-1)).alias("first_id"),
+        F.min("doc_id").alias("first_id"),
     )
     texts = saved(texts, "texts")
     links = saved(_links(docs, texts, _leaves(texts, settings), settings), "links")
@@ -251,11 +248,21 @@ def similar_documents(docs: DataFrame, settings: JoinSettings = JoinSettings())
         .join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
         .withColumn("root", F.coalesce("root", "text_key"))
     )
-    ids = ranked.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    classes = ranked.join(ids, "root").select(
+    return sketches.select("doc_id", "text_key"), ranked
+
+
+def similar_documents(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """(doc_id, class_id, n_links) of every document.
+
+    ``class_id`` is the smallest id of the documents connected by links, null if none has an id; ``n_links`` counts the
+    other documents whose similarity reaches the threshold, copies of the same text included.
+    """
+    keys, texts = _grouped(docs, settings)
+    ids = texts.groupBy("root").agg(F.min("first_id").alias("class_id"))
+    classes = texts.join(ids, "root").select(
         "text_key", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )
-    return sketches.select("doc_id", "text_key").join(classes, "text_key", "left").select(
+    return keys.join(classes, "text_key", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
 
@@ -263,14 +270,30 @@ def similar_documents(docs: DataFrame, settings: JoinSettings = JoinSettings())
 def keep_one_of_each_group(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """The documents without the others of their class: the one with the smallest id stays.
 
-    Documents without an id can't be told apart and stay.
+    Every row is judged by its id and its text together, so documents that share an id don't fall with each other.
     """
-    found = saved(similar_documents(docs, settings), "similar")
-    dropped = found.where(~F.col("doc_id").eqNullSafe(F.col("class_id"))).select("doc_id").distinct()
-    again = found.where("n_links > 0 and doc_id = class_id").groupBy("doc_id").count().where("count > 1")
-    once = docs.join(again.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    kept = docs.join(dropped.unionAll(again.select("doc_id")), "doc_id", "left_anti")
-    return kept.unionByName(once)
+    keys, texts = _grouped(docs, settings)
+    first = F.min(F.struct(F.col("first_id").isNull().alias("nameless"), "first_id", "text_key")).alias("first")
+    classes = texts.groupBy("root").agg(first, F.sum("copies").alias("size")).where("size > 1")
+    repeated = keys.groupBy("text_key", "doc_id").count().where("count > 1")
+    repeated = repeated.select(F.col("text_key").alias("again"), "doc_id")
+    judged = texts.join(classes, "root").join(
+        repeated, (F.col("text_key") == F.col("again")) & F.col("first_id").eqNullSafe(F.col("doc_id")), "left"
+    )
+    stays = F.col("text_key") == F.col("first.text_key")
+    judged = saved(judged.select("text_key", "first_id", stays.alias("stays"), F.isnotnull("again").alias("again")), "judged")
+    digest, verdict = "digest_of_row", "verdict_on_row"
+    rows = docs.withColumn(digest, F.md5("text")).join(
+        judged.select(F.col("text_key").alias(digest), F.struct("first_id", "stays", "again").alias(verdict)), digest, "left"
+    )
+    kept = rows.where(
+        F.col(verdict).isNull() | (F.col(f"{verdict}.stays") & F.col("doc_id").eqNullSafe(F.col(f"{verdict}.first_id")))
+    )
+    if not judged.where("stays AND again").isEmpty():
+        # Rows equal in id and text: one of them stays.
+        again = F.coalesce(f"{verdict}.again", F.lit(False))
+        kept = kept.where(~again).unionByName(kept.where(again).dropDuplicates([digest]))
+    return kept.drop(digest, verdict)
 
 
 def document_similarity(spark: SparkSession, data_dir: str) -> DataFrame:

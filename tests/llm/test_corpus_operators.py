@@ -316,3 +316,14 @@ def test_pipeline_runs_on_odd_rows(spark, odd, tmp_path):
     rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert rows and sentence(19) not in {r["text"] for r in rows} and sentence(0) in {r["text"] for r in rows}
     assert len(corpus_pipeline.STAGES) == 5
+
+
+def test_a_unique_text_stays_if_its_id_belongs_to_a_copy_too(spark):
+    texts = [(3, sentence(1)), (7, sentence(1)), (7, sentence(2)), (9, sentence(3)), (9, sentence(3)), (None, sentence(4)), (None, sentence(4))]
+    docs = spark.createDataFrame(texts, "doc_id BIGINT, text STRING")
+    kept = similar_texts.keep_one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([texts[0], texts[2], texts[3], texts[5]], key=str)
+    classes = {(r["doc_id"], r["class_id"]) for r in similar_texts.similar_documents(docs).collect()}
+    assert classes == {(3, 3), (7, 3), (7, 7), (9, 9), (None, None)}
+    assert similar_texts.similar_documents(docs.where("false")).count() == 0
