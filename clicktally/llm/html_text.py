@@ -2,16 +2,19 @@
 
 A page is cut into blocks of text at its block tags.  Each block is described by its number of words and its
 link density, by those of the blocks before and after it, and by what encloses it: an article, a part that
-names itself a menu, footer, advert, form or comment, or neither.  A decision tree, trained on the small table
-below, tells content from the rest.  Scripts, styles, comments and the head hold no text.
+is marked as a menu, footer, advert, form or comment, or neither.  A decision tree, trained on the small table
+below, tells content from the rest.  Scripts, styles, comments in the markup and the head hold no text.
 
-Names such as "sidebar" also stand on tags around a whole page.  They say nothing on body, main and article tags, nor
-after "has" or "with"; beside a name such as "post" they leave the part to its words and links.  A part that holds
-most of the page's text while next to none is found outside it is a wrapper, and so is a form with most of the text.
+A part is marked by its tag, its role, or a class or id that consists of nothing but such marks: ``site-footer`` and
+``ad-slot`` are, ``related-work`` and ``elementor-widget`` are not.  These names also stand on tags around a whole page.
+They say nothing on body, main and article tags, and neither does a form or a marked part that holds the page's
+own navigation or main part: it is a wrapper.  In an article, headers hold its title and the ids of sections name
+their subject.
 
 Character references are decoded, white space in a block becomes one space, and blocks are joined in page order
 by an empty line.  Null and empty pages, and pages without content, give an empty text.  Broken markup, such as
-unclosed tags or a page cut off in the middle, is read as far as it goes.  Repeated rows get equal texts.
+unclosed tags or a page cut off in the middle, is read as far as it goes.  Pages of any length are read whole.
+Repeated rows get equal texts, an empty table gives no rows, and further columns are not looked at.
 """
 
 from __future__ import annotations
@@ -39,7 +42,7 @@ _PIECE = re.compile(
 )
 #: Further tags whose text is not shown; without a closing tag they hide nothing.
 _HIDDEN = frozenset("button noscript object select svg template".split())
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=>"'/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 #: Tags inside a line of text; every other tag ends a block.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
@@ -49,20 +52,26 @@ _INLINE = frozenset(
 _PARTS = frozenset("article aside body div dl fieldset footer form header main menu nav ol section table ul".split())
 _ASIDE_TAGS = frozenset("aside fieldset footer form header menu nav".split())
 _MAIN_TAGS = frozenset("article main".split())
-#: Tags that never wrap a page.
-_NEVER_WRAPPERS = frozenset("aside footer menu nav".split())
-#: Words in a class, id or role that name a part beside the content.
-_ASIDE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs byline comment comments consent "
-    "cookie cookies disqus footer form header login masthead menu modal nav navbar navigation newsletter notice "
-    "notification pager pagination popup promo promotion related replies search share sharing sidebar signup social "
-    "sponsor sponsored subscribe tags teaser toolbar widget".split()
+#: Words that mark a part beside the content.
+_ASIDE_WORDS = frozenset(
+    "ad ads adsbygoogle advert adverts advertisement advertising alert breadcrumb breadcrumbs byline comment comments "
+    "consent cookie cookies disqus footer form gdpr login masthead menu modal nav navbar navigation newsletter notice "
+    "notification pager pagination popup promo promotion related replies reply respond search share sharing sidebar signup "
+    "sponsor sponsored subscribe subscription tags teaser toolbar widget widgets".split()
+)
+#: Words that may stand beside them in a name without changing what it says.
+_PLAIN_WORDS = frozenset(
+    "area article articles banner bar block body bottom box button buttons cloud container content entry global group holder "
+    "inner item items left link links list main media page panel post posts primary region right secondary section site slot "
+    "social sticky story top unit wrap wrapper".split()
+)
+_ASIDE_NAMES = frozenset("banner header site-header social top-header".split())
+_ASIDE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
+)
+_MAIN_NAMES = frozenset(
+    "article article-body article-content entry entry-content post post-body post-content story story-body".split()
 )
-_MAIN_NAMES = frozenset("article content entry main post story".split())
-#: What follows these words in a name is something that the part has or lacks, not what it is.
-_HAVING = re.compile(r"(?:^|[^a-z])(?:has|have|no|with|without)(?:[^a-z].*|$)")
-#: A wrapper without an article tag holds so many words; an article of so many words is one.
-_WRAPPER_WORDS, _ARTICLE_WORDS = 50, 20
 
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "part")
 
@@ -72,11 +81,14 @@ LABELLED_BLOCKS = """
  80   0  60   0  70   0   1  1
  40   5  12   0  90   0   1  1
   9   0   0   0  60   0   1  1
-  6   0   3 100  45   0   1  1
+  6 100   0   0  45   0   1  1
+ 50   0   6 100  60   0   1  1
+ 40   0   8 100  35   0   1  1
   2   0  70   0  55   0   1  1
   1   0   1   0   2   0   1  1
  15  60  50   0  40   0   1  1
   3 100  60   0  80   0   1  1
+ 12 100  40   0  40   0   1  1
   5   0  35   0   4 100   1  1
 120   0   2 100   3 100   1  1
  50   0  60   0   1   0   1  1
@@ -84,6 +96,7 @@ LABELLED_BLOCKS = """
   4   0  30   0   2   0   1  1
   7  20  25  10   1 100   1  1
  20   0   2 100   0   0   1  1
+  2 100   3 100   2 100   1  1
   6   0   3 100   1   0   1  1
   1 100   0   0   1 100  -1  0
   4  95   4 100   5 100  -1  0
@@ -97,34 +110,51 @@ LABELLED_BLOCKS = """
  35   0  40   0  30   0   0  1
  24   4   8   0  50   0   0  1
  18   0  45   0  60   0   0  1
-  7   0  55   0  48   0   0  1
-  6   0   2 100  75   0   0  1
-  5   0   0   0  40   0   0  1
+ 12   0   3 100   0   0   0  1
+ 12   0   2 100  40   0   0  1
+ 40   0   3 100   0   0   0  1
+ 80   0  10 100   0   0   0  1
+ 25   0   6 100   5 100   0  1
  45  10   3  90   4  95   0  1
+ 60   0   2 100   2 100   0  1
  16   0   0   0   0   0   0  1
  40   0  45   0   0   0   0  1
  30   0  50   0   2 100   0  1
+ 28  25  40   0  35   0   0  1
+  7   0  55   0  48   0   0  1
+  6   0   2 100  75   0   0  1
+  5   0   0   0  40   0   0  1
+  3   0  60   0  52   0   0  1
+  4   0   3 100  38   0   0  1
+  2   0   0   0  65   0   0  1
   2 100   2 100   3 100   0  0
  14  90   6  95   9  90   0  0
  30  80  12  90  10  95   0  0
+  3 100   0   0   2 100   0  0
+  2 100   3 100  60   0   0  0
+  4 100  60   0   3 100   0  0
+  5 100  45   0   0   0   0  0
+  8  55  50   0  45   0   0  0
   5   0   3 100   2 100   0  0
   6   0   4  90   0   0   0  0
+  7   0   2 100   0   0   0  0
+  4   0   2 100   3   0   0  0
+  1   0   3 100   4 100   0  0
   3  40   2 100   5   0   0  0
-  4 100  60   0   3 100   0  0
-  8  55  50   0  45   0   0  0
 """
+#: A branch of the tree is decided by so many labelled blocks at least.
+_LEAST_BLOCKS = 3
 
 
 @dataclass
 class Part:
-    """A part of the page: what its names say (-1: beside the content, 1: article, 0: both, None: nothing), and its text."""
+    """A part of the page, and what is known of it: its marks, and the tags that it holds."""
 
     tag: str = ""
-    named: int | None = None
+    aside: bool = False
+    main: bool = False
     outer: Part | None = None
-    words: int = 0
-    article: bool = False
-    wrapper: bool = False
+    holds: set[str] = field(default_factory=set)
     kind: int = 0
 
 
@@ -142,16 +172,31 @@ class Block:
         return 100 * self.linked / self.words if self.words else 0.0
 
 
-def _named(tag: str, attributes: str) -> int | None:
-    """What the names in a tag's class, id and role say of the part."""
+def _marks_aside(name: str) -> bool:
+    """Whether a class or id says that its part is beside the content; every word in it must."""
+    words = {word for word in re.findall(r"[a-z]{2,}", name)} - _PLAIN_WORDS
+    return name in _ASIDE_NAMES or bool(words) and words <= _ASIDE_WORDS
+
+
+def _part(tag: str, attributes: str, outer: Part) -> Part:
+    """A new part inside ``outer``, with what its class, id and role say."""
+    part = Part(tag, outer=outer, main=tag == "article" or outer.main)
     if tag == "body" or tag in _MAIN_TAGS:
-        return None
-    found = set()
-    for match in _NAMES.finditer(attributes):
-        for name in (match[1] or match[2] or match[3] or "").lower().split():
-            words = set(re.split(r"[^a-z]+", _HAVING.sub("", name)))
-            found |= {-1} if words & _ASIDE_NAMES else {1} if words & _MAIN_NAMES else set()
-    return sum(found) if found else None
+        return part
+    content = False
+    for match in _ATTRIBUTE.finditer(attributes):
+        attribute, value = match[1].lower(), match[2] or match[3] or match[4] or ""
+        if attribute not in ("class", "id", "role") or attribute == "id" and tag == "section" and outer.main:
+            continue
+        for name in re.sub(r"(?<=[a-z])(?=[A-Z])|_", "-", value).lower().split():
+            if attribute == "role":
+                part.aside |= name in _ASIDE_ROLES
+            else:
+                part.aside |= _marks_aside(name) and not (outer.main and name in _ASIDE_NAMES)
+                content |= name in _MAIN_NAMES
+    part.main |= content
+    part.aside &= not content
+    return part
 
 
 def _shown(html: str) -> Iterator[re.Match]:
@@ -175,8 +220,8 @@ def _shown(html: str) -> Iterator[re.Match]:
         place += 1
 
 
-def blocks(html: str) -> tuple[list[Block], list[Part]]:
-    """The page's text blocks in order, empty ones left out, and its parts, outer ones first."""
+def blocks(html: str) -> list[Block]:
+    """The page's text blocks in order, empty ones left out, each with its part and the part's kind."""
     parts = [Part()]
     found, open_parts, in_link = [Block(parts[0])], [parts[0]], False
     for piece in _shown(html):
@@ -193,59 +238,52 @@ def blocks(html: str) -> tuple[list[Block], list[Part]]:
             found[-1].pieces.append(" ")
         elif tag and tag not in _INLINE:
             if tag in _PARTS and not piece["close"]:
-                parts.append(Part(tag, _named(tag, piece["attributes"]), open_parts[-1], article=tag in _MAIN_TAGS))
+                parts.append(_part(tag, piece["attributes"], open_parts[-1]))
                 open_parts.append(parts[-1])
             elif tag in _PARTS and any(part.tag == tag for part in open_parts):
                 while open_parts.pop().tag != tag:
                     pass
             found.append(Block(open_parts[-1]))
             in_link = False
-    for block in found:
-        block.part.words += block.words - block.linked
     for part in reversed(parts[1:]):
-        part.outer.words += part.words
-        part.outer.article |= part.article
-    return [block for block in found if block.words], parts
-
-
-def _page_wide(part: Part, page: Part) -> bool:
-    return 2 * part.words > page.words and (part.article or part.words >= _WRAPPER_WORDS)
-
-
-def _set_kinds(parts: list[Part]) -> None:
-    """Whether each part is beside the content (-1), in an article (1) or neither (0)."""
+        part.outer.holds |= part.holds | {part.tag}
     for part in parts[1:]:
-        outer = part.outer.kind
-        if part.tag == "main":
-            part.kind = 1
-        elif outer < 0:
-            part.kind = -1
-        elif part.wrapper or part.tag == "form" and _page_wide(part, parts[0]):
-            part.kind = outer
-        elif part.tag in _ASIDE_TAGS and not (part.tag == "header" and outer > 0):
-            part.kind = -1
-        elif part.tag == "article":
-            part.kind = 1
-        else:
-            part.kind = outer if part.named is None else part.named
-
-
-def grow_tree(rows: np.ndarray, labels: np.ndarray) -> tuple | float:
+        part.kind = _kind(part)
+    return [block for block in found if block.words]
+
+
+def _kind(part: Part) -> int:
+    """Whether a part is beside the content (-1), in an article (1) or neither (0); outer parts are known."""
+    outer = part.outer.kind
+    if part.tag == "main":
+        return 1
+    if outer < 0:
+        return -1
+    if part.tag == "form" and part.holds & {"article", "footer", "header", "main", "nav"}:
+        return outer
+    if part.tag in _ASIDE_TAGS and not (part.tag == "header" and outer > 0):
+        return -1
+    if part.aside and not part.holds & {"main", "nav"}:
+        return -1
+    return 1 if part.main else outer
+
+
+def grow_tree(rows: np.ndarray, labels: np.ndarray, least: int = _LEAST_BLOCKS) -> tuple | float:
     """A decision tree by Gini impurity: (feature, limit, tree up to it, tree above it), or the share of content."""
-    if len(set(labels)) < 2:
-        return float(labels[0])
     best = None
-    for feature in range(rows.shape[1]):
+    for feature in range(rows.shape[1]) if len(set(labels)) > 1 else ():
         values = np.unique(rows[:, feature])
         for limit in (values[1:] + values[:-1]) / 2:
             low = rows[:, feature] <= limit
+            if min(low.sum(), (~low).sum()) < least:
+                continue
             impurity = sum(m.sum() * labels[m].mean() * (1 - labels[m].mean()) for m in (low, ~low))
             if best is None or impurity < best[0] - 1e-12:
                 best = (impurity, feature, float(limit), low)
     if best is None:
         return float(labels.mean())
     _, feature, limit, low = best
-    return feature, limit, grow_tree(rows[low], labels[low]), grow_tree(rows[~low], labels[~low])
+    return feature, limit, grow_tree(rows[low], labels[low], least), grow_tree(rows[~low], labels[~low], least)
 
 
 @cache
@@ -254,32 +292,21 @@ def content_tree() -> tuple | float:
     return grow_tree(table_[:, :-1], table_[:, -1])
 
 
-def _content(found: list[Block]) -> list[Block]:
-    """The blocks that the tree takes for content."""
-    none, kept = Block(Part()), []
-    for before, block, after in zip([none, *found], found, [*found[1:], none], strict=False):
-        features = (block.words, block.links, before.words, before.links, after.words, after.links, block.part.kind)
-        tree = content_tree()
-        while isinstance(tree, tuple):
-            tree = tree[2] if features[tree[0]] <= tree[1] else tree[3]
-        if tree >= 0.5:
-            kept.append(block)
-    return kept
+def is_content(features: tuple[float, ...]) -> bool:
+    """What the tree says of a block with these ``FEATURES``."""
+    tree = content_tree()
+    while isinstance(tree, tuple):
+        tree = tree[2] if features[tree[0]] <= tree[1] else tree[3]
+    return tree >= 0.5
 
 
 def main_text(html: str | None) -> str:
     """The text of the page's content."""
-    found, parts = blocks(html or "")
-    while True:
-        _set_kinds(parts)
-        kept = _content(found)
-        # Parts beside the content that lie in no other such part: one of them at most is page-wide.
-        aside = (p for p in parts[1:] if p.kind < 0 <= p.outer.kind and p.tag not in _NEVER_WRAPPERS)
-        widest = next((p for p in aside if _page_wide(p, parts[0])), None)
-        in_article = sum(block.words for block in kept if block.part.kind > 0)
-        if not widest or in_article >= _ARTICLE_WORDS or 10 * sum(block.words for block in kept) >= widest.words:
-            return "\n\n".join(" ".join("".join(block.pieces).split()) for block in kept)
-        widest.wrapper = True
+    found, none, kept = blocks(html or ""), Block(Part()), []
+    for before, block, after in zip([none, *found], found, [*found[1:], none], strict=False):
+        if is_content((block.words, block.links, before.words, before.links, after.words, after.links, block.part.kind)):
+            kept.append(" ".join("".join(block.pieces).split()))
+    return "\n\n".join(kept)
 
 
 def extracted(html: str = "html") -> Column:

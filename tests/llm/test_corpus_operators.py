@@ -303,6 +303,36 @@ def test_hidden_tags_without_an_end_do_not_hide_the_rest(tag):
     assert html_text.main_text(f"<p>{first}</p><script>var a = 1;<p>{second}</p>") == first
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article><h1><a href=x>{title}</a></h1><p>{0}</p><p>{1}</p></article>",
+        "<article><h1>{title}</h1><p><a href=x>{0}</a></p><p>{1}</p></article>",
+        "<article><h1>{title}</h1><p>{0}</p><section id=related-work><p>{1}</p></section></article>",
+        "<article><h1>{title}</h1><section id=login><p>{0}</p></section><section id='search-algorithms'><p>{1}</p></section></article>",
+        "<article><h1>{title}</h1><div class='elementor-element elementor-widget'><p>{0}</p></div><p>{1}</p></article>",
+        "<div class='elementor-widget'><h1>{title}</h1></div><div class='elementor-widget'><p>{0}</p><p>{1}</p></div>",
+        "<article><div class=entry-header><h1>{title}</h1></div><p>{0}</p><p>{1}</p></article>",
+        "<div class=entry-header><h1>{title}</h1></div><p>{0}</p><p>{1}</p>",
+        "<article data-id=widget><h1>{title}</h1><div data-class='menu' data-id='ad'><p>{0}</p></div><p>{1}</p></article>",
+    ],
+)
+@pytest.mark.parametrize("words", [12, 40, 80])
+def test_articles_are_kept_whole(page, words):
+    title, texts = "Six words that name the page", [sentence(1, words), sentence(2, words)]
+    menu = "<ul class=menu><li><a href=a>Home</a></li><li><a href=b>About us</a></li></ul>"
+    beside = "<div class='site-footer'>Made up 2024</div><div class=ad-slot>Buy now</div><div id=comments><p>So true</p></div>"
+    html = f"<html><body>{menu}{page.format(*texts, title=title)}{beside}</body></html>"
+    assert html_text.main_text(html).split("\n\n") == [title, *texts]
+
+
+@pytest.mark.parametrize("words", [12, 40, 80])
+def test_text_after_a_list_of_links_is_kept(words):
+    first, second = sentence(3, words), sentence(4, words)
+    links = "".join(f"<li><a href={i}>{sentence(i, 2)}</a></li>" for i in range(5))
+    assert html_text.main_text(f"<body><p>{first}</p><ul>{links}</ul><p>{second}</p></body>") == f"{first}\n\n{second}"
+
+
 def test_long_comments_stay_out():
     comments = "".join(f"<article class=comment><p>{sentence(i, 40)}</p></article>" for i in range(20))
     page = f"<body><div class=post><p>{sentence(50, 25)}</p></div><div id=comments>{comments}</div></body>"
