@@ -7,15 +7,16 @@ unmarked, down to ``least`` words.  Tiles may lie anywhere in the document, so a
 were moved about or split up is still found.  A document is contaminated if tiles cover at least
 ``coverage`` of an item's words.
 
-Words are compared in lower case and without punctuation.  Items come to the tasks in blocks of bounded
-size, and each block meets all documents, so a benchmark of any size takes the same way.  Null or empty
-texts match nothing; items shorter than ``least`` words need a document that holds all their words in a
-row.  Repeated rows and items each give their own result rows.
+Words are compared in lower case and without punctuation; in scripts written without spaces each character is a word.
+Items come to the tasks in blocks of bounded size, and each block meets all documents, so a benchmark of any size takes
+the same way.  Null or empty texts match nothing.  An item shorter than ``least`` words says too little to be looked
+for inside a text: only a document with the same words and no others holds it.  Repeated rows and items each give their
+own result rows.  Texts of any length are read whole, and repeated words cost no more than others.  Empty tables give no
+rows, and further columns of the documents are kept as they are.
 """
 
 from __future__ import annotations
 
-import heapq
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -28,7 +29,11 @@ from pyspark.sql import functions as F
 
 from clicktally.llm.common import saved, table, token_hashes
 
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _TOKEN = re.compile(rb"[a-z0-9\x80-\xff]+")
+#: Thai, kana and Chinese characters, which are written without spaces, and the punctuation between them.
+_UNSPACED = re.compile("[\u0e00-\u0e7f\u3041-\u9fff]")
+_UNSPACED_MARKS = re.compile("[\u3000-\u3040\uff01-\uff0f\uff1a-\uff1f]")
 
 
 @dataclass(frozen=True)
@@ -41,7 +46,10 @@ class TilingSettings:
 
 
 def words(text: str | None) -> np.ndarray:
-    return token_hashes((text or "").lower(), _TOKEN)
+    text = (text or "").lower()
+    if _UNSPACED.search(text):
+        text = _UNSPACED.sub(r" \g<0> ", _UNSPACED_MARKS.sub(" ", text))
+    return token_hashes(text, _TOKEN)
 
 
 def rolling_hashes(h: np.ndarray, length: int) -> np.ndarray:
@@ -52,46 +60,74 @@ def rolling_hashes(h: np.ndarray, length: int) -> np.ndarray:
     h = h.astype(np.uint64) + np.uint64(1)
     out = h[:n].copy()
     for k in range(1, length):
-        out *= np.uint64(0x9E3779B97F4A7C15)
+        out *= _FACTOR
         out += h[k : k + n]
     return out
 
 
+class _Runs:
+    """The Karp-Rabin hashes of a text's unmarked runs, for any length."""
+
+    def __init__(self, h: np.ndarray, powers: np.ndarray):
+        self.powers = powers
+        self.sums = np.zeros(len(h) + 1, np.uint64)
+        self.sums[1:] = np.cumsum((h.astype(np.uint64) + np.uint64(1)) * powers[: len(h)], dtype=np.uint64)
+        self.free = np.ones(len(h), bool)
+
+    def unmarked(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and hashes of all runs of ``length`` words without a marked word."""
+        marked = np.r_[0, np.cumsum(~self.free)]
+        starts = np.flatnonzero(marked[length:] == marked[: max(0, len(marked) - length)])
+        # The difference of two sums, brought to the same power wherever the run starts.
+        return starts, (self.sums[starts + length] - self.sums[starts]) * self.powers[len(self.powers) - 1 - starts]
+
+    def keep(self, starts: np.ndarray, length: int) -> None:
+        """Mark all words outside the runs of ``length`` words that begin at ``starts``."""
+        inside = np.zeros(len(self.free) + 1, np.int64)
+        np.add.at(inside, starts, 1)
+        np.add.at(inside, starts + length, -1)
+        self.free &= np.cumsum(inside)[:-1] > 0
+
+
 def greedy_tiles(doc: np.ndarray, item: np.ndarray, least: int) -> list[tuple[int, int, int]]:
     """(start in doc, start in item, words) of the tiles, longest first; tiles never overlap.
 
-    Of equally long passages the one first in the item, then first in the document, is marked.
+    Of equally long passages the one first in the item, then first in the document, is marked.  The greatest length
+    is found by halving, since a shared passage holds shared ones of every smaller length.
     """
-    runs, seeds = rolling_hashes(item, least), rolling_hashes(doc, least)
-    order = np.argsort(runs, kind="stable")
-    low, high = (np.searchsorted(runs[order], seeds, side) for side in ("left", "right"))
-    at_doc = np.repeat(np.arange(len(seeds)), high - low)
-    inside = np.arange(len(at_doc)) - np.repeat(np.cumsum(high - low) - (high - low), high - low)
-    at_item = order[np.repeat(low, high - low) + inside] if len(at_doc) else at_doc
-    # Seeds that follow each other on one diagonal are one longer passage.
-    sort = np.lexsort((at_doc, at_doc - at_item))
-    at_doc, at_item = at_doc[sort], at_item[sort]
-    starts = np.flatnonzero(np.r_[True, (np.diff(at_doc) != 1) | (np.diff(at_item) != 1)]) if len(at_doc) else []
-    ends = np.r_[starts[1:], len(at_doc)] if len(at_doc) else []
-    open_passages = [
-        (-(int(b - a) + least - 1), int(at_item[a]), int(at_doc[a])) for a, b in zip(starts, ends, strict=True)
-    ]
-    heapq.heapify(open_passages)
-    used_doc, used_item = np.zeros(len(doc), bool), np.zeros(len(item), bool)
+    longest = min(len(doc), len(item))
+    powers = np.cumprod(np.r_[np.uint64(1), np.full(max(len(doc), len(item)), _FACTOR)], dtype=np.uint64)
+    in_doc, in_item = _Runs(doc, powers), _Runs(item, powers)
+    if longest >= least:
+        # Tiles are made of shared runs of the least length; all other words are out from the start.
+        (at_doc, seeds), (at_item, runs) = in_doc.unmarked(least), in_item.unmarked(least)
+        in_doc.keep(at_doc[np.isin(seeds, runs)], least)
+        in_item.keep(at_item[np.isin(runs, seeds)], least)
     tiles = []
-    while open_passages:
-        length, i, d = heapq.heappop(open_passages)
-        taken = used_doc[d : d - length] | used_item[i : i - length]
-        if not taken.any():
-            used_doc[d : d - length] = used_item[i : i - length] = True
-            tiles.append((d, i, -length))
-            continue
-        # What earlier tiles left of this passage goes back, if it is long enough.
-        edges = np.flatnonzero(np.diff(np.r_[True, taken, True].astype(np.int8)))
-        for a, b in zip(edges[::2], edges[1::2], strict=True):
-            if b - a >= least:
-                heapq.heappush(open_passages, (-int(b - a), i + int(a), d + int(a)))
-    return tiles
+    while True:
+        low = least - 1
+        while low < longest:
+            middle = (low + longest + 1) // 2
+            if np.isin(in_item.unmarked(middle)[1], in_doc.unmarked(middle)[1]).any():
+                low = middle
+            else:
+                longest = middle - 1
+        if low < least:
+            return tiles
+        at_doc, seeds = in_doc.unmarked(low)
+        order = np.argsort(seeds, kind="stable")
+        at_doc, seeds = at_doc[order], seeds[order]
+        # A place in the document that is taken stays taken, so each is tried once for all equal runs of the item.
+        places: dict[int, Iterator[int]] = {}
+        for start, run in zip(*in_item.unmarked(low), strict=True):
+            first, last = np.searchsorted(seeds, run), np.searchsorted(seeds, run, "right")
+            untried = places.setdefault(int(run), iter(at_doc[first:last].tolist()))
+            if first == last or not in_item.free[start : start + low].all():
+                continue
+            place = next((p for p in untried if in_doc.free[p : p + low].all()), None)
+            if place is not None:
+                in_doc.free[place : place + low] = in_item.free[start : start + low] = False
+                tiles.append((place, int(start), low))
 
 
 class ItemBlock:
@@ -119,9 +155,9 @@ class ItemBlock:
     def matches(self, text: str | None) -> Iterator[tuple[int, float, int, int]]:
         """(item id, coverage, tiles, words of the longest tile) of the items that the text holds."""
         doc = words(text)
-        for length, items in self.short.items():
-            there = set(rolling_hashes(doc, length).tolist())
-            yield from ((self.ids[k], 1.0, 1, length) for run, k in items if run in there)
+        if len(doc) in self.short:
+            whole = int(rolling_hashes(doc, len(doc))[0])
+            yield from ((self.ids[k], 1.0, 1, len(doc)) for run, k in self.short[len(doc)] if run == whole)
         if not len(self.runs):
             return
         seeds = rolling_hashes(doc, self.least)

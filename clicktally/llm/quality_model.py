@@ -8,7 +8,8 @@ from a bounded sample of labelled documents, and a temperature fitted on documen
 makes its probabilities match what is seen.
 
 Null and empty texts have a vector of zeros and the score the network gives it.  Without any labelled document
-every score is 0.5.  Repeated rows get equal scores.
+every score is 0.5.  Repeated rows get equal scores.  Long texts are read whole, piece by piece.  An empty table gives no
+rows, and further columns are not looked at.
 """
 
 from __future__ import annotations
@@ -158,7 +159,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, settings: QualitySettings
 
     rows = labelled_sample(docs, labels, "quality", settings.rows).select("doc_id", "label", inputs("text").alias("inputs"))
     rows = rows.toPandas().sort_values("doc_id")
-    x = np.array([np.frombuffer(b, np.float32) for b in rows["inputs"]]).reshape(len(rows), -1)
+    x = np.array([np.frombuffer(b, np.float32) for b in rows["inputs"]]).reshape(len(rows), vectors.shape[1] + 2)
     return fit_network(vectors, x, rows["label"].to_numpy(float), settings)
 
 

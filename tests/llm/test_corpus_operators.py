@@ -357,3 +357,53 @@ def test_a_unique_text_stays_if_its_id_belongs_to_a_copy_too(spark):
     classes = {(r["doc_id"], r["class_id"]) for r in similar_texts.similar_documents(docs).collect()}
     assert classes == {(3, 3), (7, 3), (7, 7), (9, 9), (None, None)}
     assert similar_texts.similar_documents(docs.where("false")).count() == 0
+
+
+def plain_tiles(doc: list[int], item: list[int], least: int) -> list[int]:
+    """Lengths of the tiles, found by trying every pair of places again for each tile."""
+    doc, item, lengths = [("d", w) for w in doc], [("d", w) for w in item], []
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(item)):
+            for d in range(len(doc)):
+                n = 0
+                while i + n < len(item) and d + n < len(doc) and item[i + n] == doc[d + n] and item[i + n][0] == "d":
+                    n += 1
+                best = max(best, (n, -i, -d))
+        n, i, d = best[0], -best[1], -best[2]
+        if n < least:
+            return lengths
+        lengths.append(n)
+        for k in range(n):
+            doc[d + k], item[i + k] = ("doc", d + k), ("item", i + k)
+
+
+def test_tiles_equal_a_plain_search():
+    rng = np.random.default_rng(8)
+    for size in (2, 3, 8):
+        for _ in range(15):
+            doc, item = (rng.integers(0, size, n).astype(np.uint32) for n in (60, 25))
+            found = decontaminate.greedy_tiles(doc, item, 3)
+            assert [n for _, _, n in found] == plain_tiles(doc.tolist(), item.tolist(), 3)
+            for d, i, n in found:
+                assert (doc[d : d + n] == item[i : i + n]).all()
+
+
+def test_short_items_repeated_words_and_unspaced_text(spark):
+    item = "这是一个测试项目的文字"
+    texts = ["a secret word in a text", "Word!", "word " * 200_000, f"前面有别的话{item}。后面也有", None]
+    items = spark.createDataFrame([(1, "word"), (2, "word " * 100), (3, item)], "item_id BIGINT, text STRING")
+    found = decontaminate.benchmark_matches(frame(spark, texts), items).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["coverage"]) for r in found) == [(1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0)]
+    assert decontaminate.benchmark_matches(frame(spark, texts).where("false"), items).count() == 0
+
+
+def test_quality_without_labels_or_documents(spark, tmp_path):
+    docs = frame(spark, ["some text", None, ""])
+    docs.write.parquet(f"{tmp_path}/a/documents.parquet")
+    docs.where("false").write.parquet(f"{tmp_path}/b/documents.parquet")
+    for folder in "ab":
+        spark.createDataFrame([], "doc_id BIGINT, quality INT").write.parquet(f"{tmp_path}/{folder}/labels.parquet")
+    found = quality_model.document_quality(spark, f"{tmp_path}/a").collect()
+    assert {(r["score"], r["predicted"]) for r in found} == {(0.5, 0)} and len(found) == 3
+    assert quality_model.document_quality(spark, f"{tmp_path}/b").count() == 0
