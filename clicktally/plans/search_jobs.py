@@ -68,10 +68,15 @@ def _part(i: int) -> Column:
     return F.when(found != "", found.cast("int"))
 
 
+def click_hour() -> Column:
+    """Hour of the click, 0 to 23; null if ``logtime`` isn't a time."""
+    return _part(1)
+
+
 def hourly_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per hour of the click; lines whose time can't be read are counted under a null hour."""
     log = parse_log(log_lines(spark, data_dir), keep=[])
-    return log.groupBy(_part(1).alias("hour")).agg(F.count(F.lit(1)).alias("views"))
+    return log.groupBy(click_hour().alias("hour")).agg(F.count(F.lit(1)).alias("views"))
 
 
 def active_seconds(lines: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -70,3 +70,10 @@ _CONFIGURED: dict[str, str] = {}
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job under the shared root."""
     return f"{shared_root(spark)}/clicktally/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new folder of its own and read back, so that later steps don't repeat its work."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
