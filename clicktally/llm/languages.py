@@ -7,7 +7,8 @@ costs ``switch``, so a foreign word stays part of its sentence and a foreign sen
 The language with the most letters is the document's.
 
 Null texts and texts without a letter are ``und`` with score 0, and so is every text if no language is known.
-Repeated rows get equal results.
+Repeated rows get equal results.  Long texts are labelled whole.  An empty table gives no rows, and further columns are
+not looked at.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 from clicktally.llm.common import in_fold, pieces, table
 
 _BUCKETS = 1 << 16
+#: Characters times languages of the texts that are labelled together; their scores take about this many bytes.
+_GROUP = 64 << 20
 #: First and last code point of the main blocks of each script; all other letters share the last number.
 SCRIPTS = (
     (0x0041, 0x024F),  # Latin
@@ -103,9 +106,23 @@ class LanguageModel:
         return np.concatenate(scores), np.concatenate(letters)
 
     def label(self, texts: list[str]) -> list[tuple[str, float, str]]:
-        """(language, share of its letters, spans as ``language:words`` in order) of every text."""
+        """(language, share of its letters, spans as ``language:words`` in order) of every text.
+
+        Texts are labelled in groups, so that memory follows ``_GROUP`` and the longest text, not the number of texts.
+        """
         if not self.names:
             return [("und", 0.0, "")] * len(texts)
+        out, group, held = [], [], 0
+        for text in texts:
+            cost = len(text) * len(self.names)
+            if group and held + cost > _GROUP:
+                out += self._label(group)
+                group, held = [], 0
+            group.append(text)
+            held += cost
+        return out + self._label(group) if group else out
+
+    def _label(self, texts: list[str]) -> list[tuple[str, float, str]]:
         found = [self.word_scores(t) for t in texts]
         out = []
         for (_, letters), path in zip(found, best_paths([s for s, _ in found], self.switch), strict=True):

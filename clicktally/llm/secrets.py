@@ -1,14 +1,16 @@
-"""Secret scans: a trigram index decides which texts each rule's regular expression has to read.
+"""Secret scans: trigrams decide which texts each rule's regular expression has to read.
 
 Every rule is a regular expression.  From its mandatory literal parts follows a Boolean query of trigrams: an
 OR over the alternatives of the expression, each an AND of the trigrams in it.  ``password|token`` asks for
-(pas AND ass AND ...) OR (tok AND oke AND ken).  The index holds one posting bitmap per trigram asked for,
-stored with the texts as a column of flags, so that intersecting postings is an AND of columns and no posting
-moves between machines.  Only the texts that a query selects are read by the expression itself; a rule without
-a mandatory trigram, such as a long run of hex digits, reads all texts.
+(pas AND ass AND ...) OR (tok AND oke AND ken).  Each text is searched for the trigrams asked for, and its flags answer
+the queries in the same row; no lists of documents are kept, since each would be read once.  Only the texts that a query
+selects are read by the expression itself; a rule without a mandatory trigram, such as a long run of hex digits, reads
+all texts.
 
 Matches are leftmost and don't overlap within a rule; those with too short a value are dropped after matching.
-Positions count code points.  Null and empty texts have no spans.  Repeated rows each give a result row.
+Positions count code points.  Null and empty texts have no spans.  Repeated rows each give a result row.  Texts are read
+whole; the time for one text grows faster than its number of matches once it has tens of thousands.  An empty table gives
+no rows, and further columns are not looked at.
 """
 
 from __future__ import annotations

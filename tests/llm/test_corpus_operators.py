@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tracemalloc
 from collections import Counter
 
 import corpus_pipeline
@@ -407,3 +408,17 @@ def test_quality_without_labels_or_documents(spark, tmp_path):
     found = quality_model.document_quality(spark, f"{tmp_path}/a").collect()
     assert {(r["score"], r["predicted"]) for r in found} == {(0.5, 0)} and len(found) == 3
     assert quality_model.document_quality(spark, f"{tmp_path}/b").count() == 0
+
+
+def test_labelling_with_many_languages_stays_within_bounds():
+    """A hundred made-up languages, each with its own letters' frequencies."""
+    rng = np.random.default_rng(7)
+    grams = np.log(rng.dirichlet(np.ones(1 << 16), 100)).T.astype(np.float32)
+    model = languages.LanguageModel(tuple(f"l{i}" for i in range(100)), grams, np.zeros((len(languages.SCRIPTS) + 2, 100), np.float32))
+    texts = [sentence(i, 400) for i in range(30)]
+    once = model.label(texts)
+    tracemalloc.start()
+    assert model.label(texts * 20) == once * 20
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 500 << 20
