@@ -79,31 +79,41 @@ def hourly_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.groupBy(click_hour().alias("hour")).agg(F.count(F.lit(1)).alias("views"))
 
 
-def active_seconds(lines: DataFrame) -> DataFrame:
-    """(day, uid, second, topics, session): the topics that a user clicked in one second, in order.
+_SECOND = ["day", "uid", "second"]
 
-    Sessions are numbered over seconds, not clicks, so the busiest crawler brings at most 86,400 rows a day.
-    """
+
+def timed_clicks(lines: DataFrame) -> DataFrame:
+    """(day, uid, second, line_id, topic) of every click whose user and time are known."""
     clicks = parse_log(lines, keep=["line_id", "file_name"]).where("uid not in ('', '-')")
-    seconds = clicks.select(
+    return clicks.select(
         F.substring(F.substring_index("file_name", "/", -1), 1, 10).alias("day"),
         "uid",
         (_part(1) * 3600 + _part(2) * 60 + _part(3)).alias("second"),
-        F.struct("line_id", strip_brackets("keywords").alias("topic")).alias("click"),
+        "line_id",
+        strip_brackets("keywords").alias("topic"),
     ).where("second is not null")
-    seconds = seconds.groupBy("day", "uid", "second").agg(F.sort_array(F.collect_list("click"))["topic"].alias("topics"))
+
+
+def session_seconds(clicks: DataFrame) -> DataFrame:
+    """(day, uid, second, session, previous): the session of each second with clicks, and the one before it in the session.
+
+    Sessions are numbered over distinct seconds and nothing else, so the busiest crawler brings one task at most 86,400
+    small rows a day, however much it clicks.
+    """
     order = Window.partitionBy("day", "uid").orderBy("second")
-    fresh = F.when(F.col("second") - F.lag("second").over(order) <= PAUSE, 0).otherwise(1)
-    return seconds.withColumn("fresh", fresh).withColumn("session", F.sum("fresh").over(order))
+    before = F.lag("second").over(order)
+    seconds = clicks.select(_SECOND).distinct()
+    seconds = seconds.withColumn("previous", F.when(F.col("second") - before <= PAUSE, before))
+    return seconds.withColumn("session", F.count_if(F.col("previous").isNull()).over(order))
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sessions of a day: when, how many clicks, how many topics."""
-    seconds = active_seconds(log_lines(spark, data_dir))
+    clicks = timed_clicks(log_lines(spark, data_dir))
     keys = ["day", "uid", "session"]
-    clicks = seconds.select(*keys, "second", F.explode("topics").alias("topic"))
-    topics = clicks.groupBy(*keys, "topic").agg(
-        F.min("second").alias("first"), F.max("second").alias("last"), F.count(F.lit(1)).alias("n")
+    topics = clicks.groupBy(*_SECOND, "topic").count().join(session_seconds(clicks), _SECOND)
+    topics = topics.groupBy(*keys, "topic").agg(
+        F.min("second").alias("first"), F.max("second").alias("last"), F.sum("count").alias("n")
     )
     return topics.groupBy(*keys).agg(
         F.min("first").alias("start_second"),
@@ -115,9 +125,12 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every topic, the topics that users turned to next in the same session, most users first."""
-    order = Window.partitionBy("day", "uid").orderBy("second")
-    before = F.when(F.col("fresh") == 0, F.element_at(F.lag("topics").over(order), -1))
-    seconds = active_seconds(log_lines(spark, data_dir)).withColumn("before", before)
+    clicks = timed_clicks(log_lines(spark, data_dir))
+    ordered = F.sort_array(F.collect_list(F.struct("line_id", "topic")))["topic"]
+    seconds = clicks.groupBy(*_SECOND).agg(ordered.alias("topics"))
+    last = seconds.select("day", "uid", F.col("second").alias("previous"), F.element_at("topics", -1).alias("before"))
+    steps = session_seconds(clicks).where("previous is not null").join(last, ["day", "uid", "previous"])
+    seconds = seconds.join(steps.select(*_SECOND, "before"), _SECOND, "left")
     path = F.when(F.col("before").isNull(), F.col("topics")).otherwise(F.concat(F.array("before"), "topics"))
     pairs = seconds.select("uid", path.alias("path")).select(
         "uid", F.explode(F.arrays_zip(F.col("path").alias("topic"), F.expr("slice(path, 2, size(path))").alias("next_topic"))).alias("p")

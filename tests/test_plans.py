@@ -65,3 +65,13 @@ def test_count_table_is_shuffled_once_to_be_read(spark):
     assert shuffles(plan) == 1
     # A filter on a key reaches the files.
     assert "EqualTo(hour,3600)" in plan
+
+
+def test_no_topic_passes_through_the_session_window(spark, sf_mid):
+    from clicktally.plans import search_jobs
+
+    for job in (search_jobs.user_sessions, search_jobs.next_searches):
+        plan = plan_text(job(spark, sf_mid), "formatted")
+        details = plan.split("\n\n")
+        windows = [d for d in details if ") Window\n" in d and "lag(second" in d]
+        assert windows and not any("topic" in d or "keywords" in d for d in windows)
