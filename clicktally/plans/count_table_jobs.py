@@ -21,7 +21,7 @@ from clicktally.plans.log_jobs import CLEAN_TOPIC_EXPR, VALID_LOG_CTE, log_lines
 from clicktally.session import run_folder
 from clicktally.sinks.files import preview, write_json
 from clicktally.sinks.count_table import CountTable, merged
-from clicktally.sources.files import read_table, table_path
+from clicktally.sources.files import read_table, scan_text, table_path
 
 TOPIC_KEY = "name"
 PERIOD_KEY = "logtime"
@@ -79,15 +79,6 @@ FROM periodcount s FULL OUTER JOIN inc_p i ON s.logtime = i.logtime"""
 )
 
 
-def read_log_files(spark: SparkSession, path: str) -> DataFrame:
-    """Rolled click-log text files as one ``value`` row per line.
-
-    Lines end at LF only: a CR before it stays in the line, exactly as the
-    collector wrote it, so that a file and its table hold the same lines.
-    """
-    return spark.read.option("lineSep", "\n").text(path)
-
-
 def lasting_tables(spark: SparkSession, folder: str, data_dir: str | None = None) -> tuple[CountTable, CountTable]:
     """The topic and the period table kept under ``folder``, for any number of loads by any number of jobs.
 
@@ -110,7 +101,7 @@ def batch_log_files_to_count_tables(
     ``(target, key, count)``; loading the same batch id again, from any job, changes nothing.
     Batch ids may come in any order, and several at the same time.
     """
-    log = parse_log(read_log_files(spark, log_path), keep=[])
+    log = parse_log(scan_text(spark, log_path), keep=[])
     load_log_counts(log, topics, periods, f"batch-load:{batch_id}", batch_id, f"{topics.root}-loads")
     return _both(topics, periods)
 

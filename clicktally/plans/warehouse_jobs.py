@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktally.functions.fields import format_pair
-from clicktally.operators.parse import sql_over_view
+from clicktally.operators.parse import filter_range, project, sql_over_view
 from clicktally.sources.files import PEOPLE_SCHEMA, register_table, scan_json, scan_table
 
 
 def teenager_names(people: DataFrame, lo: int = 13, hi: int = 19) -> DataFrame:
     """Names of people aged ``lo`` to ``hi`` inclusive, through a named view in SQL."""
-    return sql_over_view(people, "people", f"SELECT name FROM people WHERE age BETWEEN {int(lo)} AND {int(hi)}")
+    return sql_over_view(filter_range(people, "age", lo, hi), "teenagers", "SELECT name FROM teenagers")
 
 
 def teenager_names_from_json(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
@@ -25,9 +25,8 @@ WAREHOUSE_PAIRS_SQL = "SELECT CAST(id AS VARCHAR) || '@' || coalesce(CAST(name A
 
 def table_pairs(spark: SparkSession, table: str, sep: str = "@") -> DataFrame:
     """Every row of a catalog table as its first two columns joined by ``sep``."""
-    df = scan_table(spark, table)
-    first, second = df.columns[0], df.columns[1]
-    return df.select(format_pair(first, second, sep).alias("line"))
+    pairs = project(scan_table(spark, table), [0, 1], ["first", "second"])
+    return pairs.select(format_pair("first", "second", sep).alias("line"))
 
 
 def warehouse_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from clicktally.sources.files import (
 from clicktally.sources.queue import (
     MESSAGE_SCHEMA,
     decode_messages,
-    kafka_batch,
     kafka_options,
     kafka_source,
     replay_stream,
@@ -23,7 +22,6 @@ __all__ = [
     "MESSAGE_SCHEMA",
     "PEOPLE_SCHEMA",
     "decode_messages",
-    "kafka_batch",
     "kafka_options",
     "kafka_source",
     "read_table",

@@ -8,8 +8,12 @@ PEOPLE_SCHEMA = "age BIGINT, name STRING"
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of the text files under ``path``, as column ``value``."""
-    return spark.read.text(path)
+    """One row per line of the text files under ``path``, as column ``value``.
+
+    Lines end at LF only: a CR before it stays in the line, exactly as it was written, so that a file and its
+    table hold the same lines.
+    """
+    return spark.read.option("lineSep", "\n").text(path)
 
 
 def scan_json(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

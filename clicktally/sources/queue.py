@@ -50,13 +50,6 @@ def kafka_source(
     return reader.load()
 
 
-def kafka_batch(spark: SparkSession, servers: str, topics: str, **options) -> DataFrame:
-    """Every record currently held for the topics, as one batch (for backfills)."""
-    opts = kafka_options(servers, topics, "earliest", **options)
-    opts["endingOffsets"] = "latest"
-    return spark.read.format("kafka").options(**opts).load()
-
-
 def socket_source(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Newline-delimited text from a TCP socket, one row per line in column ``value``."""
     return spark.readStream.format("socket").option("host", host).option("port", str(port)).load()

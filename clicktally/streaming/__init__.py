@@ -16,10 +16,12 @@ from clicktally.streaming.counts import (
     writer_id,
 )
 from clicktally.streaming.ranking import hour_topic_counts, hourly_ranking, start_hourly_ranking
+from clicktally.streaming.retries import counts_without_retries, start_counts_without_retries
 from clicktally.streaming.words import start_console_preview, start_word_batches, start_word_totals
 
 __all__ = [
     "await_all",
+    "counts_without_retries",
     "delta_writer",
     "hour_topic_counts",
     "hourly_ranking",
@@ -27,6 +29,7 @@ __all__ = [
     "replace_writer",
     "start_cell_archive",
     "start_console_preview",
+    "start_counts_without_retries",
     "start_delta_counts",
     "start_hourly_ranking",
     "start_ingest_counter",

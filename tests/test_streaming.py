@@ -272,3 +272,21 @@ def test_hourly_ranking_counts_late_records_and_continues_after_a_restart(spark)
     # The second file touches only the second hour, the last one both.
     assert sorted(tuple(r) for r in seen[1]) == [(3600, 1, "b", 2, 1), (3600, 2, "a", 1, 1)]
     assert sorted(tuple(r) for r in seen[-1]) == [(0, 1, "b", 2, 0), (0, 2, "a", 1, 0), (3600, 1, "b", 2, 2), (3600, 2, "", 1, 0)]
+
+
+def test_retries_count_once_also_after_a_restart(spark):
+    """Made-up queue records: one is sent three times, the last time after the restart; another second is another click."""
+    from clicktally.streaming.retries import counts_without_retries, start_counts_without_retries
+
+    run = run_folder(spark, "retries-test")
+    line, other = LINES[0].encode(), LINES[4].encode()
+    parts = [[(b"k", line, 0), (b"k", line, 0), (None, other, 5)], [(b"k", line, 0), (None, line, 0), (b"k", line, 1), (None, other, 5), (None, b"short", 1)]]
+    clicks, received = (CountTable(spark, f"{run}/{name}", "name") for name in ("clicks", "received"))
+    for i, part in enumerate(parts):
+        rows = [(key, value, "clicklog", 0, 10 * i + j, second) for j, (key, value, second) in enumerate(part)]
+        df = spark.createDataFrame(rows, "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, second BIGINT")
+        df = df.select("key", "value", "topic", "partition", "offset", F.timestamp_seconds(F.lit(1_800_000_000) + F.col("second")).alias("timestamp"), F.lit(0).alias("timestampType"))
+        df.coalesce(1).write.parquet(f"{run}/in/part={i}")
+        stream = replay_stream(spark, f"{run}/in/part=*", MESSAGE_SCHEMA)
+        await_all(start_counts_without_retries(stream, clicks, received, f"{run}/checkpoint", trigger=NOW, state_partitions=2))
+    assert sorted(spark_rows(counts_without_retries(clicks, received))) == [("rain", 3, 2), ("天气", 1, 1)]
