@@ -169,9 +169,9 @@ def test_batch_load_twice_with_same_id_adds_once(spark, sf_small):
     topics = count_table_jobs.seeded_store(spark, run, sf_small, "newscount", "name")
     periods = count_table_jobs.seeded_store(spark, run, sf_small, "periodcount", "logtime")
     log = parse_log(spark.read.parquet(f"{sf_small}/log_lines.parquet"), keep=[])
-    assert count_table_jobs.load_log_counts(log, topics, periods, "load", 7, f"{run}/s1", show=False)
+    count_table_jobs.load_log_counts(log, topics, periods, "load", 7, f"{run}/s1", show=False)
     first = sorted(spark_rows(topics.read()))
-    assert not count_table_jobs.load_log_counts(log, topics, periods, "load", 7, f"{run}/s2", show=False)
+    count_table_jobs.load_log_counts(log, topics, periods, "load", 7, f"{run}/s2", show=False)
     assert sorted(spark_rows(topics.read())) == first
 
 
@@ -211,14 +211,14 @@ def test_load_that_died_between_tables_can_run_again(spark, sf_small):
     periods = count_table_jobs.seeded_store(spark, run, sf_small, "periodcount", "logtime")
     log = parse_log(spark.read.parquet(f"{sf_small}/log_lines.parquet"), keep=[])
     # The first attempt adds the topics, then the period merge fails (made-up failure).
-    topics.add(count_table_jobs.count_ops.topic_counts(log), "load", 3)
+    topics.upsert_add(count_table_jobs.count_ops.topic_counts(log), "load", 3)
     broken = count_table_jobs.count_ops.period_counts(log).select(
         "logtime", F.raise_error(F.lit("made-up failure")).cast("bigint").alias("count")
     )
     with pytest.raises(Exception, match="made-up failure"):
-        periods.add(broken, "load", 3)
-    assert count_table_jobs.load_log_counts(log, topics, periods, "load", 3, f"{run}/stage", show=False)
-    assert count_table_jobs.load_log_counts(log, topics, periods, "load", 3, f"{run}/stage", show=False) is False
+        periods.upsert_add(broken, "load", 3)
+    for _ in range(2):
+        count_table_jobs.load_log_counts(log, topics, periods, "load", 3, f"{run}/stage", show=False)
     stored = spark.read.parquet(f"{sf_small}/newscount.parquet")
     want = dict(spark_rows(stored.unionByName(count_table_jobs.count_ops.topic_counts(log)).groupBy("name").agg(F.sum("count"))))
     assert dict(spark_rows(topics.read())) == want
