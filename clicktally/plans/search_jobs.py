@@ -73,6 +73,16 @@ def click_hour() -> Column:
     return _part(1)
 
 
+def click_second() -> Column:
+    """Second of the day of the click; null if ``logtime`` isn't a time."""
+    return _part(1) * 3600 + _part(2) * 60 + _part(3)
+
+
+def log_day() -> Column:
+    """Day of the log file, as its name gives it."""
+    return F.substring(F.substring_index("file_name", "/", -1), 1, 10)
+
+
 def hourly_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per hour of the click; lines whose time can't be read are counted under a null hour."""
     log = parse_log(log_lines(spark, data_dir), keep=[])
@@ -86,9 +96,9 @@ def timed_clicks(lines: DataFrame) -> DataFrame:
     """(day, uid, second, line_id, topic) of every click whose user and time are known."""
     clicks = parse_log(lines, keep=["line_id", "file_name"]).where("uid not in ('', '-')")
     return clicks.select(
-        F.substring(F.substring_index("file_name", "/", -1), 1, 10).alias("day"),
+        log_day().alias("day"),
         "uid",
-        (_part(1) * 3600 + _part(2) * 60 + _part(3)).alias("second"),
+        click_second().alias("second"),
         "line_id",
         strip_brackets("keywords").alias("topic"),
     ).where("second is not null")
