@@ -1,31 +1,34 @@
-"""Secret scans: trigrams decide which texts each rule's regular expression has to read.
+"""Secret scans with an inverted index of trigrams.
 
 Every rule is a regular expression.  From its mandatory literal parts follows a Boolean query of trigrams: an
 OR over the alternatives of the expression, each an AND of the trigrams in it.  ``password|token`` asks for
-(pas AND ass AND ...) OR (tok AND oke AND ken).  Each text is searched for the trigrams asked for, and its flags answer
-the queries in the same row; no lists of documents are kept, since each would be read once.  Only the texts that a query
-selects are read by the expression itself; a rule without a mandatory trigram, such as a long run of hex digits, reads
-all texts.
+(pas AND ass AND ...) OR (tok AND oke AND ken).  The index holds a posting, trigram and text, for every trigram that a rule
+asks for.  Intersecting postings gives each rule's candidates, and only these are read by the expression itself; a rule
+without a mandatory trigram, such as a long run of hex digits, reads all texts.
+
+Texts are known to the index by a 64-bit hash.  Two texts with the same hash share their postings, which makes more
+candidates but loses none.
 
 Matches are leftmost and don't overlap within a rule; those with too short a value are dropped after matching.
 Positions count code points.  Null and empty texts have no spans.  Repeated rows each give a result row.  Texts are read
-whole; the time for one text grows faster than its number of matches once it has tens of thousands.  An empty table gives
-no rows, and further columns are not looked at.
+whole, in a time that follows their length and number of matches.  An empty table gives no rows, and further columns are
+not looked at.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 from re import _constants as ops
 from re import _parser as regex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktally.llm.common import bound, table
+from clicktally.llm.common import bound, saved, table
 
 _GAP = "\0"
+#: Matches whose positions are summed up together.
+_BLOCK = 128
 
 
 @dataclass(frozen=True)
@@ -84,43 +87,93 @@ def trigram_query(pattern: str) -> list[frozenset[str]]:
 
 
 def _spans(text: Column, rule: SecretRule, rank: int) -> Column:
-    """(start, rank, end) of the rule's matches, from the lengths of the matches and of what lies between."""
+    """(start, rank, end) of the rule's matches, from the lengths of the matches and of what lies between.
+
+    Positions are running sums.  They are taken over blocks first and then within each, since a list that grows match by
+    match is copied every time.
+    """
     pattern = F.lit(rule.pattern)
-    parts = F.arrays_zip(
-        F.split(text, rule.pattern, -1).alias("gap"),
-        F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"),
-        F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"),
+    parts = F.transform(
+        F.arrays_zip(
+            F.split(text, rule.pattern, -1).alias("gap"),
+            F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"),
+            F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"),
+        ),
+        lambda part: F.struct(
+            F.char_length(part["gap"]).alias("gap"),
+            F.coalesce(F.char_length(part["found"]), F.lit(0)).alias("found"),
+            F.coalesce(F.char_length(part["value"]) >= rule.least, F.lit(False)).alias("long"),
+        ),
     )
     none = F.array().cast("array<struct<start:int,rank:int,end:int,long:boolean>>")
 
     def add(done: Column, part: Column) -> Column:
-        start = done["at"] + F.char_length(part["gap"])
-        end = start + F.coalesce(F.char_length(part["found"]), F.lit(0))
-        long = F.coalesce(F.char_length(part["value"]) >= rule.least, F.lit(False))
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), long.alias("long"))
+        start = done["at"] + part["gap"]
+        end = start + part["found"]
+        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), part["long"].alias("long"))
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    every = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
-    return F.transform(F.filter(every, lambda s: s["long"]), lambda s: F.struct(s["start"], s["rank"], s["end"]))
+    def within(block: Column) -> Column:
+        start = F.struct(block["start"].alias("at"), none.alias("spans"))
+        return F.aggregate(block["parts"], start, add, lambda done: done["spans"])
+
+    def length(block: Column) -> Column:
+        return F.aggregate(block, F.lit(0), lambda sum_, part: sum_ + part["gap"] + part["found"])
+
+    def placed(blocks: Column) -> Column:
+        starts = F.aggregate(
+            blocks, F.array(F.lit(0)), lambda done, block: F.concat(done, F.array(F.element_at(done, -1) + length(block)))
+        )
+        starts = F.slice(starts, 1, F.size(blocks))
+        return F.flatten(F.transform(F.arrays_zip(blocks.alias("parts"), starts.alias("start")), within))
+
+    def in_blocks(every: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(every), F.lit(_BLOCK))
+        return bound(F.transform(firsts, lambda first: F.slice(every, first, _BLOCK)), placed)
+
+    return F.transform(F.filter(bound(parts, in_blocks), lambda s: s["long"]), lambda s: F.struct(s["start"], s["rank"], s["end"]))
+
+
+def candidates(texts: DataFrame, queries: list[list[frozenset[str]]]) -> DataFrame:
+    """(key, rules): the texts that answer any of the trigram queries, with the places of these queries.
+
+    ``texts`` has a key and a text; rows with equal keys count as one text.
+    """
+    alternatives = [(rule, trigrams) for rule, query in enumerate(queries) for trigrams in query]
+    asked = sorted({trigram for _, trigrams in alternatives for trigram in trigrams})
+    held = bound(F.lower("text"), lambda t: F.array(*(F.when(F.contains(t, F.lit(g)), F.lit(g)) for g in asked)))
+    postings = texts.select("key", F.explode(F.array_compact(held)).alias("trigram")).distinct()
+
+    # What each trigram is part of: (rule, alternative, number of trigrams that the alternative needs).
+    def uses(trigram: str) -> Column:
+        found = [(rule, i, len(trigrams)) for i, (rule, trigrams) in enumerate(alternatives) if trigram in trigrams]
+        return F.array(*(F.struct(*(F.lit(v).alias(n) for n, v in zip(("rule", "alternative", "need"), use, strict=True))) for use in found))
+
+    part_of = F.create_map(*(c for trigram in asked for c in (F.lit(trigram), uses(trigram))))
+    # A text lies in the intersection of an alternative's postings if it has one for each of its trigrams.
+    return (
+        postings.select("key", F.explode(part_of[F.col("trigram")]).alias("use"))
+        .groupBy("key", "use.rule", "use.alternative", "use.need")
+        .count()
+        .where("count = need")
+        .groupBy("key")
+        .agg(F.collect_set("rule").alias("rules"))
+    )
 
 
 def secret_spans(docs: DataFrame, rules: tuple[SecretRule, ...] = BASE_RULES + FURTHER_RULES) -> DataFrame:
     """(doc_id, found): the spans (start, rank, end) of every document in order; rank is the rule's place in ``rules``."""
     queries = [trigram_query(rule.pattern) for rule in rules]
-    asked = sorted({trigram for query in queries for alternative in query for trigram in alternative})
-    postings = bound(F.lower("text"), lambda t: F.array(*(F.contains(t, F.lit(trigram)) for trigram in asked)))
-    indexed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("postings", postings)
-
-    def selected(query: list[frozenset[str]]) -> Column:
-        flags = [[F.col("postings")[asked.index(t)] for t in sorted(alternative)] for alternative in query]
-        return reduce(Column.__or__, (reduce(Column.__and__, f) for f in flags)) if query else F.lit(True)
-
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
+    if any(queries):
+        # Written first, so that Spark knows their size: few candidates go to the texts, many meet them in a shuffle.
+        texts = texts.join(saved(candidates(texts, queries), "secret-candidates"), "key", "left")
     none = F.array().cast("array<struct<start:int,rank:int,end:int>>")
-    found = [
-        F.when(selected(query) & F.col("text").rlike(rule.pattern), _spans(F.col("text"), rule, rank)).otherwise(none)
-        for rank, (rule, query) in enumerate(zip(rules, queries, strict=True))
-    ]
-    return indexed.select("doc_id", F.sort_array(F.concat(*found)).alias("found"))
+    found = []
+    for rank, (rule, query) in enumerate(zip(rules, queries, strict=True)):
+        read = F.array_contains("rules", rank) if query else F.lit(True)
+        found.append(F.when(read & F.col("text").rlike(rule.pattern), _spans(F.col("text"), rule, rank)).otherwise(none))
+    return texts.select("doc_id", F.sort_array(F.concat(*found)).alias("found"))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
