@@ -138,6 +138,18 @@ def test_shards_are_even_and_keep_copies_together(spark, odd):
     assert shards.sharded(odd).count() == odd.count() and shards.sharded(odd.limit(0)).count() == 0
 
 
+def test_copies_stay_together_unless_they_outweigh_a_shard(spark):
+    texts = ["a" * 99] * 70 + ["b" * 99] * 60 + ["c" * 99] * 30 + [f"{i:099}" for i in range(240)]
+    rows = shards.sharded(frame(spark, texts), 4).collect()
+    for letter in "abc":
+        assert len({r["shard"] for r in rows if r["doc"]["text"][0] == letter}) == 1
+    for shard in range(4):
+        slots = sorted(r["slot"] for r in rows if r["shard"] == shard)
+        assert slots == list(range(len(slots))) and abs(len(slots) - 100) <= 2
+    assert shards.room_left([0, 50, 200], 100) == [75, 25, 0]
+    assert shards.room_left([0, 0], 0) == [0, 0]
+
+
 def test_trigram_queries_follow_from_the_expressions():
     assert secrets.trigram_query("(token|api_?key)=x") == [
         frozenset({"tok", "oke", "ken", "en=", "n=x"}),
@@ -166,6 +178,23 @@ def test_secrets_equal_a_plain_search(spark):
         assert [tuple(s) for s in row["found"]] == sorted(want)
 
 
+def test_postings_select_the_texts_that_answer_a_query(spark):
+    """Made-up texts, one of them twice."""
+    texts = ["my token", "token", "tok oken", "apikey and token", "tok", "token"]
+    docs = frame(spark, texts).withColumnRenamed("text", "t").selectExpr("t as key", "t as text")
+    queries = [secrets.trigram_query("token"), [], secrets.trigram_query("my|a") or [], secrets.trigram_query("api|tok")]
+    found = {r["key"]: sorted(r["rules"]) for r in secrets.candidates(docs, queries).collect()}
+    assert found == {"my token": [0, 3], "token": [0, 3], "tok oken": [0, 3], "apikey and token": [0, 3], "tok": [3]}
+
+
+def test_positions_of_many_secrets(spark):
+    """A made-up list of checksums, longer than the blocks in which positions are summed up."""
+    for n in (1, 127, 128, 129, 1000):
+        text = "天" + "\n".join(f"{i:032x} file" for i in range(n))
+        found = secrets.secret_spans(frame(spark, [text])).first()["found"]
+        assert [(s["start"], s["end"]) for s in found] == [m.span() for m in re.finditer("[0-9a-f]{32,}", text)]
+
+
 def test_secret_digest_of_a_text_without_any(spark, tmp_path):
     frame(spark, ["plain"]).write.parquet(f"{tmp_path}/documents.parquet")
     row = secrets.document_secrets(spark, str(tmp_path)).first()
