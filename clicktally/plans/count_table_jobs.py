@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from clicktally.functions.fields import narrow_count
 from clicktally.operators import counts as count_ops
 from clicktally.operators.parse import parse_log
+from clicktally.operators.resent import resent_lines
 from clicktally.plans.log_jobs import CLEAN_TOPIC_EXPR, VALID_LOG_CTE, log_lines, parsed_log
 from clicktally.session import run_folder
 from clicktally.sinks.files import preview, write_json
@@ -116,6 +117,33 @@ def table_log_to_count_tables(spark: SparkSession, data_dir: str, batch_id: int
     return _both(topics, periods)
 
 
+def withdraw_resent(lines: DataFrame, topics: CountTable, periods: CountTable, folder: str, batch_id: int = 1) -> DataFrame:
+    """Take the views of re-sent file heads out of both tables, after the load of ``lines`` under ``batch_id``.
+
+    A collector that restarts may send a file's first lines again at its end.  Returns these lines, as listed in a new
+    folder under ``folder``.  The correction is a load like others: repeated under its batch id, it withdraws nothing more.
+    """
+    path = f"{folder.rstrip('/')}/{uuid.uuid4().hex[:12]}"
+    resent_lines(lines).write.mode("errorifexists").parquet(path)
+    listed = lines.sparkSession.read.schema(lines.schema).parquet(path)
+    counts = count_ops.topic_and_period_counts(parse_log(listed, keep=[]))
+    for table, kind in ((topics, "topic"), (periods, "period")):
+        less = counts.where(F.col("kind") == kind).select(F.col("key").alias(table.key), (-F.col("count")).alias("count"))
+        table.upsert_add(less, f"resent-heads:{batch_id}", batch_id)
+    return listed
+
+
+def withdraw_resent_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both stored tables after loading the log and taking out the views that restarted collectors sent twice."""
+    run = run_folder(spark, "withdraw-resent")
+    topics = seeded_store(spark, run, data_dir, "newscount", TOPIC_KEY)
+    periods = seeded_store(spark, run, data_dir, "periodcount", PERIOD_KEY)
+    lines = log_lines(spark, data_dir)
+    load_log_counts(parse_log(lines, keep=[]), topics, periods, "batch-load:1", 1, f"{run}/loads", show=False)
+    withdraw_resent(lines, topics, periods, f"{run}/resent")
+    return _both(topics, periods)
+
+
 # -- serving ------------------------------------------------------------------
 
 READ_COUNT_TABLES_SQL = """
