@@ -32,6 +32,11 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark reads it literally, dots included."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is worked out once, however often ``body`` names it."""
     return F.element_at(F.transform(F.array(value), body), 1)

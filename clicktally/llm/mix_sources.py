@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clicktally.llm.common import WORD, numbered, saved, table
+from clicktally.llm.common import WORD, numbered, quoted, saved, table
 
 #: Documents of one source that a task puts in order together, about.
 _SLICE = 2_000
@@ -53,7 +53,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], most: int) -> D
 def measured(docs: DataFrame, *keep: str) -> DataFrame:
     """The columns ``keep`` of every document (as struct ``doc``) with its source, words and place in the shuffle."""
     return docs.select(
-        F.struct(*keep).alias("doc"),
+        F.struct(*map(quoted, keep)).alias("doc"),
         "source",
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(F.lit("shuffle"), "doc_id", F.coalesce("text", F.lit(""))).alias("turn"),

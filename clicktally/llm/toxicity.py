@@ -143,9 +143,8 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel, text: str = "text"
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The documents that score below ``threshold``, columns unchanged."""
     model = train_toxicity(docs, labels)
-    columns = [F.col(f"doc.{c}") for c in docs.columns]
     scored = docs.select(F.struct("*").alias("doc"), toxicity_score(docs.sparkSession, model).alias("score"))
-    return scored.where(F.col("score") < threshold).select(*columns)
+    return scored.where(F.col("score") < threshold).select("doc.*")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

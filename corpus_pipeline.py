@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktally.llm.common import saved, table
+from clicktally.llm.common import quoted, saved, table
 from clicktally.llm.decontaminate import drop_contaminated
 from clicktally.llm.mix_sources import mix
 from clicktally.llm.shards import sharded
@@ -39,7 +39,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def assign_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add to every document its size in bytes, its shard and its slot there."""
     new = ("size", "shard", "slot")
-    return sharded(docs).select(*(f"doc.{c}" for c in docs.columns if c.lower() not in new), *new)
+    return sharded(docs).select(*(f"doc.{quoted(c)}" for c in docs.columns if c.lower() not in new), *new)
 
 
 STAGES = [

@@ -370,11 +370,12 @@ def test_long_comments_stay_out():
 
 
 def test_pipeline_runs_on_odd_rows(spark, odd, tmp_path):
-    odd.write.parquet(f"{tmp_path}/documents.parquet")
+    odd.selectExpr("*", "doc_id AS `a.b`", "1 AS slot").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(10, 0), (11, None)], "doc_id BIGINT, toxic INT").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(1, sentence(19))], "item_id BIGINT, text STRING").write.parquet(f"{tmp_path}/benchmark.parquet")
     rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert rows and sentence(19) not in {r["text"] for r in rows} and sentence(0) in {r["text"] for r in rows}
+    assert all(r["a.b"] == r["doc_id"] for r in rows)
     assert len(corpus_pipeline.STAGES) == 5
 
 
