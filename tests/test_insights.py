@@ -69,6 +69,21 @@ def test_related_topics_equal_a_dense_walk(spark):
     assert got["a", ""][1] == pytest.approx(got["", "a"][1])
 
 
+def test_related_topics_carry_only_shared_pages_through_the_rounds(spark, monkeypatch):
+    rows = [(f"t{i % 4}", f"only-{i}", 1) for i in range(2000)] + [(f"t{i}", "home", 2) for i in range(4)]
+    kept, write = {}, related.written
+
+    def counted(df, job):
+        found = write(df, job)
+        kept[job] = max(kept.get(job, 0), found.count())
+        return found
+
+    monkeypatch.setattr(related, "written", counted)
+    found = related.related_topics(spark.createDataFrame(rows, "name STRING, url STRING, count BIGINT"), ["t0"], rounds=2).collect()
+    assert {r["related_topic"] for r in found} == {"t1", "t2", "t3"}
+    assert kept.pop("topic-pages") == 2004 and max(kept.values()) == 4
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
